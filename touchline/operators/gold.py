@@ -134,7 +134,7 @@ def attach_to_spine(lineups_silver: DataFrame, totals: list[DataFrame], metrics:
             filled.append(F.coalesce(F.col(m).cast("double"), F.lit(0.0)).alias(m))
         else:
             filled.append(F.coalesce(F.col(m), F.lit(0)).cast("bigint").alias(m))
-    return out.select(*[c for c in PLAYER_MATCH_COLUMNS if c not in metrics], *filled)
+    return out.select(*SILVER_LINEUP_COLUMNS, *filled)
 
 
 def player_match(lineups_silver: DataFrame, actions_silver: DataFrame, shots_silver: DataFrame) -> DataFrame:
@@ -390,13 +390,15 @@ def season_ratios_and_rates(df: DataFrame) -> DataFrame:
     return out.withColumns({s[0]: c(s[0]).cast("double") for s in SEASON_SUMS if s[2] != "n"})
 
 
-def player_season(player_match_df: DataFrame) -> DataFrame:
+def player_season(player_match_df: DataFrame, scope: list[str] = ()) -> DataFrame:
     """Season table per ``(player_id, position)`` plus a ``TOTAL`` row per player.
 
     Both grains come from one scan: each player-match row is emitted once for
     its position and once for the player's total (a grouping set), and a flag
-    keeps a real NULL position apart from the total.
+    keeps a real NULL position apart from the total.  ``scope`` columns (for
+    example a competition) split every grouping further.
     """
+    scope = list(scope)
     both = player_match_df.withColumn(
         "_g",
         F.explode(
@@ -406,12 +408,14 @@ def player_season(player_match_df: DataFrame) -> DataFrame:
             )
         ),
     )
-    agg = both.groupBy("player_id", F.col("_g.pos").alias("position"), F.col("_g.total").alias("_is_total")).agg(
+    agg = both.groupBy(
+        *scope, "player_id", F.col("_g.pos").alias("position"), F.col("_g.total").alias("_is_total")
+    ).agg(
         latest_non_null("player_name").alias("player_name"),
         latest_non_null("team_name").alias("team_name"),
         *season_aggregates(),
     )
-    return season_ratios_and_rates(agg).select(*PLAYER_SEASON_COLUMNS)
+    return season_ratios_and_rates(agg).select(*scope, *PLAYER_SEASON_COLUMNS)
 
 
 def player_stints(player_match_df: DataFrame) -> DataFrame:
@@ -494,18 +498,24 @@ def scouting_percentiles(
     season: DataFrame,
     key: list[str] = ("player_id", "position"),
     cohort: list[str] = ("position",),
-    min_minutes: int = SCOUTING_MIN_MINUTES,
+    min_minutes: int | None = SCOUTING_MIN_MINUTES,
     exclude=("G", "TOTAL"),
+    metrics: list[str] | None = None,
 ) -> DataFrame:
     """Percentile ranks of 14 metrics among positional peers.  The shooting
-    quality rank only covers players with a shot; others get NULL."""
+    quality rank only covers players with a shot; others get NULL.
+
+    ``cohort`` may add scope columns (a competition), ``min_minutes=None`` skips
+    qualification, and ``metrics`` limits the ranked columns.
+    """
     key, cohort = list(key), list(cohort)
     q = qualify(season, min_minutes, exclude) if min_minutes is not None else season
     ids = list(dict.fromkeys(key + cohort))
-    ranks = percent_ranks_masked(q, [k for k in key if k not in cohort], cohort, scouting_metric_exprs())
-    ranks = ranks.select(*[F.col(c).alias(f"_r_{c}") for c in ids], *[m[0] for m in SCOUTING_METRICS])
+    exprs = scouting_metric_exprs(metrics)
+    ranks = percent_ranks_masked(q, [k for k in key if k not in cohort], cohort, exprs)
+    ranks = ranks.select(*[F.col(c).alias(f"_r_{c}") for c in ids], *exprs)
     cond = [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in ids]
-    return q.join(ranks, cond, "inner").select(*q.columns, *[m[0] for m in SCOUTING_METRICS])
+    return q.join(ranks, cond, "inner").select(*q.columns, *exprs)
 
 
 # DuckDB statements of the gold tables over views named after the stored

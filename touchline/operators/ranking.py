@@ -94,3 +94,76 @@ def percent_ranks_masked(
     return joined.groupBy(*key, *cohort).agg(
         *[F.max(F.when(F.col("metric") == m, F.col("pct"))).alias(m) for m in names]
     )
+
+
+def exact_quantiles(df: DataFrame, group: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+    """Linear-interpolation quantiles at position ``p * (n - 1)`` of each group's
+    sorted non-NULL values, computed without gathering a group in one task.
+
+    Each distinct value knows how many values lie below it (``lt``) and how
+    often it occurs (``c``); the value at rank ``r`` is the one with
+    ``lt <= r < lt + c``.  Only the few rows that hold a wanted rank survive
+    the filter, so no join against the values is needed.
+    """
+    vals = df.filter(F.col(value).isNotNull()).select(*group, F.col(value).alias("v"))
+    ranked = value_counts_ranked(vals, group, "v")
+    picks = []
+    for name, p in probs.items():
+        pos = F.lit(float(p)) * (F.col("n") - F.lit(1)).cast("double")
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            covers = (F.col("lt") <= rank) & (rank < F.col("lt") + F.col("c"))
+            picks.append(F.when(covers, F.struct(F.lit(f"{name}_{side}").alias("k"), F.col("v").alias("v"))))
+    hits = (
+        ranked.select(*group, "n", F.explode(F.array_compact(F.array(*picks))).alias("_h"))
+        .select(*group, "n", "_h.k", "_h.v")
+    )
+    wide = hits.groupBy(*group).agg(
+        F.first("n").alias("n"),
+        *[F.max(F.when(F.col("k") == f"{name}_{side}", F.col("v"))).alias(f"{name}_{side}")
+          for name in probs for side in ("lo", "hi")],
+    )
+    out = []
+    for name, p in probs.items():
+        pos = F.lit(float(p)) * (F.col("n") - F.lit(1)).cast("double")
+        frac = pos - F.floor(pos)
+        lo, hi = F.col(f"{name}_lo"), F.col(f"{name}_hi")
+        out.append((lo + (hi - lo) * frac).alias(name))
+    return wide.select(*group, *out)
+
+
+def approx_percent_ranks(
+    df: DataFrame,
+    cohort: list[str],
+    metrics: dict[str, Column],
+    accuracy: int = 10000,
+    edges: int = 1000,
+    digits: int = 1,
+) -> DataFrame:
+    """Approximate ``percent_rank * 100`` within cohorts, for cohorts too large
+    to rank exactly.
+
+    A mergeable quantile sketch per cohort gives ``edges - 1`` cut points; the
+    share of cut points below a value estimates the share of values below it,
+    within about ``1 / edges + 1 / accuracy`` of the cohort size.  NULL ranks
+    last and a cohort of one gets 0, exactly.  Adds one column per metric.
+    """
+    probs = [i / edges for i in range(1, edges)]
+    sketch_aggs = []
+    for m, e in metrics.items():
+        sketch_aggs += [
+            F.count(F.lit(1)).alias(f"_n_{m}"),
+            F.count(e).alias(f"_nn_{m}"),
+            F.percentile_approx(e, probs, accuracy).alias(f"_q_{m}"),
+        ]
+    sketches = df.groupBy(*cohort).agg(*sketch_aggs)
+    sk = sketches.select(*[F.col(c).alias(f"_s_{c}") for c in cohort], *[c for c in sketches.columns if c.startswith("_")])
+    cond = [F.col(c).eqNullSafe(F.col(f"_s_{c}")) for c in cohort]
+    j = df.join(sk, cond, "inner")
+    out = {}
+    for m, e in metrics.items():
+        n, nn, q = F.col(f"_n_{m}"), F.col(f"_nn_{m}"), F.col(f"_q_{m}")
+        below = F.size(F.filter(q, lambda x: x < e)).cast("double") / F.lit(float(edges)) * nn
+        lt = F.when(e.isNull(), nn.cast("double")).otherwise(below)
+        pct = F.when(n > 1, lt / (n - F.lit(1)).cast("double")).otherwise(F.lit(0.0))
+        out[m] = F.round(pct * F.lit(100.0), digits)
+    return j.withColumns(out).drop(*sk.columns)

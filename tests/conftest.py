@@ -17,8 +17,8 @@ def data_root() -> str:
 def spark():
     session = build_session("local[4]", shuffle_partitions=4, app="touchline-tests")
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="touchline-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-tests-"))
     yield session
 
 

@@ -167,3 +167,23 @@ def approx_percent_ranks(
         pct = F.when(n > 1, lt / (n - F.lit(1)).cast("double")).otherwise(F.lit(0.0))
         out[m] = F.round(pct * F.lit(100.0), digits)
     return j.withColumns(out).drop(*sk.columns)
+
+
+def prefix_max_before(df: DataFrame, order: str, value: str, out: str) -> DataFrame:
+    """Add ``out`` = the largest ``value`` among rows with a smaller ``order``
+    (NULL for the first row), without a single-task global window.
+
+    Rows are range partitioned by ``order``; each partition's maximum is
+    combined over the partitions before it (a table of one row per
+    partition), then finished inside each partition.  ``order`` must be
+    unique per row.
+    """
+    ordered = df.repartitionByRange(F.col(order)).withColumn("_pid", F.spark_partition_id())
+    part_max = ordered.groupBy("_pid").agg(F.max(value).alias("_pmax"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    carry = part_max.select(F.col("_pid").alias("_k_pid"), F.max("_pmax").over(before).alias("_carry"))
+    local = Window.partitionBy("_pid").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    with_local = ordered.withColumn("_local", F.max(value).over(local))
+    j = with_local.join(carry, F.col("_pid") == F.col("_k_pid"), "left")
+    best = F.greatest(F.col("_local"), F.col("_carry"))
+    return j.withColumn(out, best).drop("_pid", "_k_pid", "_local", "_carry")

@@ -15,8 +15,12 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import audits, calendar, gold, reports, silver, valuation
+from touchline.operators import audits, calendar, gold, ingest, reports, silver, valuation
+from touchline.sources import landing as landing_src
 from touchline.operators.ranking import approx_percent_ranks
+from touchline.plans import pipeline
+from touchline.plans.session import scratch_path
+from touchline.plans.store import TableStore
 from touchline.sources.tables import Tables
 
 
@@ -350,3 +354,106 @@ def audit_reconciliation(spark, root):
 def audit_metrics(spark, root):
     c = _chain(spark, root)
     return audits.audit_metrics(c.player_match, c.reference_match["home_team"])
+
+
+# -------------------------------------------------------------- ingestion
+
+def ledger_from_files(spark, root):
+    return ingest.ledger_from_files(Tables(spark, root).landed_files)
+
+
+def skipped_file_names(spark, root):
+    return ingest.skipped_file_names(Tables(spark, root).landed_files)
+
+
+def response_ledger(spark, root):
+    return ingest.response_ledger(Tables(spark, root).landing_responses)
+
+
+def quarantine_responses(spark, root):
+    """Quarantined responses are written apart, then read back."""
+    store = TableStore(spark, scratch_path(spark, "quarantine"))
+    return store.replace(ingest.quarantine_responses(Tables(spark, root).landing_responses), "quarantine")
+
+
+def late_arrivals(spark, root):
+    return ingest.late_arrivals(Tables(spark, root).landing_responses)
+
+
+def parse_calendar_pages(spark, root):
+    return landing_src.parse_calendar_pages(Tables(spark, root).landing_responses)
+
+
+def parse_lineup_payloads(spark, root):
+    return landing_src.parse_lineup_payloads(Tables(spark, root).landing_responses)
+
+
+def parse_action_payloads(spark, root):
+    return landing_src.parse_action_payloads(Tables(spark, root).landing_responses)
+
+
+def parse_shot_payloads(spark, root):
+    return landing_src.parse_shot_payloads(Tables(spark, root).landing_responses)
+
+
+def calendar_horizon(spark, root):
+    c = _chain(spark, root)
+    return ingest.calendar_horizon(c.calendar, c.t.landing_responses).drop("body")
+
+
+def pending_lineups(spark, root):
+    c = _chain(spark, root)
+    return ingest.pending_lineups(c.calendar, c.t.match_lineups)
+
+
+def pending_actions(spark, root):
+    t = Tables(spark, root)
+    return ingest.pending_actions(t.match_lineups, ingest.ledger_from_files(t.landed_files))
+
+
+def pending_shots(spark, root):
+    t = Tables(spark, root)
+    return ingest.pending_shots(t.match_lineups, ingest.ledger_from_files(t.landed_files))
+
+
+def ignored_refetches(spark, root):
+    t = Tables(spark, root)
+    return ingest.ignored_refetches(t.match_lineups, ingest.ledger_from_files(t.landed_files), t.landing_responses)
+
+
+def _ingested(spark, root) -> dict:
+    return pipeline.ingest_run(spark, root, TableStore(spark, scratch_path(spark, "ingest")))
+
+
+def ingest_calendar(spark, root):
+    return _ingested(spark, root)["fixtures"]
+
+
+def ingest_lineups(spark, root):
+    return _ingested(spark, root)["match_lineups"]
+
+
+def ingest_actions(spark, root):
+    return _ingested(spark, root)["new_actions"]
+
+
+def ingest_shots(spark, root):
+    return _ingested(spark, root)["new_shots"]
+
+
+def run_all(spark, root):
+    return pipeline.run_all(spark, root, TableStore(spark, scratch_path(spark, "run")))
+
+
+def build_silver(spark, root):
+    t = Tables(spark, root)
+    store = TableStore(spark, scratch_path(spark, "silver"))
+    written = pipeline.build_silver(spark, t.fixtures, t.match_lineups, t.match_actions, t.shot_events, store)
+    return pipeline.table_counts(spark, written)
+
+
+def build_gold(spark, root):
+    c = _chain(spark, root)
+    store = TableStore(spark, scratch_path(spark, "gold"))
+    written = pipeline.build_gold(spark, c.lineups, c.actions, c.shots, store)
+    return pipeline.table_counts(spark, written)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,8 +47,11 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that materialize intermediate tables or cut lineage write below it, so
     every executor can read what any other wrote.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; use a
+        # fresh folder of its own.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="touchline-"))
         d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs that write need a shared folder")

@@ -93,3 +93,31 @@ def audit_metrics(player_match_df: DataFrame, team: str) -> DataFrame:
         count_if(F.col("xg_total").isNull()).alias("null_xg"),
         count_if(F.col("passes_completed") > F.col("passes_total")).alias("impossible_passes"),
     )
+
+
+# DuckDB statements of the audits over views named after the stored tables;
+# tests compare the Spark operators with them.
+CATEGORY_COUNTS_SQL = "SELECT event_category, count(*) AS n FROM match_actions GROUP BY event_category"
+
+ACTION_CATALOG_SQL = """SELECT event_category, event_action_type, count(*) AS n
+FROM match_actions GROUP BY event_category, event_action_type"""
+
+OUTCOME_BREAKDOWN_SQL = """SELECT event_category, event_action_type, outcome, count(*) AS n
+FROM match_actions WHERE event_action_type IN ('tackle', 'dribble')
+GROUP BY event_category, event_action_type, outcome"""
+
+LINEUP_KEY_DUPLICATES_SQL = """WITH k AS (
+    SELECT match_id, player_id, count(*) AS n_rows FROM match_lineups GROUP BY 1, 2 HAVING count(*) > 1
+), d AS (
+    SELECT match_id, player_id, count(*) AS nd FROM (SELECT DISTINCT * FROM match_lineups) GROUP BY 1, 2
+)
+SELECT k.match_id, k.player_id, k.n_rows, d.nd = 1 AS identical
+FROM k JOIN d ON k.match_id = d.match_id AND k.player_id = d.player_id"""
+
+UNMATCHED_ACTIONS_SQL = """SELECT a.match_id, a.player_id, count(*) AS n_actions FROM match_actions a
+WHERE NOT EXISTS (SELECT 1 FROM match_lineups l WHERE l.match_id = a.match_id AND l.player_id = a.player_id)
+GROUP BY 1, 2"""
+
+UNMATCHED_LINEUPS_SQL = """SELECT match_id, count(*) AS n_rows, count(DISTINCT player_id) AS n_players
+FROM match_lineups l WHERE NOT EXISTS (SELECT 1 FROM fixtures f WHERE f.match_id = l.match_id)
+GROUP BY match_id"""

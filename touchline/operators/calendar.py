@@ -124,3 +124,31 @@ latest_calendar AS (
 )"""
 
 LATEST_CALENDAR_SQL = f"WITH {LATEST_CALENDAR_CTE} SELECT * FROM latest_calendar"
+
+CALENDAR_REFETCHES_SQL = """WITH d AS (
+    SELECT match_id, count(*) AS n_distinct_rows FROM (SELECT DISTINCT * FROM fixtures) GROUP BY match_id
+)
+SELECT f.match_id, count(*) AS n_rows, any_value(d.n_distinct_rows) AS n_distinct_rows,
+       min(fetched_at) AS first_fetched_at, max(fetched_at) AS last_fetched_at,
+       count(DISTINCT coalesce('s:' || status, 'null')) > 1 AS status_changed
+FROM fixtures f JOIN d ON f.match_id = d.match_id
+GROUP BY f.match_id HAVING count(*) > 1"""
+
+RESUME_ROUND_SQL = f"""WITH {LATEST_CALENDAR_CTE}
+SELECT tournament_id, season_id,
+       min(round) FILTER (WHERE status IS DISTINCT FROM 'Ended') AS resume_round,
+       max(round) + 1 AS next_round,
+       min(round) FILTER (WHERE status IS DISTINCT FROM 'Ended') IS NOT NULL AS has_work
+FROM latest_calendar GROUP BY tournament_id, season_id"""
+
+FINISHED_ROUND_PREFIX_SQL = f"""WITH {LATEST_CALENDAR_CTE},
+ended AS (SELECT * FROM latest_calendar WHERE status = 'Ended'),
+r AS (
+    SELECT tournament_id, season_id, round,
+           row_number() OVER (PARTITION BY tournament_id, season_id ORDER BY round) AS pos
+    FROM (SELECT DISTINCT tournament_id, season_id, round FROM ended WHERE round >= 1)
+),
+run AS (SELECT tournament_id, season_id, max(round) AS last FROM r WHERE pos = round GROUP BY 1, 2)
+SELECT e.match_id, e.tournament_id, e.season_id, e.round
+FROM ended e JOIN run ON e.tournament_id = run.tournament_id AND e.season_id = run.season_id
+WHERE e.round <= run.last"""

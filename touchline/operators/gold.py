@@ -638,6 +638,7 @@ def _r(expr: str, digits: int) -> str:
 
 
 def _season_select(source: str, group_keys: str, name_cols: str) -> str:
+    """Season aggregates of ``source`` grouped by ``group_keys``."""
     sums = []
     for out, src, kind in SEASON_SUMS:
         if kind == "n":
@@ -655,7 +656,7 @@ def _season_select(source: str, group_keys: str, name_cols: str) -> str:
     FROM {source} GROUP BY {group_keys}"""
 
 
-def _season_finish(source: str) -> str:
+def _season_finish(source: str, scope: str = "") -> str:
     def pct(a: str, b: str) -> str:
         return _r(f"{a} * 100.0 / nullif({b}, 0)", 1)
 
@@ -665,7 +666,7 @@ def _season_finish(source: str) -> str:
     totals = ", ".join(
         f"CAST({s[0]} AS DOUBLE) AS {s[0]}" if s[2] != "n" else s[0] for s in SEASON_SUMS
     )
-    return f"""SELECT player_id, player_name, team_name, position, total_minutes, matches_played, matches_started,
+    return f"""SELECT {scope}player_id, player_name, team_name, position, total_minutes, matches_played, matches_started,
         sub_appearances, avg_minutes_per_match, {totals},
         {pct("passes_completed", "passes_total")} AS pass_accuracy_pct,
         {pct("crosses_completed", "crosses_total")} AS cross_accuracy_pct,
@@ -697,3 +698,43 @@ season_raw AS (
                     "player_id, player_name, team_name, position")}
 )
 {_season_finish("season_raw")}"""
+
+
+COMPETITION_PLAYER_SEASON_SQL = f"""WITH {PLAYER_MATCH_CTE},
+pm_scoped AS (
+    SELECT p.*, c.tournament_id, c.season_id FROM player_match_gold p JOIN latest_calendar c ON p.match_id = c.match_id
+),
+season_raw AS (
+    {_season_select("pm_scoped", "tournament_id, season_id, player_id, position",
+                    "tournament_id, season_id, player_id, position, " + _LATEST)}
+    UNION ALL
+    {_season_select("pm_scoped", "tournament_id, season_id, player_id",
+                    "tournament_id, season_id, player_id, 'TOTAL' AS position, " + _LATEST)}
+),
+season AS ({_season_finish("season_raw", "tournament_id, season_id, ")})
+SELECT tournament_id, season_id, player_id, position, player_name, team_name, total_minutes, xt_total, xt_p90,
+       xg_p90, pass_accuracy_pct
+FROM season"""
+
+
+def _pct(order_expr: str, cohort: str = "position") -> str:
+    return _r(f"percent_rank() OVER (PARTITION BY {cohort} ORDER BY {order_expr} ASC NULLS LAST) * 100.0", 1)
+
+
+SCOUTING_PERCENTILES_SQL = f"""{PLAYER_SEASON_GOLD_SQL.replace("WITH ", "WITH season_gold AS (WITH ", 1)}),
+qualified AS (
+    SELECT * FROM season_gold
+    WHERE total_minutes >= {SCOUTING_MIN_MINUTES} AND position IS NOT NULL AND position NOT IN ('G', 'TOTAL')
+),
+general AS (
+    SELECT *, {", ".join(
+        f"{_pct('coalesce(risk_reward_ratio, 0.0)' if pct == 'pct_decision_making' else src)} AS {pct}"
+        for pct, src in SCOUTING_METRICS if pct != "pct_sav_quality")}
+    FROM qualified
+),
+shooters AS (
+    SELECT player_id AS s_player_id, position AS s_position, {_pct("sav_per_shot")} AS pct_sav_quality
+    FROM qualified WHERE shots_total > 0
+)
+SELECT g.*, s.pct_sav_quality FROM general g
+LEFT JOIN shooters s ON g.player_id = s.s_player_id AND g.position = s.s_position"""

@@ -370,3 +370,35 @@ def ignored_refetches(lineups: DataFrame, file_ledger: DataFrame, landing: DataF
         )
     )
     return keyed.unionByName(lin)
+
+
+# DuckDB statements over views named after the stored tables; tests compare
+# the Spark operators with them.
+_FILE_NAME = "regexp_extract(path, '([^/]*)$', 1)"
+_FILE_KEYS = " UNION ALL ".join(
+    f"""SELECT path, '{kind}' AS kind, '{state}' AS state,
+       TRY_CAST(regexp_extract({_FILE_NAME}, '{pat}', 1) AS BIGINT) AS match_id,
+       {f"TRY_CAST(regexp_extract({_FILE_NAME}, '{pat}', 2) AS BIGINT)" if "player" in pat else "CAST(NULL AS BIGINT)"}
+           AS player_id
+    FROM landed_files WHERE regexp_matches({_FILE_NAME}, '{pat}')"""
+    for kind, state, pat in FILE_PATTERNS
+)
+_VALID_KEYS = f"""valid AS (
+    SELECT * FROM ({_FILE_KEYS}) WHERE match_id IS NOT NULL AND (kind = 'shots' OR player_id IS NOT NULL)
+)"""
+
+LEDGER_FROM_FILES_SQL = f"""WITH {_VALID_KEYS}
+SELECT kind, match_id, player_id, CASE WHEN bool_or(state = 'loaded') THEN 'loaded' ELSE 'empty' END AS state
+FROM valid GROUP BY kind, match_id, player_id"""
+
+SKIPPED_FILE_NAMES_SQL = f"""WITH {_VALID_KEYS}
+SELECT path, size_bytes, modified_at FROM landed_files f
+WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.path = f.path)"""
+
+LATE_ARRIVALS_SQL = """WITH r AS (SELECT DISTINCT ON (response_id) response_id, kind, fetched_at FROM landing_responses),
+w AS (
+    SELECT *, max(fetched_at) OVER (ORDER BY response_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev
+    FROM r
+)
+SELECT response_id, kind, fetched_at, (epoch_us(prev) - epoch_us(fetched_at)) / 1e6 AS lag_seconds
+FROM w WHERE fetched_at < prev"""

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import round_double
+
 
 def value_counts_ranked(values: DataFrame, cohort: list[str], value: str = "v") -> DataFrame:
     """For each distinct ``(cohort, value)``: ``c`` rows holding it, ``lt`` rows of
@@ -87,7 +89,7 @@ def percent_ranks_masked(
     ranked = ranked.select(
         *[F.col(g).alias(f"_r_{g}") for g in groups],
         F.col("v").alias("_r_v"),
-        F.round(pct * F.lit(100.0), digits).alias("pct"),
+        round_double(pct * F.lit(100.0), digits).alias("pct"),
     )
     cond = [F.col(g).eqNullSafe(F.col(f"_r_{g}")) for g in groups + ["v"]]
     joined = long.join(ranked, cond, "inner").select(*key, *cohort, "metric", "pct")
@@ -165,7 +167,7 @@ def approx_percent_ranks(
         below = F.size(F.filter(q, lambda x: x < e)).cast("double") / F.lit(float(edges)) * nn
         lt = F.when(e.isNull(), nn.cast("double")).otherwise(below)
         pct = F.when(n > 1, lt / (n - F.lit(1)).cast("double")).otherwise(F.lit(0.0))
-        out[m] = F.round(pct * F.lit(100.0), digits)
+        out[m] = round_double(pct * F.lit(100.0), digits)
     return j.withColumns(out).drop(*sk.columns)
 
 

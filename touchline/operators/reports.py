@@ -254,3 +254,30 @@ def preview_actions(actions_silver: DataFrame, categories=("shots", "duels"), n:
         "y_origin_m",
     ]
     return actions_silver.filter(F.col("event_category").isin(list(categories))).select(*cols).limit(n)
+
+
+# DuckDB statement of the flagship report over views named after the stored
+# tables; tests compare ``top_threat_per_90`` with it.
+def _top_threat_sql() -> str:
+    from touchline.operators.gold import PLAYER_MATCH_CTE
+
+    return f"""WITH {PLAYER_MATCH_CTE},
+pp AS (
+    SELECT player_id, CAST(sum(minutes_played) AS BIGINT) AS total_minutes,
+        round(sum(CAST(xt_total AS DECIMAL(9,5))), 4) AS xt,
+        arg_max(player_name, struct_pack(r := round, m := match_id)) FILTER (WHERE player_name IS NOT NULL)
+            AS player_name
+    FROM player_match_gold GROUP BY player_id
+),
+scored AS (
+    SELECT player_id, player_name, total_minutes, CAST(xt AS DOUBLE) AS xt_total,
+        CAST(round(CAST(CAST(xt AS DOUBLE) / nullif(total_minutes, 0) * 90.0 AS DECIMAL(38,12)), 4) AS DOUBLE) AS xt_p90
+    FROM pp
+)
+SELECT CAST(row_number() OVER (ORDER BY xt_p90 DESC, player_id) AS INT) AS rank, player_id, player_name,
+    total_minutes, xt_total, xt_p90
+FROM scored WHERE total_minutes > 0 AND xt_p90 IS NOT NULL
+ORDER BY xt_p90 DESC, player_id LIMIT 10"""
+
+
+TOP_THREAT_PER_90_SQL = _top_threat_sql()

@@ -337,3 +337,192 @@ def approx_action_value_quantiles(valued: DataFrame, accuracy: int = 10000) -> D
         F.percentile_approx("xt_delta_adjusted", list(QUARTILES.values()), accuracy).alias("_q"),
     )
     return agg.select(*group, "n", *[F.col("_q")[i].alias(k) for i, k in enumerate(QUARTILES)])
+
+
+# DuckDB statements over views named after the stored tables; tests compare
+# the Spark builders with them.
+def _valued_cte() -> str:
+    from touchline.operators.silver import SILVER_ACTIONS_CTE
+
+    w = {k: f"{v}::DECIMAL(4,2)" for k, v in WEIGHTS.items()}
+    return f"""{SILVER_ACTIONS_CTE},
+va_base AS (
+    SELECT *, coalesce(CAST(xt_origin AS DECIMAL(9,5)), 0::DECIMAL(9,5)) AS o,
+           coalesce(CAST(xt_end AS DECIMAL(9,5)), 0::DECIMAL(9,5)) AS e,
+           pass_end_coordinates.x / 100.0 * 105.0 - player_coordinates.x / 100.0 * 105.0 AS gain,
+           xt_end IS NOT NULL AS has_end, coalesce(outcome, false) AS won, coalesce(is_long_ball, false) AS lb
+    FROM silver_actions
+),
+valued AS (
+    SELECT *, e - o AS d,
+        CAST(CASE
+            WHEN event_category = 'passes' AND (NOT won OR NOT has_end) AND (lb OR coalesce(gain > 20, false))
+                THEN -o * {w["failed_long_pass"]}
+            WHEN event_category = 'passes' AND (NOT won OR NOT has_end) THEN -o
+            WHEN event_category = 'passes' AND e - o <= 0 THEN e - o
+            WHEN event_category = 'passes' AND event_action_type = 'cross' THEN (e - o) * {w["cross"]}
+            WHEN event_category = 'passes' AND lb AND coalesce(gain > 25, false) THEN (e - o) * {w["long_pass_bonus"]}
+            WHEN event_category = 'passes' THEN e - o
+            WHEN event_action_type = 'ball-carry' THEN e - o
+            WHEN event_action_type = 'dribble' AND won THEN o * {w["dribble_won"]}
+            WHEN event_action_type = 'dribble' THEN -o
+            WHEN event_category = 'defensive' AND event_action_type = 'interception' THEN o * {w["interception"]}
+            WHEN event_category = 'defensive' AND event_action_type = 'ball-recovery' THEN o * {w["recovery"]}
+            WHEN event_category = 'defensive' AND event_action_type = 'tackle' AND won THEN o * {w["tackle"]}
+            WHEN event_category = 'defensive' AND event_action_type = 'tackle' THEN -o * {w["tackle"]}
+            ELSE 0 END AS DECIMAL(12,7)) AS adj
+    FROM va_base
+)"""
+
+
+VALUED_CTE = _valued_cte()
+
+VALUED_ACTIONS_SQL = f"""WITH {VALUED_CTE}
+SELECT match_id, player_id, event_category, event_action_type, outcome, is_long_ball,
+       CAST(o AS DOUBLE) AS xt_origin_value, CAST(e AS DOUBLE) AS xt_end_value,
+       CAST(d AS DOUBLE) AS xt_delta_signed, CAST(adj AS DOUBLE) AS xt_delta_adjusted
+FROM valued"""
+
+SQUAD_PROFILE_CTE = """
+sp_modal AS (
+    SELECT player_id, position FROM (
+        SELECT player_id, position, row_number() OVER (PARTITION BY player_id ORDER BY c DESC, position ASC) AS rn
+        FROM (SELECT player_id, position, count(*) AS c FROM match_lineups WHERE position IS NOT NULL GROUP BY 1, 2)
+    ) WHERE rn = 1
+),
+squad_profile AS (
+    SELECT b.player_id, b.player_name, m.position, b.matches_called, b.starts, b.total_minutes
+    FROM (
+        SELECT player_id,
+               arg_max(player_name, struct_pack(r := coalesce(CAST(round AS BIGINT), -9223372036854775807),
+                                                m := match_id)) FILTER (WHERE player_name IS NOT NULL) AS player_name,
+               count(*) AS matches_called, count(*) FILTER (WHERE is_starter) AS starts,
+               CAST(coalesce(sum(minutes_played), 0) AS BIGINT) AS total_minutes
+        FROM match_lineups GROUP BY player_id
+    ) b LEFT JOIN sp_modal m ON b.player_id = m.player_id
+)"""
+
+SQUAD_PROFILE_SQL = f"WITH {SQUAD_PROFILE_CTE} SELECT * FROM squad_profile"
+
+
+def _xt_profile_sql() -> str:
+    fams = []
+    for fam, column, value, count_name in XT_FAMILIES:
+        fams.append(f"sum(CASE WHEN {column} = '{value}' THEN adj ELSE 0 END) AS xt_{fam}_total")
+        fams.append(f"count(*) FILTER (WHERE {column} = '{value}') AS {count_name}_total")
+    fams.append("sum(adj) AS xt_total")
+    cols = []
+    for c in XT_PROFILE_COLUMNS:
+        if c.endswith("_p90"):
+            src = c[:-4] + "_total"
+            cols.append(f"CAST({src} AS DOUBLE) / total_minutes * 90.0 AS {c}")
+        elif c.startswith("xt_"):
+            cols.append(f"CAST(coalesce({c}, 0) AS DOUBLE) AS {c}")
+        elif c.endswith("_total") and c != "total_minutes":
+            cols.append(f"coalesce({c}, 0) AS {c}")
+        elif c == "starter":
+            cols.append("starts AS starter")
+        else:
+            cols.append(f"p.{c}" if c == "player_id" else c)
+    return f"""WITH {VALUED_CTE},{SQUAD_PROFILE_CTE},
+totals AS (SELECT player_id, {", ".join(fams)} FROM valued GROUP BY player_id),
+joined AS (
+    SELECT p.*, {", ".join(f"t.{c}" for c in ["xt_pass_total", "passes_total", "xt_carry_total", "carries_total",
+              "xt_dribble_total", "dribbles_total", "xt_defensive_total", "defensive_total", "xt_total"])}
+    FROM squad_profile p LEFT JOIN totals t ON p.player_id = t.player_id
+),
+filled AS (
+    SELECT player_id, player_name, matches_called, starts, total_minutes, position,
+        {", ".join(f"coalesce({c}, 0) AS {c}" for c in ["xt_pass_total", "passes_total", "xt_carry_total",
+              "carries_total", "xt_dribble_total", "dribbles_total", "xt_defensive_total", "defensive_total",
+              "xt_total"])}
+    FROM joined
+)
+SELECT {", ".join(c.replace("p.player_id", "player_id") for c in cols)}
+FROM filled WHERE total_minutes >= 90 AND position IS DISTINCT FROM 'G'"""
+
+
+XT_PROFILE_SQL = _xt_profile_sql()
+
+
+def _r3(expr: str) -> str:
+    return f"CAST(round(CAST({expr} AS DECIMAL(38,12)), 3) AS DOUBLE)"
+
+
+def _finishing_sql() -> str:
+    from touchline.operators.silver import SILVER_SHOTS_CTE
+
+    def p90(x: str) -> str:
+        return _r3(f"CAST({x} AS DOUBLE) / total_minutes * 90.0")
+
+    return f"""WITH {SILVER_SHOTS_CTE.strip()},{SQUAD_PROFILE_CTE},
+sh AS (
+    SELECT player_id, count(*) AS shots_total, count(*) FILTER (WHERE shot_type = 'goal') AS goals_total,
+        sum(CAST(xg AS DECIMAL(12,8))) AS xg, sum(CAST(xgot AS DECIMAL(12,8))) AS xgot,
+        sum(CAST(xgot AS DECIMAL(12,8)) - CAST(xg AS DECIMAL(12,8))) AS sav,
+        avg(CASE WHEN shot_type IS NOT NULL AND shot_type <> 'block'
+                 THEN CAST(CAST(xgot AS DECIMAL(12,8)) - CAST(xg AS DECIMAL(12,8)) AS DOUBLE) END) AS sav_mean
+    FROM silver_shots GROUP BY player_id
+),
+j AS (
+    SELECT p.*, coalesce(s.shots_total, 0) AS shots_total, coalesce(s.goals_total, 0) AS goals_total,
+        coalesce(s.xg, 0) AS xg, coalesce(s.xgot, 0) AS xgot, coalesce(s.sav, 0) AS sav, s.sav_mean,
+        coalesce(s.goals_total, 0) - coalesce(s.xg, 0) AS fin
+    FROM squad_profile p LEFT JOIN sh s ON p.player_id = s.player_id
+)
+SELECT player_id, player_name, position, matches_called, starts, total_minutes, {_r3("sav_mean")} AS sav_per_shot,
+    shots_total, {p90("shots_total")} AS shots_p90, goals_total, {p90("goals_total")} AS goals_p90,
+    {_r3("xg")} AS xg_total, {p90("xg")} AS xg_p90, {_r3("xgot")} AS xgot_total, {p90("xgot")} AS xgot_p90,
+    {_r3("fin")} AS finishing_skill_total, {p90("fin")} AS finishing_skill_p90,
+    {_r3("sav")} AS sav_total, {p90("sav")} AS sav_p90
+FROM j WHERE total_minutes >= 90 AND position <> 'G'"""
+
+
+FINISHING_PROFILE_SQL = _finishing_sql()
+
+ACTION_VALUE_SUMMARY_SQL = f"""WITH {VALUED_CTE}
+SELECT event_category, event_action_type, count(*) AS n, CAST(avg(adj) AS DOUBLE) AS mean,
+    stddev_samp(CAST(adj AS DOUBLE)) AS std, CAST(min(adj) AS DOUBLE) AS min,
+    quantile_cont(CAST(adj AS DOUBLE), 0.25) AS q25, quantile_cont(CAST(adj AS DOUBLE), 0.5) AS q50,
+    quantile_cont(CAST(adj AS DOUBLE), 0.75) AS q75, CAST(max(adj) AS DOUBLE) AS max
+FROM valued WHERE event_category IS NOT NULL AND event_action_type IS NOT NULL
+GROUP BY event_category, event_action_type"""
+
+
+def _player_match_adjusted_sql() -> str:
+    from touchline.operators.gold import _PM_COUNTS
+    from touchline.operators.silver import SILVER_SHOTS_CTE
+
+    counts = {
+        k: v.replace("progression_x_m", "gain") for k, v in _PM_COUNTS.items()
+    }
+    cnt = ",\n".join(f"        count(*) FILTER (WHERE {c}) AS {n}" for n, c in counts.items())
+    filled = ",\n".join(f"        coalesce(e.{n}, 0) AS {n}" for n in counts)
+    return f"""WITH {VALUED_CTE},
+{SILVER_SHOTS_CTE.strip()},
+pa AS (
+    SELECT match_id, player_id, round(sum(adj), 4) AS xt_total,
+        round(sum(CASE WHEN event_category = 'passes' THEN adj ELSE 0 END), 4) AS xt_passes,
+        round(sum(CASE WHEN event_category = 'ball-carries' THEN adj ELSE 0 END), 4) AS xt_carries,
+{cnt}
+    FROM valued GROUP BY match_id, player_id
+),
+ps AS (
+    SELECT match_id, player_id, count(*) AS shots_total, count(*) FILTER (WHERE shot_type = 'goal') AS goals_total,
+        round(sum(CAST(xg AS DECIMAL(12,8))), 4) AS xg_total, round(sum(CAST(xgot AS DECIMAL(12,8))), 4) AS xgot_total,
+        round(sum(CAST(xgot AS DECIMAL(12,8)) - CAST(xg AS DECIMAL(12,8))), 4) AS sav_total
+    FROM silver_shots GROUP BY match_id, player_id
+)
+SELECT s.round, s.match_id, s.team_side, s.player_id, s.player_name, s.position, s.is_starter, s.minutes_played,
+    s.team_name, CAST(coalesce(e.xt_total, 0) AS DOUBLE) AS xt_total,
+    CAST(coalesce(e.xt_passes, 0) AS DOUBLE) AS xt_passes, CAST(coalesce(e.xt_carries, 0) AS DOUBLE) AS xt_carries,
+{filled},
+    coalesce(x.shots_total, 0) AS shots_total, coalesce(x.goals_total, 0) AS goals_total,
+    CAST(coalesce(x.xg_total, 0) AS DOUBLE) AS xg_total, CAST(coalesce(x.xgot_total, 0) AS DOUBLE) AS xgot_total,
+    CAST(coalesce(x.sav_total, 0) AS DOUBLE) AS sav_total
+FROM silver_lineups s
+LEFT JOIN pa e ON s.match_id = e.match_id AND s.player_id = e.player_id
+LEFT JOIN ps x ON s.match_id = x.match_id AND s.player_id = x.player_id"""
+
+
+PLAYER_MATCH_ADJUSTED_SQL = _player_match_adjusted_sql()

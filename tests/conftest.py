@@ -4,9 +4,9 @@ import tempfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from touchline.plans.session import build_session  # noqa: E402
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+if ROOT not in sys.path:
+    sys.path.insert(0, ROOT)
 
 
 def data_root() -> str:
@@ -15,6 +15,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from touchline.plans.session import build_session
+
     session = build_session("local[4]", shuffle_partitions=4, app="touchline-tests")
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():

@@ -347,9 +347,10 @@ PLAYER_SEASON_COLUMNS = (
 
 
 def latest_non_null(value: str) -> Column:
-    """Value from the row with the highest ``(round, match_id)`` where it is not NULL."""
+    """Value from the row with the highest ``(round, match_id)`` where it is not
+    NULL; rows tied on that key give the highest value, so reruns agree."""
     v = F.col(value)
-    return F.max_by(v, F.when(v.isNotNull(), F.struct("round", "match_id")))
+    return F.max_by(v, F.when(v.isNotNull(), F.struct("round", "match_id", v)))
 
 
 def season_aggregates() -> list[Column]:
@@ -679,9 +680,9 @@ def _season_finish(source: str, scope: str = "") -> str:
     FROM {source}"""
 
 
-_LATEST = """arg_max(player_name, struct_pack(r := round, m := match_id)) FILTER (WHERE player_name IS NOT NULL)
+_LATEST = """arg_max(player_name, struct_pack(r := coalesce(CAST(round AS BIGINT), -9223372036854775807), m := match_id, v := player_name)) FILTER (WHERE player_name IS NOT NULL)
             AS player_name,
-        arg_max(team_name, struct_pack(r := round, m := match_id)) FILTER (WHERE team_name IS NOT NULL)
+        arg_max(team_name, struct_pack(r := coalesce(CAST(round AS BIGINT), -9223372036854775807), m := match_id, v := team_name)) FILTER (WHERE team_name IS NOT NULL)
             AS team_name"""
 
 PLAYER_SEASON_GOLD_SQL = f"""WITH {PLAYER_MATCH_CTE},

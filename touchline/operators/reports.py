@@ -21,7 +21,7 @@ def top_threat_per_90(player_match_df: DataFrame, k: int = 10, min_minutes: int
     per_player = player_match_df.groupBy("player_id").agg(
         F.sum("minutes_played").cast("bigint").alias("total_minutes"),
         F.round(F.sum(exact("xt_total", THREAT)), 4).alias("_xt"),
-        F.max_by(name, F.when(name.isNotNull(), F.struct("round", "match_id"))).alias("player_name"),
+        F.max_by(name, F.when(name.isNotNull(), F.struct("round", "match_id", name))).alias("player_name"),
     )
     scored = per_player.select(
         "player_id",
@@ -265,7 +265,7 @@ def _top_threat_sql() -> str:
 pp AS (
     SELECT player_id, CAST(sum(minutes_played) AS BIGINT) AS total_minutes,
         round(sum(CAST(xt_total AS DECIMAL(9,5))), 4) AS xt,
-        arg_max(player_name, struct_pack(r := round, m := match_id)) FILTER (WHERE player_name IS NOT NULL)
+        arg_max(player_name, struct_pack(r := coalesce(CAST(round AS BIGINT), -9223372036854775807), m := match_id, v := player_name)) FILTER (WHERE player_name IS NOT NULL)
             AS player_name
     FROM player_match_gold GROUP BY player_id
 ),

@@ -129,7 +129,7 @@ def squad_profile(lineups: DataFrame) -> DataFrame:
     starts and minutes."""
     name = F.col("player_name")
     agg = lineups.groupBy("player_id").agg(
-        F.max_by(name, F.when(name.isNotNull(), F.struct("round", "match_id"))).alias("player_name"),
+        F.max_by(name, F.when(name.isNotNull(), F.struct("round", "match_id", name))).alias("player_name"),
         F.count("*").alias("matches_called"),
         count_if(F.col("is_starter") == F.lit(True)).alias("starts"),
         F.coalesce(F.sum("minutes_played"), F.lit(0)).cast("bigint").alias("total_minutes"),
@@ -395,7 +395,7 @@ squad_profile AS (
     FROM (
         SELECT player_id,
                arg_max(player_name, struct_pack(r := coalesce(CAST(round AS BIGINT), -9223372036854775807),
-                                                m := match_id)) FILTER (WHERE player_name IS NOT NULL) AS player_name,
+                                                m := match_id, v := player_name)) FILTER (WHERE player_name IS NOT NULL) AS player_name,
                count(*) AS matches_called, count(*) FILTER (WHERE is_starter) AS starts,
                CAST(coalesce(sum(minutes_played), 0) AS BIGINT) AS total_minutes
         FROM match_lineups GROUP BY player_id

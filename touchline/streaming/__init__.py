@@ -1,0 +1,5 @@
+"""Streaming ingestion of landed responses; see ``touchline.plans.streams``."""
+
+from touchline.plans.streams import ingest_landing_stream, stream_player_match
+
+__all__ = ["ingest_landing_stream", "stream_player_match"]

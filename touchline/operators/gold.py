@@ -114,7 +114,10 @@ def shot_totals(shots_silver: DataFrame, sav_excludes_blocked: bool = True) -> D
     st = F.col("shot_type")
     sav = exact(F.col("xgot"), XG) - exact(F.col("xg"), XG)
     counted = (st.isNotNull() & (st != "block")) if sav_excludes_blocked else F.lit(True)
-    return shots_silver.groupBy("match_id", "player_id").agg(
+    # Partition by match so the totals join the match-partitioned lineup
+    # spine without a second shuffle; shots per player-match are few, so
+    # little is lost by skipping the map-side combine.
+    return shots_silver.repartition("match_id").groupBy("match_id", "player_id").agg(
         F.count("*").alias("shots_total"),
         count_if(st == "goal").alias("goals_total"),
         _dsum(F.col("xg"), XG).alias("xg_total"),
@@ -488,11 +491,16 @@ def scouting_metric_exprs(names: list[str] | None = None) -> dict[str, tuple[Col
     return out
 
 
-def qualify(season: DataFrame, min_minutes: int = SCOUTING_MIN_MINUTES, exclude=("G", "TOTAL")) -> DataFrame:
-    """Rows with enough minutes and a real, non-excluded position."""
-    return season.filter(
-        (F.col("total_minutes") >= min_minutes) & F.col("position").isNotNull() & ~F.col("position").isin(*exclude)
-    )
+def qualify(
+    season: DataFrame, min_minutes: int = SCOUTING_MIN_MINUTES, exclude=("G", "TOTAL"), keep_null_position=False
+) -> DataFrame:
+    """Rows with enough minutes and a non-excluded position; a NULL position
+    is dropped unless ``keep_null_position`` (then it is a cohort of its own)."""
+    pos = F.col("position")
+    ok = ~F.coalesce(pos.isin(*exclude), F.lit(False)) if exclude else F.lit(True)
+    if not keep_null_position:
+        ok = ok & pos.isNotNull()
+    return season.filter((F.col("total_minutes") >= min_minutes) & ok)
 
 
 def scouting_percentiles(
@@ -502,6 +510,7 @@ def scouting_percentiles(
     min_minutes: int | None = SCOUTING_MIN_MINUTES,
     exclude=("G", "TOTAL"),
     metrics: list[str] | None = None,
+    keep_null_position: bool = False,
 ) -> DataFrame:
     """Percentile ranks of 14 metrics among positional peers.  The shooting
     quality rank only covers players with a shot; others get NULL.
@@ -510,7 +519,7 @@ def scouting_percentiles(
     qualification, and ``metrics`` limits the ranked columns.
     """
     key, cohort = list(key), list(cohort)
-    q = qualify(season, min_minutes, exclude) if min_minutes is not None else season
+    q = qualify(season, min_minutes, exclude, keep_null_position) if min_minutes is not None else season
     ids = list(dict.fromkeys(key + cohort))
     exprs = scouting_metric_exprs(metrics)
     ranks = percent_ranks_masked(q, [k for k in key if k not in cohort], cohort, exprs)
@@ -519,6 +528,39 @@ def scouting_percentiles(
     return q.join(ranks, cond, "inner").select(*q.columns, *exprs)
 
 
+STINT_KEY = ["player_id", "player_name", "team_name", "position"]
+
+# The metrics of the stint form: the positional ranks without decision making.
+STINT_METRICS = [m for m, _ in SCOUTING_METRICS if m != "pct_decision_making"]
+
+
+def stint_percentiles(stints: DataFrame, min_minutes: int = SCOUTING_MIN_MINUTES) -> DataFrame:
+    """Percentile ranks over per-stint season rows, goalkeepers included and a
+    NULL position a cohort of its own; one row per stint."""
+    return scouting_percentiles(
+        stints, key=STINT_KEY, cohort=["position"], min_minutes=min_minutes, exclude=(),
+        metrics=STINT_METRICS, keep_null_position=True,
+    )
+
+
+# Output order of the stored gold tables: (sort key, descending?).
+TABLE_ORDER = {
+    "team_match_gold": [("round", False), ("match_id", False), ("team_side", True)],
+    "player_season_gold": [("player_id", False), ("position", False)],
+    "scouting_percentiles_gold": [("position", False), ("pct_xt", True)],
+    "xt_profile": [("xt_p90", True)],
+    "finishing_profile": [("finishing_skill_total", True)],
+    "player_stints": [("total_minutes", True)],
+}
+
+
+def ordered(df: DataFrame, table: str) -> DataFrame:
+    """The table's presentation order, NULLs last in both directions.  A global
+    sort is a range shuffle; use it for reports, not for stored tables."""
+    keys = [F.col(c).desc_nulls_last() if desc else F.col(c).asc_nulls_last() for c, desc in TABLE_ORDER[table]]
+    return df.orderBy(*keys)
+
+
 # DuckDB statements of the gold tables over views named after the stored
 # tables; tests compare the Spark builders with them.
 def _count(cond: str) -> str:
@@ -739,3 +781,19 @@ shooters AS (
 )
 SELECT g.*, s.pct_sav_quality FROM general g
 LEFT JOIN shooters s ON g.player_id = s.s_player_id AND g.position = s.s_position"""
+
+
+STINT_PERCENTILES_SQL = f"""{PLAYER_STINTS_SQL.replace("WITH ", "WITH stints AS (WITH ", 1)}),
+qualified AS (SELECT * FROM stints WHERE total_minutes >= {SCOUTING_MIN_MINUTES}),
+general AS (
+    SELECT *, {", ".join(f"{_pct(src)} AS {pct}" for pct, src in SCOUTING_METRICS
+                         if pct in STINT_METRICS and pct != "pct_sav_quality")}
+    FROM qualified
+),
+shooters AS (
+    SELECT player_id AS s1, player_name AS s2, team_name AS s3, position AS s4, {_pct("sav_per_shot")} AS pct_sav_quality
+    FROM qualified WHERE shots_total > 0
+)
+SELECT g.*, s.pct_sav_quality FROM general g
+LEFT JOIN shooters s ON g.player_id = s.s1 AND g.player_name IS NOT DISTINCT FROM s.s2
+    AND g.team_name IS NOT DISTINCT FROM s.s3 AND g.position IS NOT DISTINCT FROM s.s4"""

@@ -149,6 +149,10 @@ def player_stints(spark, root):
     return gold.player_stints(_chain(spark, root).player_match)
 
 
+def stint_percentiles(spark, root):
+    return gold.stint_percentiles(gold.player_stints(_chain(spark, root).player_match))
+
+
 def player_stints_first_form(spark, root):
     return gold.player_stints_first_form(_chain(spark, root).player_match)
 

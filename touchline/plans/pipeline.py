@@ -160,6 +160,11 @@ def refresh_silver_actions(stored: DataFrame, actions, lineups, fixtures, store:
 
 def refresh_player_match(stored: DataFrame, lineups_silver, actions_silver, shots_silver, store: TableStore) -> DataFrame:
     """Bring a stored player-match table up to date, replacing only matches
-    whose rows change."""
+    whose rows change, then rebuild the team, season and scouting tables
+    from the result."""
     fresh = gold.player_match(lineups_silver, actions_silver, shots_silver)
-    return store.replace(merge_by_match(stored, fresh), "player_match_gold")
+    pm = store.replace(merge_by_match(stored, fresh), "player_match_gold")
+    store.replace(gold.team_match(pm), "team_match_gold")
+    season = store.replace(gold.player_season(pm), "player_season_gold")
+    store.replace(gold.scouting_percentiles(season), "scouting_percentiles_gold")
+    return pm

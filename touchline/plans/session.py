@@ -16,6 +16,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A payload object that repeats a key keeps its last value instead of
+    # failing the parse.
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 

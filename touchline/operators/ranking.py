@@ -98,17 +98,21 @@ def percent_ranks_masked(
     )
 
 
-def exact_quantiles(df: DataFrame, group: list[str], value: str, probs: dict[str, float]) -> DataFrame:
+def exact_quantiles(
+    df: DataFrame, group: list[str], value: str, probs: dict[str, float], ranked: DataFrame | None = None
+) -> DataFrame:
     """Linear-interpolation quantiles at position ``p * (n - 1)`` of each group's
     sorted non-NULL values, computed without gathering a group in one task.
 
     Each distinct value knows how many values lie below it (``lt``) and how
     often it occurs (``c``); the value at rank ``r`` is the one with
     ``lt <= r < lt + c``.  Only the few rows that hold a wanted rank survive
-    the filter, so no join against the values is needed.
+    the filter, so no join against the values is needed.  ``ranked`` may pass
+    the output of ``value_counts_ranked`` when it is already at hand.
     """
-    vals = df.filter(F.col(value).isNotNull()).select(*group, F.col(value).alias("v"))
-    ranked = value_counts_ranked(vals, group, "v")
+    if ranked is None:
+        vals = df.filter(F.col(value).isNotNull()).select(*group, F.col(value).alias("v"))
+        ranked = value_counts_ranked(vals, group, "v")
     picks = []
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("n") - F.lit(1)).cast("double")

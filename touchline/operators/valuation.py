@@ -310,20 +310,35 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 def action_value_summary(valued: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, minimum, exact quartiles and
-    maximum of adjusted values per category and type."""
-    from touchline.operators.ranking import exact_quantiles
+    maximum of adjusted values per category and type.
+
+    The actions are read once and collapsed to ``(group, value, count)``;
+    every statistic comes from that table, the moments as exact decimal sums.
+    """
+    from touchline.operators.ranking import exact_quantiles, value_counts_ranked
 
-    keyed = valued.filter(F.col("event_category").isNotNull() & F.col("event_action_type").isNotNull())
     group = ["event_category", "event_action_type"]
-    adj = F.col("xt_delta_adjusted")
-    stats = keyed.groupBy(*group).agg(
-        F.count(adj).alias("n"),
-        F.avg(exact(adj, ADJUSTED)).cast("double").alias("mean"),
-        F.stddev_samp(adj).alias("std"),
-        F.min(adj).alias("min"),
-        F.max(adj).alias("max"),
+    keyed = valued.filter(
+        F.col("event_category").isNotNull()
+        & F.col("event_action_type").isNotNull()
+        & F.col("xt_delta_adjusted").isNotNull()
+    )
+    ranked = value_counts_ranked(keyed.select(*group, F.col("xt_delta_adjusted").alias("v")), group, "v")
+    v = exact("v", ADJUSTED)
+    # decimal(12,0) keeps v * v * c within 38 digits, so no scale is lost.
+    c = F.col("c").cast("decimal(12,0)")
+    moments = ranked.groupBy(*group).agg(
+        F.sum("c").alias("n"),
+        F.sum(v * c).alias("_s1"),
+        F.sum(v * v * c).alias("_s2"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
     )
-    q = exact_quantiles(keyed, group, "xt_delta_adjusted", QUARTILES)
+    n = F.col("n").cast("double")
+    s1, s2 = F.col("_s1").cast("double"), F.col("_s2").cast("double")
+    var = F.when(F.col("n") > 1, F.greatest((s2 - s1 * s1 / n) / (n - F.lit(1.0)), F.lit(0.0)))
+    stats = moments.select(*group, "n", (s1 / n).alias("mean"), F.sqrt(var).alias("std"), "min", "max")
+    q = exact_quantiles(keyed, group, "xt_delta_adjusted", QUARTILES, ranked=ranked)
     return stats.join(q, group, "left").select(*group, "n", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 

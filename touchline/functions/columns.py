@@ -14,7 +14,6 @@ from pyspark.sql.types import DecimalType
 # are below 1; xG-style values carry at most eight decimals.
 THREAT = DecimalType(9, 5)
 XG = DecimalType(12, 8)
-FIXED = DecimalType(38, 12)
 
 
 def col(c: str | Column) -> Column:
@@ -31,12 +30,21 @@ def round_half_up(c: str | Column, digits: int) -> Column:
 
 
 def round_double(c: str | Column, digits: int) -> Column:
-    """Round half away from zero and return a double.
+    """Round a double half away from zero, in double arithmetic (generated
+    code, no per-row decimal objects).
 
-    The value is first fixed to 12 decimals, which removes binary noise such as
-    0.0055 / 10 = 0.000549999..., so a true tie rounds away from zero.
+    A nudge of 1e-9 in scaled units lifts binary noise such as
+    0.0055 / 10 = 0.000549999... back onto the tie it stands for, so a true
+    tie rounds away from zero; adding 0.0 turns a negative zero into zero.
     """
-    return F.round(col(c).cast(FIXED), digits).cast("double")
+    x = col(c)
+    scale = F.lit(float(10**digits))
+    return F.signum(x) * F.floor(F.abs(x) * scale + F.lit(0.5) + F.lit(1e-9)) / scale + F.lit(0.0)
+
+
+def round_decimal(c: str | Column, digits: int) -> Column:
+    """Round an exact decimal half away from zero and return a double."""
+    return F.round(col(c), digits).cast("double")
 
 
 def exact(c: str | Column, dtype: DecimalType = THREAT) -> Column:

@@ -17,6 +17,7 @@ from touchline.functions.columns import (
     count_if,
     exact,
     per_90,
+    round_decimal,
     round_double,
     safe_div,
 )
@@ -386,7 +387,7 @@ def season_ratios_and_rates(df: DataFrame) -> DataFrame:
         "dribble_success_pct": pct("dribbles_completed", "dribbles_total"),
         "tackle_success_pct": pct("tackles_won_total", "tackles_total"),
         "sav_per_shot": round_double(safe_div("sav_total", "shots_total"), 4),
-        "finishing_skill_total": round_double(c("goals_total").cast(XG) - c("xg_total"), 2),
+        "finishing_skill_total": round_decimal(c("goals_total").cast(XG) - c("xg_total"), 2),
         "risk_reward_ratio": round_double(safe_div("xt_total", "xt_turnover_risk_total"), 2),
     }
     rates = {p: round_double(per_90(src, "total_minutes"), d) for p, src, d in SEASON_P90}

@@ -14,15 +14,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import round_double
+from touchline.functions.lineage import cut_lineage
 
 
 def value_counts_ranked(values: DataFrame, cohort: list[str], value: str = "v") -> DataFrame:
     """For each distinct ``(cohort, value)``: ``c`` rows holding it, ``lt`` rows of
     the cohort with a smaller value (NULL sorts last, so it is larger than every
     value) and ``n`` rows in the cohort."""
-    counts = values.groupBy(*cohort, value).agg(F.count("*").alias("c"))
+    counts = cut_lineage(values.groupBy(*cohort, value).agg(F.count("*").alias("c")))
     ordered = counts.repartitionByRange(*[F.col(c).asc_nulls_last() for c in cohort], F.col(value).asc_nulls_last())
-    with_pid = ordered.withColumn("_pid", F.spark_partition_id())
+    # The partition id is stored with the rows, so the offsets and the local
+    # ranks below read the same partitioning.
+    with_pid = cut_lineage(ordered.withColumn("_pid", F.spark_partition_id()))
     per_part = with_pid.groupBy(*cohort, "_pid").agg(F.sum("c").alias("_part_n"))
     before = Window.partitionBy(*cohort).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_part.select(
@@ -37,9 +40,10 @@ def value_counts_ranked(values: DataFrame, cohort: list[str], value: str = "v")
     ranked = with_pid.withColumn("_local_lt", F.coalesce(F.sum("c").over(local), F.lit(0)))
     offsets = offsets.select(*[F.col(c).alias(f"_k_{c}") for c in cohort], F.col("_pid").alias("_k_pid"), "_offset", "n")
     cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in cohort] + [F.col("_pid") == F.col("_k_pid")]
-    return ranked.join(offsets, cond, "inner").select(
+    out = ranked.join(offsets, cond, "inner").select(
         *cohort, value, "c", (F.col("_offset") + F.col("_local_lt")).alias("lt"), "n"
     )
+    return cut_lineage(out)
 
 
 def percent_ranks(
@@ -184,7 +188,7 @@ def prefix_max_before(df: DataFrame, order: str, value: str, out: str) -> DataFr
     partition), then finished inside each partition.  ``order`` must be
     unique per row.
     """
-    ordered = df.repartitionByRange(F.col(order)).withColumn("_pid", F.spark_partition_id())
+    ordered = cut_lineage(df.repartitionByRange(F.col(order)).withColumn("_pid", F.spark_partition_id()))
     part_max = ordered.groupBy("_pid").agg(F.max(value).alias("_pmax"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     carry = part_max.select(F.col("_pid").alias("_k_pid"), F.max("_pmax").over(before).alias("_carry"))

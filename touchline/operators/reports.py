@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import exact, per_90, round_double, THREAT
+from touchline.functions.columns import THREAT, exact, per_90, round_decimal, round_double
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, columns: list[str]) -> DataFrame:
@@ -90,8 +90,8 @@ def match_comparison(player_match_df: DataFrame, round_: int, patterns: list[str
         F.sum("minutes_played").cast("bigint").alias("minutes"),
         F.sum("shots_total").alias("shots"),
         F.sum("goals_total").alias("goals"),
-        round_double(F.sum(exact("xg_total", "decimal(12,8)")), 2).alias("xg"),
-        round_double(F.sum(exact("xt_total", THREAT)), 2).alias("xt"),
+        round_decimal(F.sum(exact("xg_total", "decimal(12,8)")), 2).alias("xg"),
+        round_decimal(F.sum(exact("xt_total", THREAT)), 2).alias("xt"),
         F.sum("passes_total").alias("passes_total"),
         F.sum("passes_completed").alias("passes_completed"),
         F.sum("key_passes").alias("key_passes"),

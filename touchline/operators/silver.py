@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import is_true, round_double
+from touchline.functions.columns import is_true, round_decimal, round_double
 from touchline.operators.calendar import LATEST_CALENDAR_CTE
 from touchline.functions.threat import (
     PITCH_LENGTH_M,
@@ -177,8 +177,8 @@ def with_threat(actions: DataFrame, grid=None) -> DataFrame:
         {
             "xt_origin": xo.cast("double"),
             "xt_end": xe.cast("double"),
-            "xt_delta": round_double(delta, 5),
-            "xt_turnover_risk": round_double(risk, 5),
+            "xt_delta": round_decimal(delta, 5),
+            "xt_turnover_risk": round_decimal(risk, 5),
         }
     ).drop("_xo", "_xe")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from touchline.functions.columns import count_if, exact, per_90, round_double, XG
+from touchline.functions.columns import XG, count_if, exact, per_90, round_decimal, round_double
 from touchline.functions.threat import PITCH_LENGTH_M, metres
 from touchline.operators.gold import (
     ACTION_COUNT_METRICS,
@@ -264,13 +264,13 @@ def finishing_profile(shots_silver: DataFrame, lineups: DataFrame, min_minutes:
         round_double(per_90("shots_total", m), 3).alias("shots_p90"),
         "goals_total",
         round_double(per_90("goals_total", m), 3).alias("goals_p90"),
-        round_double("_xg", 3).alias("xg_total"),
+        round_decimal("_xg", 3).alias("xg_total"),
         round_double(per_90("_xg", m), 3).alias("xg_p90"),
-        round_double("_xgot", 3).alias("xgot_total"),
+        round_decimal("_xgot", 3).alias("xgot_total"),
         round_double(per_90("_xgot", m), 3).alias("xgot_p90"),
-        round_double("_fin", 3).alias("finishing_skill_total"),
+        round_decimal("_fin", 3).alias("finishing_skill_total"),
         round_double(per_90("_fin", m), 3).alias("finishing_skill_p90"),
-        round_double("_sav", 3).alias("sav_total"),
+        round_decimal("_sav", 3).alias("sav_total"),
         round_double(per_90("_sav", m), 3).alias("sav_p90"),
     )
     return out.filter((F.col("total_minutes") >= min_minutes) & (F.col("position") != "G"))

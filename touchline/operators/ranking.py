@@ -1,11 +1,14 @@
 """Distributed ranks within cohorts.
 
 ``percent_rank`` over a window partitioned by cohort would send a whole cohort
-(every midfielder of every league, say) to one task.  Instead, values are
-first collapsed to ``(cohort, value, count)`` (a hot value becomes one row),
-range partitioned across all tasks, ranked inside each partition, and shifted
-by the counts of the partitions before it.  Only a table of
-``partitions x cohorts`` counts is combined across tasks.
+(every midfielder of every league, say) to one task.  Instead values are
+first collapsed to ``(cohort, value, count)``, so a hot value becomes one
+row.  A mergeable quantile sketch of each cohort's distinct values gives cut
+points that split it into buckets of similar size; values are ranked inside
+their bucket (a window over one bucket), and shifted by the counts of the
+buckets below.  Only a table of ``cohorts x buckets`` counts is combined
+across buckets, and the bucket of a value depends on the data alone, not on
+how tasks were scheduled.
 """
 
 from __future__ import annotations
@@ -16,34 +19,40 @@ from pyspark.sql import functions as F
 from touchline.functions.columns import round_double
 from touchline.functions.lineage import cut_lineage
 
+# Cut points per cohort; a cohort's distinct values are split into this many
+# buckets plus one.
+RANK_BUCKETS = 256
 
-def value_counts_ranked(values: DataFrame, cohort: list[str], value: str = "v") -> DataFrame:
+
+def value_counts_ranked(values: DataFrame, cohort: list[str], value: str = "v", buckets: int = RANK_BUCKETS) -> DataFrame:
     """For each distinct ``(cohort, value)``: ``c`` rows holding it, ``lt`` rows of
     the cohort with a smaller value (NULL sorts last, so it is larger than every
     value) and ``n`` rows in the cohort."""
-    counts = cut_lineage(values.groupBy(*cohort, value).agg(F.count("*").alias("c")))
-    ordered = counts.repartitionByRange(*[F.col(c).asc_nulls_last() for c in cohort], F.col(value).asc_nulls_last())
-    # The partition id is stored with the rows, so the offsets and the local
-    # ranks below read the same partitioning.
-    with_pid = cut_lineage(ordered.withColumn("_pid", F.spark_partition_id()))
-    per_part = with_pid.groupBy(*cohort, "_pid").agg(F.sum("c").alias("_part_n"))
-    before = Window.partitionBy(*cohort).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select(
-        *cohort,
-        "_pid",
-        F.coalesce(F.sum("_part_n").over(before), F.lit(0)).alias("_offset"),
-        F.sum("_part_n").over(Window.partitionBy(*cohort)).alias("n"),
+    counts = values.groupBy(*cohort, value).agg(F.count("*").alias("c"))
+    probs = [i / buckets for i in range(1, buckets)]
+    cuts = counts.groupBy(*cohort).agg(
+        F.percentile_approx(value, probs, 10 * buckets).alias("_cuts"), F.sum("c").alias("n")
+    )
+    cuts = cuts.select(*[F.col(c).alias(f"_k_{c}") for c in cohort], "_cuts", "n")
+    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in cohort]
+    v = F.col(value)
+    bucket = F.when(v.isNull(), F.lit(buckets)).otherwise(
+        F.size(F.coalesce(F.filter("_cuts", lambda x: x < v), F.array().cast("array<double>")))
     )
-    local = Window.partitionBy("_pid", *cohort).orderBy(F.col(value).asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
+    placed = counts.join(cuts, cond, "inner").select(*cohort, value, "c", "n", bucket.alias("_b"))
+    per_bucket = placed.groupBy(*cohort, "_b").agg(F.sum("c").alias("_bn"))
+    below = Window.partitionBy(*cohort).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select(
+        *[F.col(c).alias(f"_o_{c}") for c in cohort],
+        F.col("_b").alias("_o_b"),
+        F.coalesce(F.sum("_bn").over(below), F.lit(0)).alias("_offset"),
     )
-    ranked = with_pid.withColumn("_local_lt", F.coalesce(F.sum("c").over(local), F.lit(0)))
-    offsets = offsets.select(*[F.col(c).alias(f"_k_{c}") for c in cohort], F.col("_pid").alias("_k_pid"), "_offset", "n")
-    cond = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in cohort] + [F.col("_pid") == F.col("_k_pid")]
-    out = ranked.join(offsets, cond, "inner").select(
+    local = Window.partitionBy(*cohort, "_b").orderBy(v.asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = placed.withColumn("_local_lt", F.coalesce(F.sum("c").over(local), F.lit(0)))
+    cond2 = [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in cohort] + [F.col("_b") == F.col("_o_b")]
+    return ranked.join(offsets, cond2, "inner").select(
         *cohort, value, "c", (F.col("_offset") + F.col("_local_lt")).alias("lt"), "n"
     )
-    return cut_lineage(out)
 
 
 def percent_ranks(

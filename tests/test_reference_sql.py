@@ -25,6 +25,10 @@ CASES = {
     "stint_percentiles": (jobs.stint_percentiles, gold.STINT_PERCENTILES_SQL),
     "scouting_percentiles_gold": (jobs.scouting_percentiles_gold, gold.SCOUTING_PERCENTILES_SQL),
     "competition_player_season": (jobs.competition_player_season, gold.COMPETITION_PLAYER_SEASON_SQL),
+    "competition_scouting_percentiles": (
+        jobs.competition_scouting_percentiles,
+        gold.COMPETITION_SCOUTING_PERCENTILES_SQL,
+    ),
     "category_counts": (jobs.category_counts, audits.CATEGORY_COUNTS_SQL),
     "action_catalog": (jobs.action_catalog, audits.ACTION_CATALOG_SQL),
     "outcome_breakdown": (jobs.outcome_breakdown, audits.OUTCOME_BREAKDOWN_SQL),

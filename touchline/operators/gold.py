@@ -744,7 +744,7 @@ season_raw AS (
 {_season_finish("season_raw")}"""
 
 
-COMPETITION_PLAYER_SEASON_SQL = f"""WITH {PLAYER_MATCH_CTE},
+_COMPETITION_SEASON_CTE = f"""{PLAYER_MATCH_CTE},
 pm_scoped AS (
     SELECT p.*, c.tournament_id, c.season_id FROM player_match_gold p JOIN latest_calendar c ON p.match_id = c.match_id
 ),
@@ -755,7 +755,9 @@ season_raw AS (
     {_season_select("pm_scoped", "tournament_id, season_id, player_id",
                     "tournament_id, season_id, player_id, 'TOTAL' AS position, " + _LATEST)}
 ),
-season AS ({_season_finish("season_raw", "tournament_id, season_id, ")})
+season AS ({_season_finish("season_raw", "tournament_id, season_id, ")})"""
+
+COMPETITION_PLAYER_SEASON_SQL = f"""WITH {_COMPETITION_SEASON_CTE}
 SELECT tournament_id, season_id, player_id, position, player_name, team_name, total_minutes, xt_total, xt_p90,
        xg_p90, pass_accuracy_pct
 FROM season"""
@@ -798,3 +800,27 @@ shooters AS (
 SELECT g.*, s.pct_sav_quality FROM general g
 LEFT JOIN shooters s ON g.player_id = s.s1 AND g.player_name IS NOT DISTINCT FROM s.s2
     AND g.team_name IS NOT DISTINCT FROM s.s3 AND g.position IS NOT DISTINCT FROM s.s4"""
+
+
+_COMPETITION_COHORT = "tournament_id, season_id, position"
+
+COMPETITION_SCOUTING_PERCENTILES_SQL = f"""WITH {_COMPETITION_SEASON_CTE},
+qualified AS (
+    SELECT * FROM season
+    WHERE total_minutes >= {SCOUTING_MIN_MINUTES} AND position IS NOT NULL AND position NOT IN ('G', 'TOTAL')
+),
+general AS (
+    SELECT tournament_id, season_id, player_id, position,
+           {_pct("xt_p90", _COMPETITION_COHORT)} AS pct_xt,
+           {_pct("xg_p90", _COMPETITION_COHORT)} AS pct_xg,
+           {_pct("pass_accuracy_pct", _COMPETITION_COHORT)} AS pct_pass_acc
+    FROM qualified
+),
+shooters AS (
+    SELECT tournament_id AS s_t, season_id AS s_s, player_id AS s_p, position AS s_pos,
+           {_pct("sav_per_shot", _COMPETITION_COHORT)} AS pct_sav_quality
+    FROM qualified WHERE shots_total > 0
+)
+SELECT g.*, s.pct_sav_quality FROM general g
+LEFT JOIN shooters s ON g.tournament_id = s.s_t AND g.season_id = s.s_s AND g.player_id = s.s_p
+    AND g.position = s.s_pos"""

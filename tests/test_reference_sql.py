@@ -39,6 +39,13 @@ CASES = {
     "skipped_file_names": (jobs.skipped_file_names, ingest.SKIPPED_FILE_NAMES_SQL),
     "late_arrivals": (jobs.late_arrivals, ingest.LATE_ARRIVALS_SQL),
     "top_threat_per_90": (jobs.top_threat_per_90, reports.TOP_THREAT_PER_90_SQL),
+    "top_defenders": (jobs.top_defenders, reports.TOP_DEFENDERS_SQL),
+    "match_top_players": (jobs.match_top_players, reports.MATCH_TOP_PLAYERS_SQL),
+    "match_comparison": (jobs.match_comparison, reports.MATCH_COMPARISON_SQL),
+    "squad_report": (jobs.squad_report, reports.SQUAD_REPORT_SQL),
+    "multi_position_players": (jobs.multi_position_players, reports.MULTI_POSITION_PLAYERS_SQL),
+    "squad_scouting": (jobs.squad_scouting, reports.SQUAD_SCOUTING_SQL),
+    "team_match_log": (jobs.team_match_log, reports.TEAM_MATCH_LOG_SQL),
     "squad_profile": (jobs.squad_profile, valuation.SQUAD_PROFILE_SQL),
     "valued_actions": (jobs.valued_actions, valuation.VALUED_ACTIONS_SQL),
     "xt_profile": (jobs.xt_profile, valuation.XT_PROFILE_SQL),

@@ -74,10 +74,13 @@ def top_defenders(player_match_df: DataFrame, team: str, k: int = 5) -> DataFram
 
 def name_matches(column: str | Column, patterns: list[str]) -> Column:
     """Case-insensitive match against any pattern, ``%`` matching any run of
-    characters; every other character is literal."""
+    characters; every other character is literal.  A missing pattern matches
+    nothing."""
     c = F.col(column) if isinstance(column, str) else column
     cond = F.lit(False)
     for p in patterns:
+        if p is None:
+            continue
         literal = p.replace("\\", "\\\\").replace("_", "\\_")
         cond = cond | c.ilike(literal)
     return cond
@@ -281,3 +284,79 @@ ORDER BY xt_p90 DESC, player_id LIMIT 10"""
 
 
 TOP_THREAT_PER_90_SQL = _top_threat_sql()
+
+
+# DuckDB statements of the team and round reports.  The team and round are
+# those the jobs choose by default: the home side and round of the
+# lowest-numbered ended match.
+def _report_sqls() -> dict[str, str]:
+    from touchline.operators import gold
+    from touchline.operators.calendar import LATEST_CALENDAR_CTE
+
+    ref = """ref AS (
+    SELECT home_team AS team, away_team AS other, round AS rnd FROM latest_calendar
+    WHERE status = 'Ended' ORDER BY match_id LIMIT 1
+)"""
+    pm = f"WITH {gold.PLAYER_MATCH_CTE},\n{ref}"
+    season = gold.PLAYER_SEASON_GOLD_SQL.replace("WITH ", "WITH season_gold AS (WITH ", 1)
+    season = f"{season}),\n{ref.replace('latest_calendar', 'season_cal')}"
+    cal_cte = "season_cal AS (SELECT * FROM (WITH " + LATEST_CALENDAR_CTE.strip() + " SELECT * FROM latest_calendar))"
+    season = season.replace("),\nref AS", f"),\n{cal_cte},\nref AS", 1)
+    scouting = gold.SCOUTING_PERCENTILES_SQL.replace("WITH ", "WITH scouting AS (WITH ", 1)
+    scouting = f"{scouting}),\n{cal_cte},\n{ref.replace('latest_calendar', 'season_cal')}"
+    team_sql = gold.TEAM_MATCH_GOLD_SQL.replace("WITH ", "WITH team_gold AS (WITH ", 1)
+    team_sql = f"{team_sql}),\n{cal_cte},\n{ref.replace('latest_calendar', 'season_cal')}"
+    cols = ", ".join(SQUAD_SCOUTING_COLUMNS)
+    return {
+        "top_defenders": f"""{pm}
+SELECT CAST(row_number() OVER (ORDER BY clearances DESC, recoveries DESC, match_id, player_id) AS INT) AS rank,
+    match_id, round, player_id, player_name, minutes_played, clearances, recoveries, interceptions, tackles_won
+FROM player_match_gold WHERE team_name = (SELECT team FROM ref) AND minutes_played > 45
+ORDER BY clearances DESC, recoveries DESC, match_id, player_id LIMIT 5""",
+        "match_top_players": f"""{pm},
+cand AS (
+    SELECT * FROM player_match_gold
+    WHERE round = (SELECT rnd FROM ref) AND minutes_played > 45
+      AND (lower(team_name) = lower((SELECT team FROM ref)) OR lower(team_name) = lower((SELECT other FROM ref)))
+)
+SELECT CAST(row_number() OVER (ORDER BY xt_total DESC, player_id, match_id) AS INT) AS rank, match_id, team_name,
+    player_id, player_name, position, minutes_played, xt_total, key_passes, shots_total, xg_total
+FROM cand ORDER BY xt_total DESC, player_id, match_id LIMIT 10""",
+        "match_comparison": f"""{pm}
+SELECT team_name, team_side, CAST(sum(minutes_played) AS BIGINT) AS minutes, sum(shots_total) AS shots,
+    sum(goals_total) AS goals, CAST(round(sum(CAST(xg_total AS DECIMAL(12,8))), 2) AS DOUBLE) AS xg,
+    CAST(round(sum(CAST(xt_total AS DECIMAL(9,5))), 2) AS DOUBLE) AS xt, sum(passes_total) AS passes_total,
+    sum(passes_completed) AS passes_completed, sum(key_passes) AS key_passes,
+    sum(progressive_passes) AS progressive_passes, sum(dribbles_completed) AS dribbles_completed,
+    sum(recoveries) AS recoveries, sum(tackles_won) AS tackles_won
+FROM player_match_gold
+WHERE round = (SELECT rnd FROM ref)
+  AND (lower(team_name) = lower((SELECT team FROM ref)) OR lower(team_name) = lower((SELECT other FROM ref)))
+GROUP BY team_name, team_side""",
+        "squad_report": f"""{season}
+SELECT {", ".join(SQUAD_REPORT_COLUMNS)} FROM season_gold WHERE team_name = (SELECT team FROM ref)""",
+        "multi_position_players": f"""{season}
+SELECT player_id, player_name, count(*) AS n_rows,
+    array_to_string(list_sort(list(position) FILTER (WHERE position IS NOT NULL AND position <> 'TOTAL')), ', ')
+        AS positions
+FROM season_gold WHERE team_name = (SELECT team FROM ref)
+GROUP BY player_id, player_name HAVING count(*) > 2""",
+        "squad_scouting": f"""{scouting}
+SELECT {cols} FROM scouting WHERE team_name = (SELECT team FROM ref)""",
+        "team_match_log": f"""{team_sql}
+SELECT round, match_id, team_side, opponent_name, match_result,
+    CAST(goals_for AS VARCHAR) || '-' || CAST(goals_against AS VARCHAR) AS score, xg_for, xg_against, xt_total,
+    xt_turnover_risk, possession_proxy_pct,
+    CAST(shots_for AS VARCHAR) || ' (' || CAST(goals_for AS VARCHAR) || ')' AS shots_label
+FROM team_gold WHERE team_name = (SELECT team FROM ref)""",
+    }
+
+
+REPORT_SQL = _report_sqls()
+TOP_DEFENDERS_SQL = REPORT_SQL["top_defenders"]
+MATCH_TOP_PLAYERS_SQL = REPORT_SQL["match_top_players"]
+MATCH_COMPARISON_SQL = REPORT_SQL["match_comparison"]
+SQUAD_REPORT_SQL = REPORT_SQL["squad_report"]
+MULTI_POSITION_PLAYERS_SQL = REPORT_SQL["multi_position_players"]
+SQUAD_SCOUTING_SQL = REPORT_SQL["squad_scouting"]
+TEAM_MATCH_LOG_SQL = REPORT_SQL["team_match_log"]

@@ -46,6 +46,14 @@ CASES = {
     "multi_position_players": (jobs.multi_position_players, reports.MULTI_POSITION_PLAYERS_SQL),
     "squad_scouting": (jobs.squad_scouting, reports.SQUAD_SCOUTING_SQL),
     "team_match_log": (jobs.team_match_log, reports.TEAM_MATCH_LOG_SQL),
+    "audit_metrics": (jobs.audit_metrics, reports.AUDIT_METRICS_SQL),
+    "audit_reconciliation": (jobs.audit_reconciliation, reports.AUDIT_RECONCILIATION_SQL),
+    "radar_profile": (jobs.radar_profile, reports.RADAR_PROFILE_SQL),
+    "top_finishers": (jobs.top_finishers, reports.TOP_FINISHERS_SQL),
+    "player_stints_first_form": (jobs.player_stints_first_form, reports.PLAYER_STINTS_FIRST_FORM_SQL),
+    "pending_actions": (jobs.pending_actions, ingest.PENDING_ACTIONS_SQL),
+    "pending_shots": (jobs.pending_shots, ingest.PENDING_SHOTS_SQL),
+    "pending_lineups": (jobs.pending_lineups, ingest.PENDING_LINEUPS_SQL),
     "squad_profile": (jobs.squad_profile, valuation.SQUAD_PROFILE_SQL),
     "valued_actions": (jobs.valued_actions, valuation.VALUED_ACTIONS_SQL),
     "xt_profile": (jobs.xt_profile, valuation.XT_PROFILE_SQL),

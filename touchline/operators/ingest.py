@@ -402,3 +402,31 @@ w AS (
 )
 SELECT response_id, kind, fetched_at, (epoch_us(prev) - epoch_us(fetched_at)) / 1e6 AS lag_seconds
 FROM w WHERE fetched_at < prev"""
+
+_LEDGER_CTE = f"""{_VALID_KEYS},
+ledger AS (
+    SELECT kind, match_id, player_id,
+           CASE WHEN bool_or(state = 'loaded') THEN 'loaded' ELSE 'empty' END AS state
+    FROM valid GROUP BY kind, match_id, player_id
+)"""
+
+PENDING_ACTIONS_SQL = f"""WITH {_LEDGER_CTE}
+SELECT match_id, player_id, max(minutes_played) AS minutes_played FROM match_lineups l
+WHERE minutes_played > 0 AND NOT EXISTS (
+    SELECT 1 FROM ledger g WHERE g.kind = 'actions' AND g.match_id = l.match_id AND g.player_id = l.player_id)
+GROUP BY match_id, player_id"""
+
+PENDING_SHOTS_SQL = f"""WITH {_LEDGER_CTE}
+SELECT DISTINCT match_id FROM match_lineups l
+WHERE NOT EXISTS (SELECT 1 FROM ledger g WHERE g.kind = 'shots' AND g.match_id = l.match_id)"""
+
+
+def _pending_lineups_sql() -> str:
+    from touchline.operators.calendar import LATEST_CALENDAR_CTE
+
+    return f"""WITH {LATEST_CALENDAR_CTE}
+SELECT match_id, tournament_id, season_id, round, home_team, away_team FROM latest_calendar c
+WHERE status = 'Ended' AND NOT EXISTS (SELECT 1 FROM match_lineups l WHERE l.match_id = c.match_id)"""
+
+
+PENDING_LINEUPS_SQL = _pending_lineups_sql()

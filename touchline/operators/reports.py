@@ -360,3 +360,61 @@ SQUAD_REPORT_SQL = REPORT_SQL["squad_report"]
 MULTI_POSITION_PLAYERS_SQL = REPORT_SQL["multi_position_players"]
 SQUAD_SCOUTING_SQL = REPORT_SQL["squad_scouting"]
 TEAM_MATCH_LOG_SQL = REPORT_SQL["team_match_log"]
+
+
+def _more_report_sqls() -> dict[str, str]:
+    from touchline.operators import gold, valuation
+
+    ref = """ref AS (
+    SELECT home_team AS team FROM latest_calendar WHERE status = 'Ended' ORDER BY match_id LIMIT 1
+)"""
+    pm = f"WITH {gold.PLAYER_MATCH_CTE},\n{ref}"
+    radar_cols = ", ".join(f"('{m}', pct_{m})" for m in RADAR_METRICS)
+    scouting = gold.SCOUTING_PERCENTILES_SQL.replace("WITH ", "WITH scouting AS (WITH ", 1)
+    from touchline.operators.calendar import LATEST_CALENDAR_CTE
+
+    cal = "cal AS (SELECT * FROM (WITH " + LATEST_CALENDAR_CTE.strip() + " SELECT * FROM latest_calendar))"
+    scouting = f"{scouting}),\n{cal},\n{ref.replace('latest_calendar', 'cal')}"
+    finishing = valuation.FINISHING_PROFILE_SQL.replace("WITH ", "WITH finishing AS (WITH ", 1) + ")"
+    return {
+        "audit_metrics": f"""{pm}
+SELECT count(*) AS rows, count(*) FILTER (WHERE xt_total IS NULL) AS null_xt,
+    count(*) FILTER (WHERE xg_total IS NULL) AS null_xg,
+    count(*) FILTER (WHERE passes_completed > passes_total) AS impossible_passes
+FROM player_match_gold WHERE team_name = (SELECT team FROM ref)""",
+        "audit_reconciliation": f"""{pm},
+s AS (SELECT count(DISTINCT match_id) AS m, count(DISTINCT player_id) AS p, CAST(sum(minutes_played) AS BIGINT) AS mi
+      FROM silver_lineups WHERE team_name = (SELECT team FROM ref)),
+g AS (SELECT count(DISTINCT match_id) AS m, count(DISTINCT player_id) AS p, CAST(sum(minutes_played) AS BIGINT) AS mi
+      FROM player_match_gold WHERE team_name = (SELECT team FROM ref))
+SELECT s.m AS silver_matches, s.p AS silver_players, s.mi AS silver_minutes, g.m AS gold_matches,
+    g.p AS gold_players, g.mi AS gold_minutes, s.mi = g.mi AS minutes_match, s.m = g.m AS matches_match
+FROM s, g""",
+        "radar_profile": f"""{scouting},
+chosen AS (SELECT * FROM scouting WHERE player_id IN (SELECT player_id FROM scouting WHERE team_name = (SELECT team FROM ref)))
+SELECT player_id, player_name, position, u.metric, CAST(trunc(coalesce(u.pct, 0.0)) AS INT) AS value
+FROM chosen, LATERAL (SELECT * FROM (VALUES {radar_cols}) AS t(metric, pct)) u""",
+        "top_finishers": f"""WITH {finishing.strip()[5:]}
+SELECT CAST(row_number() OVER (ORDER BY round(finishing_skill_total, 2) DESC, player_id) AS INT) AS rank,
+    player_id, player_name, position, shots_total, goals_total, xg_total,
+    CAST(round(CAST(finishing_skill_total AS DECIMAL(38,12)), 2) AS DOUBLE) AS finishing_skill
+FROM finishing WHERE shots_total >= 3
+ORDER BY round(finishing_skill_total, 2) DESC, player_id LIMIT 5""",
+        "player_stints_first_form": f"""WITH {gold.PLAYER_MATCH_CTE}
+SELECT player_id, player_name, team_name, position, CAST(sum(minutes_played) AS BIGINT) AS total_minutes,
+    CAST(round(CAST(sum(passes_completed) * 100.0 / nullif(sum(passes_total), 0) AS DECIMAL(38,12)), 2) AS DOUBLE)
+        AS pass_accuracy_pct,
+    CAST(round(CAST(CAST(sum(CAST(xgot_total AS DECIMAL(12,8))) AS DOUBLE) / nullif(sum(minutes_played), 0) * 90.0
+        AS DECIMAL(38,12)), 4) AS DOUBLE) AS xgot_p90,
+    CAST(round(CAST(CAST(sum(CAST(sav_total AS DECIMAL(12,8))) AS DOUBLE) / nullif(sum(minutes_played), 0) * 90.0
+        AS DECIMAL(38,12)), 4) AS DOUBLE) AS sav_p90
+FROM player_match_gold GROUP BY player_id, player_name, team_name, position""",
+    }
+
+
+REPORT_SQL.update(_more_report_sqls())
+AUDIT_METRICS_SQL = REPORT_SQL["audit_metrics"]
+AUDIT_RECONCILIATION_SQL = REPORT_SQL["audit_reconciliation"]
+RADAR_PROFILE_SQL = REPORT_SQL["radar_profile"]
+TOP_FINISHERS_SQL = REPORT_SQL["top_finishers"]
+PLAYER_STINTS_FIRST_FORM_SQL = REPORT_SQL["player_stints_first_form"]

@@ -8,6 +8,7 @@ import pytest
 from helpers import assert_same_bag, duck
 from touchline.operators import audits, calendar, gold, ingest, reports, silver, valuation
 from touchline.plans import jobs
+from touchline.sources import landing
 
 CASES = {
     "latest_calendar": (jobs.latest_calendar, calendar.LATEST_CALENDAR_SQL),
@@ -54,6 +55,12 @@ CASES = {
     "pending_actions": (jobs.pending_actions, ingest.PENDING_ACTIONS_SQL),
     "pending_shots": (jobs.pending_shots, ingest.PENDING_SHOTS_SQL),
     "pending_lineups": (jobs.pending_lineups, ingest.PENDING_LINEUPS_SQL),
+    "response_ledger": (jobs.response_ledger, ingest.RESPONSE_LEDGER_SQL),
+    "quarantine_responses": (jobs.quarantine_responses, ingest.QUARANTINE_RESPONSES_SQL),
+    "parse_calendar_pages": (jobs.parse_calendar_pages, landing.PARSE_CALENDAR_PAGES_SQL),
+    "parse_lineup_payloads": (jobs.parse_lineup_payloads, landing.PARSE_LINEUP_PAYLOADS_SQL),
+    "parse_action_payloads": (jobs.parse_action_payloads, landing.PARSE_ACTION_PAYLOADS_SQL),
+    "parse_shot_payloads": (jobs.parse_shot_payloads, landing.PARSE_SHOT_PAYLOADS_SQL),
     "squad_profile": (jobs.squad_profile, valuation.SQUAD_PROFILE_SQL),
     "valued_actions": (jobs.valued_actions, valuation.VALUED_ACTIONS_SQL),
     "xt_profile": (jobs.xt_profile, valuation.XT_PROFILE_SQL),

@@ -430,3 +430,39 @@ WHERE status = 'Ended' AND NOT EXISTS (SELECT 1 FROM match_lineups l WHERE l.mat
 
 
 PENDING_LINEUPS_SQL = _pending_lineups_sql()
+
+_IS_OBJECT = "(json_valid(body) AND json_type(body) = 'OBJECT')"
+_HAS_ROWS = """CASE WHEN kind = 'actions' THEN coalesce(list_bool_or(list_transform(json_keys(body),
+        lambda k: json_type(json_extract(body, '$."' || k || '"')) = 'ARRAY'
+             AND json_array_length(json_extract(body, '$."' || k || '"')) > 0)), false)
+     ELSE coalesce(json_type(body, '$.shotmap') = 'ARRAY' AND json_array_length(body, '$.shotmap') > 0, false) END"""
+
+RESPONSE_LEDGER_SQL = f"""WITH r AS (
+    SELECT * FROM (SELECT DISTINCT ON (response_id) * FROM landing_responses) WHERE kind IN ('actions', 'shots')
+),
+k AS (
+    SELECT kind, match_id, CASE WHEN kind = 'actions' THEN player_id END AS player_id, response_id, http_status,
+           fetched_at, body
+    FROM r WHERE match_id IS NOT NULL AND (kind = 'shots' OR player_id IS NOT NULL)
+),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY kind, match_id, player_id ORDER BY fetched_at DESC, response_id DESC) AS rn,
+           count(*) OVER (PARTITION BY kind, match_id, player_id) AS n_responses
+    FROM k
+)
+SELECT kind, match_id, player_id,
+    CASE WHEN http_status = 200 AND {_IS_OBJECT} THEN (CASE WHEN {_HAS_ROWS} THEN 'loaded' ELSE 'empty' END)
+         WHEN http_status = 404 THEN 'empty' ELSE 'retry' END AS state,
+    n_responses, fetched_at AS decided_at
+FROM ranked WHERE rn = 1"""
+
+QUARANTINE_RESPONSES_SQL = f"""WITH r AS (SELECT DISTINCT ON (response_id) * FROM landing_responses)
+SELECT * FROM (
+    SELECT response_id, kind, http_status,
+        CASE WHEN kind IS NULL OR kind NOT IN ('calendar', 'lineups', 'actions', 'shots') THEN 'unknown_kind'
+             WHEN (kind = 'calendar' AND round IS NULL) OR (kind IN ('lineups', 'shots') AND match_id IS NULL)
+                  OR (kind = 'actions' AND (match_id IS NULL OR player_id IS NULL)) THEN 'missing_key'
+             WHEN http_status IS DISTINCT FROM 200 THEN 'http_error'
+             WHEN NOT coalesce({_IS_OBJECT}, false) THEN 'unparsable' END AS reason
+    FROM r
+) WHERE reason IS NOT NULL"""

@@ -334,3 +334,90 @@ def parse_shot_payloads(landing: DataFrame) -> DataFrame:
 
 def has_shot_rows(body: Column) -> Column:
     return is_non_empty_list(body_object(body)["shotmap"])
+
+
+# DuckDB statements of the parsers over a view named ``landing_responses``;
+# tests compare the Spark parsers with them.
+_OBJECT = "(json_valid(body) AND json_type(body) = 'OBJECT')"
+
+
+def _ok(kind: str) -> str:
+    return f"""ok AS (
+    SELECT * FROM (SELECT DISTINCT ON (response_id) * FROM landing_responses)
+    WHERE kind = '{kind}' AND http_status = 200 AND {_OBJECT}
+)"""
+
+
+PARSE_CALENDAR_PAGES_SQL = f"""WITH {_ok("calendar")},
+ev AS (
+    SELECT response_id, tournament_id, season_id, round, fetched_at, unnest(json_extract(body, '$.events[*]')) AS e
+    FROM ok WHERE json_type(body, '$.events') = 'ARRAY'
+)
+SELECT response_id, tournament_id, season_id, round, CAST(e->>'$.id' AS BIGINT) AS match_id,
+    e->>'$.customId' AS custom_id, e->>'$.homeTeam.name' AS home_team, e->>'$.awayTeam.name' AS away_team,
+    e->>'$.status.description' AS status, e->>'$.status.type' AS status_type,
+    CAST(e->>'$.startTimestamp' AS BIGINT) AS start_timestamp, CAST(e->>'$.hasXg' AS BOOLEAN) AS has_xg, fetched_at
+FROM ev"""
+
+PARSE_SHOT_PAYLOADS_SQL = f"""WITH {_ok("shots")},
+sh AS (
+    SELECT response_id, match_id, fetched_at, unnest(json_extract(body, '$.shotmap[*]')) AS s
+    FROM ok WHERE json_type(body, '$.shotmap') = 'ARRAY'
+)
+SELECT response_id, match_id, fetched_at, CAST(s->>'$.id' AS BIGINT) AS shot_id, CAST(s->>'$.time' AS INT) AS minute,
+    CAST(s->>'$.isHome' AS BOOLEAN) AS is_home, s->>'$.shotType' AS shot_type, s->>'$.goalType' AS goal_type,
+    s->>'$.situation' AS situation, s->>'$.bodyPart' AS body_part, CAST(s->>'$.xg' AS DOUBLE) AS xg,
+    CAST(s->>'$.xgot' AS DOUBLE) AS xgot, CAST(s->>'$.player.id' AS BIGINT) AS player_id,
+    s->>'$.player.name' AS player_name, s->>'$.player.position' AS player_position,
+    CAST(s->>'$.playerCoordinates.x' AS DOUBLE) AS x, CAST(s->>'$.playerCoordinates.y' AS DOUBLE) AS y,
+    CAST(s->>'$.playerCoordinates.z' AS DOUBLE) AS z
+FROM sh"""
+
+
+def _point(expr: str) -> str:
+    return (
+        f"CASE WHEN json_type({expr}) = 'OBJECT' THEN struct_pack(x := CAST({expr}->>'$.x' AS DOUBLE), "
+        f"y := CAST({expr}->>'$.y' AS DOUBLE)) END"
+    )
+
+
+PARSE_ACTION_PAYLOADS_SQL = f"""WITH {_ok("actions")},
+keyed AS (SELECT response_id, match_id, player_id, fetched_at, body, unnest(json_keys(body)) AS k FROM ok),
+lists AS (
+    SELECT response_id, match_id, player_id, fetched_at, k AS event_category, json_extract(body, '$."' || k || '"') AS v
+    FROM keyed
+),
+items AS (
+    SELECT response_id, match_id, player_id, fetched_at, event_category, unnest(json_extract(v, '$[*]')) AS a
+    FROM lists WHERE json_type(v) = 'ARRAY'
+)
+SELECT response_id, match_id, player_id, fetched_at, event_category, a->>'$.eventActionType' AS event_action_type,
+    CAST(a->>'$.outcome' AS BOOLEAN) AS outcome, CAST(a->>'$.keypass' AS BOOLEAN) AS keypass,
+    CAST(a->>'$.isAssist' AS BOOLEAN) AS is_assist, CAST(a->>'$.isLongBall' AS BOOLEAN) AS is_long_ball,
+    CAST(a->>'$.timeSeconds' AS INT) AS time_seconds,
+    {_point("json_extract(a, '$.playerCoordinates')")} AS player_coordinates,
+    {_point("json_extract(a, '$.passEndCoordinates')")} AS pass_end_coordinates
+FROM items"""
+
+PARSE_LINEUP_PAYLOADS_SQL = f"""WITH {_ok("lineups")},
+sides AS (
+    SELECT response_id, match_id, fetched_at, CAST(body->>'$.confirmed' AS BOOLEAN) AS confirmed, s.side,
+           json_extract(body, '$.' || s.side) AS t
+    FROM ok, (VALUES ('home'), ('away')) AS s(side)
+),
+players AS (
+    SELECT response_id, match_id, fetched_at, confirmed, side AS team_side, t->>'$.formation' AS formation,
+           unnest(json_extract(t, '$.players[*]')) AS p
+    FROM sides WHERE json_type(t, '$.players') = 'ARRAY'
+)
+SELECT response_id, match_id, fetched_at, confirmed, team_side, formation,
+    CAST(p->>'$.player.id' AS BIGINT) AS player_id, p->>'$.player.name' AS player_name,
+    CAST(p->>'$.shirtNumber' AS INT) AS shirt_number,
+    CASE WHEN json_exists(p, '$.position') THEN p->>'$.position' ELSE 'N/A' END AS position,
+    NOT coalesce(CAST(p->>'$.substitute' AS BOOLEAN), false) AS is_starter,
+    CASE WHEN NOT json_exists(p, '$.statistics') THEN 0
+         WHEN json_type(p, '$.statistics') = 'NULL' THEN 0
+         WHEN NOT json_exists(p, '$.statistics.minutesPlayed') THEN 0
+         ELSE CAST(p->>'$.statistics.minutesPlayed' AS INT) END AS minutes_played,
+    CAST(p->>'$.statistics.rating' AS DOUBLE) AS rating
+FROM players"""

@@ -56,6 +56,11 @@ CASES = {
     "pending_shots": (jobs.pending_shots, ingest.PENDING_SHOTS_SQL),
     "pending_lineups": (jobs.pending_lineups, ingest.PENDING_LINEUPS_SQL),
     "response_ledger": (jobs.response_ledger, ingest.RESPONSE_LEDGER_SQL),
+    "calendar_horizon": (jobs.calendar_horizon, ingest.CALENDAR_HORIZON_SQL),
+    "ingest_calendar": (jobs.ingest_calendar, ingest.INGEST_CALENDAR_SQL),
+    "ingest_lineups": (jobs.ingest_lineups, ingest.INGEST_LINEUPS_SQL),
+    "ingest_actions": (jobs.ingest_actions, ingest.INGEST_ACTIONS_SQL),
+    "ingest_shots": (jobs.ingest_shots, ingest.INGEST_SHOTS_SQL),
     "quarantine_responses": (jobs.quarantine_responses, ingest.QUARANTINE_RESPONSES_SQL),
     "parse_calendar_pages": (jobs.parse_calendar_pages, landing.PARSE_CALENDAR_PAGES_SQL),
     "parse_lineup_payloads": (jobs.parse_lineup_payloads, landing.PARSE_LINEUP_PAYLOADS_SQL),

@@ -466,3 +466,195 @@ SELECT * FROM (
              WHEN NOT coalesce({_IS_OBJECT}, false) THEN 'unparsable' END AS reason
     FROM r
 ) WHERE reason IS NOT NULL"""
+
+
+def _horizon_cte() -> str:
+    from touchline.operators.calendar import LATEST_CALENDAR_CTE
+
+    return f"""{LATEST_CALENDAR_CTE},
+starts AS (
+    SELECT tournament_id, season_id, min(round) FILTER (WHERE status IS DISTINCT FROM 'Ended') AS start
+    FROM latest_calendar GROUP BY 1, 2 HAVING min(round) FILTER (WHERE status IS DISTINCT FROM 'Ended') IS NOT NULL
+),
+cal_r AS (
+    SELECT * FROM (SELECT DISTINCT ON (response_id) * FROM landing_responses)
+    WHERE kind = 'calendar' AND round IS NOT NULL
+),
+pages AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY tournament_id, season_id, round
+                                     ORDER BY fetched_at DESC, response_id DESC) AS rk
+        FROM cal_r
+    ) WHERE rk = 1
+),
+judged AS (
+    SELECT p.tournament_id, p.season_id, p.round, p.response_id, p.fetched_at, p.body, s.start,
+        CASE WHEN p.http_status = 200 AND json_valid(p.body) AND json_type(p.body) = 'OBJECT'
+                  AND json_type(p.body, '$.events') = 'ARRAY'
+             THEN json_array_length(p.body, '$.events') ELSE 0 END AS n_events,
+        p.http_status = 200 AND json_valid(p.body) AND json_type(p.body) = 'OBJECT'
+            AND json_type(p.body, '$.events') = 'ARRAY' AND json_array_length(p.body, '$.events') > 0 AS ok
+    FROM pages p JOIN starts s ON p.tournament_id = s.tournament_id AND p.season_id = s.season_id
+    WHERE p.round >= s.start
+),
+future AS (
+    SELECT response_id,
+        bool_and(coalesce(e->>'$.status.description' = 'Not started', false)
+                 AND coalesce(CAST(e->>'$.startTimestamp' AS BIGINT) > epoch(fetched_at),
+                              (e->>'$.startTimestamp') IS NULL)) AS all_future
+    FROM (SELECT response_id, fetched_at, unnest(json_extract(body, '$.events[*]')) AS e FROM judged WHERE ok)
+    GROUP BY response_id
+),
+walked AS (
+    SELECT j.*, f.all_future,
+        row_number() OVER (PARTITION BY j.tournament_id, j.season_id ORDER BY j.round) AS rn
+    FROM judged j LEFT JOIN future f ON j.response_id = f.response_id
+),
+flags AS (
+    SELECT *, NOT (ok AND round = start + rn - 1) AS bad,
+        ok AND round = start + rn - 1 AND round > start AND coalesce(all_future, false) AS stop_after
+    FROM walked
+),
+limits AS (
+    SELECT *, min(CASE WHEN bad THEN rn END) OVER (PARTITION BY tournament_id, season_id) AS first_bad,
+        min(CASE WHEN stop_after THEN rn END) OVER (PARTITION BY tournament_id, season_id) AS first_stop
+    FROM flags
+),
+horizon AS (
+    SELECT tournament_id, season_id, round, CAST(n_events AS BIGINT) AS n_events, fetched_at, response_id, body
+    FROM limits
+    WHERE (first_bad IS NULL OR rn < first_bad) AND (first_stop IS NULL OR rn <= first_stop)
+)"""
+
+
+HORIZON_CTE = _horizon_cte()
+CALENDAR_HORIZON_SQL = f"""WITH {HORIZON_CTE}
+SELECT tournament_id, season_id, round, n_events, fetched_at, response_id FROM horizon"""
+
+INGEST_CALENDAR_SQL = f"""WITH {HORIZON_CTE},
+cand AS (
+    SELECT CAST(e->>'$.id' AS BIGINT) AS match_id, tournament_id, season_id, round,
+        e->>'$.homeTeam.name' AS home_team, e->>'$.awayTeam.name' AS away_team,
+        e->>'$.status.description' AS status, CAST(e->>'$.startTimestamp' AS BIGINT) AS start_timestamp,
+        fetched_at, response_id, 1 AS is_cand
+    FROM (SELECT *, unnest(json_extract(body, '$.events[*]')) AS e FROM horizon)
+),
+both_rows AS (
+    SELECT match_id, tournament_id, season_id, round, home_team, away_team, status, start_timestamp, fetched_at,
+        CAST(NULL AS BIGINT) AS response_id, 0 AS is_cand
+    FROM latest_calendar
+    UNION ALL SELECT * FROM cand
+)
+SELECT match_id, tournament_id, season_id, round, home_team, away_team, status, start_timestamp, fetched_at
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY match_id
+        ORDER BY fetched_at DESC NULLS LAST, is_cand DESC, response_id DESC NULLS LAST, tournament_id DESC NULLS LAST,
+                 season_id DESC NULLS LAST, round DESC NULLS LAST, home_team DESC NULLS LAST, away_team DESC NULLS LAST,
+                 status DESC NULLS LAST, start_timestamp DESC NULLS LAST
+    ) AS rk
+    FROM both_rows WHERE match_id IS NOT NULL
+) WHERE rk = 1"""
+
+
+def _ingest_sqls() -> dict[str, str]:
+    from touchline.sources.landing import _point
+
+    new_cal = f"new_cal AS ({INGEST_CALENDAR_SQL})"
+    lineups = f"""{new_cal},
+pend_l AS (
+    SELECT match_id, round FROM new_cal c
+    WHERE status = 'Ended' AND NOT EXISTS (SELECT 1 FROM match_lineups l WHERE l.match_id = c.match_id)
+),
+lr AS (
+    SELECT * FROM (
+        SELECT r.*, row_number() OVER (PARTITION BY r.match_id ORDER BY r.fetched_at DESC, r.response_id DESC) AS rk
+        FROM (SELECT DISTINCT ON (response_id) * FROM landing_responses) r
+        WHERE r.kind = 'lineups' AND r.http_status = 200 AND r.match_id IN (SELECT match_id FROM pend_l)
+    ) WHERE rk = 1
+),
+sides AS (
+    SELECT lr.match_id, s.side, json_extract(lr.body, '$.' || s.side) AS t
+    FROM lr, (VALUES ('home'), ('away')) AS s(side)
+    WHERE json_valid(lr.body) AND json_type(lr.body) = 'OBJECT'
+),
+players AS (
+    SELECT match_id, side AS team_side, unnest(json_extract(t, '$.players[*]')) AS p
+    FROM sides WHERE json_type(t, '$.players') = 'ARRAY'
+),
+new_rows AS (
+    SELECT pl.round, p.match_id, p.team_side, CAST(p.p->>'$.player.id' AS BIGINT) AS player_id,
+        p.p->>'$.player.name' AS player_name,
+        CASE WHEN json_exists(p.p, '$.position') THEN p.p->>'$.position' ELSE 'N/A' END AS position,
+        NOT coalesce(CAST(p.p->>'$.substitute' AS BOOLEAN), false) AS is_starter,
+        CASE WHEN NOT json_exists(p.p, '$.statistics') THEN 0
+             WHEN json_type(p.p, '$.statistics') = 'NULL' THEN NULL
+             WHEN NOT json_exists(p.p, '$.statistics.minutesPlayed') THEN 0
+             ELSE CAST(p.p->>'$.statistics.minutesPlayed' AS INT) END AS minutes_played
+    FROM players p JOIN pend_l pl ON p.match_id = pl.match_id
+),
+new_lineups AS (
+    SELECT round, match_id, team_side, player_id, player_name, position, is_starter, minutes_played FROM match_lineups
+    UNION ALL SELECT * FROM new_rows
+)"""
+    work = f"""{lineups},
+{_LEDGER_CTE},
+resp AS (SELECT * FROM (SELECT DISTINCT ON (response_id) * FROM landing_responses))"""
+    actions = f"""WITH {work},
+pend_a AS (
+    SELECT DISTINCT match_id, player_id FROM new_lineups l
+    WHERE minutes_played > 0 AND NOT EXISTS (
+        SELECT 1 FROM ledger g WHERE g.kind = 'actions' AND g.match_id = l.match_id AND g.player_id = l.player_id)
+),
+latest AS (
+    SELECT * FROM (
+        SELECT r.*, row_number() OVER (PARTITION BY r.match_id, r.player_id ORDER BY r.fetched_at DESC, r.response_id DESC) AS rk
+        FROM resp r JOIN pend_a p ON r.match_id = p.match_id AND r.player_id = p.player_id
+        WHERE r.kind = 'actions'
+    ) WHERE rk = 1 AND http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+),
+keyed AS (SELECT match_id, player_id, body, unnest(json_keys(body)) AS k FROM latest),
+lists AS (SELECT match_id, player_id, k AS event_category, json_extract(body, '$."' || k || '"') AS v FROM keyed),
+items AS (
+    SELECT match_id, player_id, event_category, unnest(json_extract(v, '$[*]')) AS a
+    FROM lists WHERE json_type(v) = 'ARRAY'
+)
+SELECT match_id, player_id, event_category, a->>'$.eventActionType' AS event_action_type,
+    CAST(a->>'$.outcome' AS BOOLEAN) AS outcome, CAST(a->>'$.keypass' AS BOOLEAN) AS keypass,
+    CAST(a->>'$.isAssist' AS BOOLEAN) AS is_assist, CAST(a->>'$.isLongBall' AS BOOLEAN) AS is_long_ball,
+    {_point("json_extract(a, '$.playerCoordinates')")} AS player_coordinates,
+    {_point("json_extract(a, '$.passEndCoordinates')")} AS pass_end_coordinates
+FROM items"""
+    shots = f"""WITH {work},
+pend_s AS (
+    SELECT DISTINCT match_id FROM new_lineups l
+    WHERE NOT EXISTS (SELECT 1 FROM ledger g WHERE g.kind = 'shots' AND g.match_id = l.match_id)
+),
+latest AS (
+    SELECT * FROM (
+        SELECT r.*, row_number() OVER (PARTITION BY r.match_id ORDER BY r.fetched_at DESC, r.response_id DESC) AS rk
+        FROM resp r WHERE r.kind = 'shots' AND r.match_id IN (SELECT match_id FROM pend_s)
+    ) WHERE rk = 1 AND http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+),
+sh AS (
+    SELECT match_id, unnest(json_extract(body, '$.shotmap[*]')) AS s
+    FROM latest WHERE json_type(body, '$.shotmap') = 'ARRAY'
+)
+SELECT CAST(s->>'$.id' AS BIGINT) AS shot_id, match_id, CAST(s->>'$.time' AS INT) AS minute,
+    CAST(s->>'$.player.id' AS BIGINT) AS player_id, s->>'$.player.name' AS player_name,
+    s->>'$.player.position' AS player_position, CAST(s->>'$.isHome' AS BOOLEAN) AS is_home,
+    s->>'$.shotType' AS shot_type, s->>'$.goalType' AS goal_type, s->>'$.situation' AS situation,
+    s->>'$.bodyPart' AS body_part, {_point("json_extract(s, '$.playerCoordinates')")} AS player_coordinates,
+    CAST(s->>'$.xg' AS DOUBLE) AS xg, CAST(s->>'$.xgot' AS DOUBLE) AS xgot
+FROM sh"""
+    return {
+        "ingest_lineups": f"WITH {lineups} SELECT * FROM new_lineups",
+        "ingest_actions": actions,
+        "ingest_shots": shots,
+    }
+
+
+INGEST_SQL = _ingest_sqls()
+INGEST_LINEUPS_SQL = INGEST_SQL["ingest_lineups"]
+INGEST_ACTIONS_SQL = INGEST_SQL["ingest_actions"]
+INGEST_SHOTS_SQL = INGEST_SQL["ingest_shots"]

@@ -61,6 +61,9 @@ CASES = {
     "ingest_lineups": (jobs.ingest_lineups, ingest.INGEST_LINEUPS_SQL),
     "ingest_actions": (jobs.ingest_actions, ingest.INGEST_ACTIONS_SQL),
     "ingest_shots": (jobs.ingest_shots, ingest.INGEST_SHOTS_SQL),
+    "ignored_refetches": (jobs.ignored_refetches, ingest.IGNORED_REFETCHES_SQL),
+    "build_silver": (jobs.build_silver, gold.BUILD_SILVER_SQL),
+    "build_gold": (jobs.build_gold, gold.BUILD_GOLD_SQL),
     "quarantine_responses": (jobs.quarantine_responses, ingest.QUARANTINE_RESPONSES_SQL),
     "parse_calendar_pages": (jobs.parse_calendar_pages, landing.PARSE_CALENDAR_PAGES_SQL),
     "parse_lineup_payloads": (jobs.parse_lineup_payloads, landing.PARSE_LINEUP_PAYLOADS_SQL),

@@ -22,6 +22,7 @@ from touchline.functions.columns import (
     safe_div,
 )
 from touchline.operators.ranking import percent_ranks_masked
+from touchline.operators import silver
 from touchline.operators.silver import SILVER_ACTIONS_CTE, SILVER_LINEUP_COLUMNS, SILVER_SHOTS_CTE
 
 PROGRESSIVE_M = 9.14
@@ -824,3 +825,18 @@ shooters AS (
 SELECT g.*, s.pct_sav_quality FROM general g
 LEFT JOIN shooters s ON g.tournament_id = s.s_t AND g.season_id = s.s_s AND g.player_id = s.s_p
     AND g.position = s.s_pos"""
+
+
+def _count_of(sql: str) -> str:
+    """A scalar subquery counting the rows of ``sql``."""
+    return f"(SELECT count(*) FROM ({sql}))"
+
+
+BUILD_SILVER_SQL = f"""SELECT 'silver_lineups' AS table_name, {_count_of(silver.SILVER_LINEUPS_SQL)} AS row_count
+UNION ALL SELECT 'silver_shots', {_count_of(silver.SILVER_SHOTS_SQL)}
+UNION ALL SELECT 'silver_actions', {_count_of(silver.SILVER_ACTIONS_SQL)}"""
+
+BUILD_GOLD_SQL = f"""SELECT 'player_match_gold' AS table_name, {_count_of(PLAYER_MATCH_GOLD_SQL)} AS row_count
+UNION ALL SELECT 'team_match_gold', {_count_of(TEAM_MATCH_GOLD_SQL)}
+UNION ALL SELECT 'player_season_gold', {_count_of(PLAYER_SEASON_GOLD_SQL)}
+UNION ALL SELECT 'scouting_percentiles_gold', {_count_of(SCOUTING_PERCENTILES_SQL)}"""

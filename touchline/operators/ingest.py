@@ -658,3 +658,22 @@ INGEST_SQL = _ingest_sqls()
 INGEST_LINEUPS_SQL = INGEST_SQL["ingest_lineups"]
 INGEST_ACTIONS_SQL = INGEST_SQL["ingest_actions"]
 INGEST_SHOTS_SQL = INGEST_SQL["ingest_shots"]
+
+IGNORED_REFETCHES_SQL = f"""WITH {_LEDGER_CTE},
+resp_ledger AS ({RESPONSE_LEDGER_SQL}),
+keyed AS (
+    SELECT g.kind, g.match_id, g.player_id, g.state AS stored_state, r.state AS landed_state, r.n_responses
+    FROM ledger g JOIN resp_ledger r
+      ON g.kind = r.kind AND g.match_id = r.match_id AND g.player_id IS NOT DISTINCT FROM r.player_id
+),
+lr AS (
+    SELECT *, row_number() OVER (PARTITION BY match_id ORDER BY fetched_at DESC, response_id DESC) AS rk,
+        count(*) OVER (PARTITION BY match_id) AS n_responses
+    FROM (SELECT DISTINCT ON (response_id) * FROM landing_responses)
+    WHERE kind = 'lineups' AND match_id IS NOT NULL
+)
+SELECT * FROM keyed
+UNION ALL
+SELECT 'lineups', match_id, CAST(NULL AS BIGINT), 'stored', CASE WHEN http_status = 200 THEN 'loaded' ELSE 'retry' END,
+    n_responses
+FROM lr WHERE rk = 1 AND match_id IN (SELECT match_id FROM match_lineups)"""

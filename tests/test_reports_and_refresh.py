@@ -127,3 +127,27 @@ def test_union_by_name_reads_drifting_files(spark, chain):
     assert "extra" in out.columns
     d = out.filter(F.col("event_category") == "defensive").select("keypass").distinct().collect()
     assert [r[0] for r in d] == [None]
+
+
+def test_samples_are_drawn_from_their_tables(spark, root, chain):
+    from collections import Counter
+
+    cases = [
+        (jobs.spot_check_sample(spark, root), chain.shots),
+        (jobs.spot_check_lineups(spark, root), chain.lineups),
+        (jobs.spot_check_geometry(spark, root), chain.actions),
+        (jobs.preview_actions(spark, root), chain.actions),
+    ]
+    for sample, table in cases:
+        got = Counter(map(tuple, sample.collect()))
+        pool = Counter(map(tuple, table.select(*sample.columns).collect()))
+        assert all(pool[row] >= n for row, n in got.items())
+        assert sum(got.values()) == min(sample.count(), table.count())
+
+
+def test_geometry_sample_keeps_the_pitch_laws(spark, root):
+    for r in jobs.spot_check_geometry(spark, root, n=50).collect():
+        pc = r["player_coordinates"]
+        if pc is not None and pc["x"] is not None:
+            assert r["x_origin_m"] == pytest.approx(round(pc["x"] * 1.05, 3), abs=1e-9)
+            assert 0 <= r["zone_x_origin"] <= 11

@@ -94,16 +94,25 @@ def test_radar_values_are_whole_numbers(chain):
 
 def test_refresh_equals_rebuild(spark, chain):
     store = TableStore(spark, scratch_path(spark, "refresh-test"))
-    # The earlier state lacks the actions of the highest round.
-    top = chain.calendar.agg(F.max("round")).first()[0]
-    late = chain.calendar.filter(F.col("round") == top).select("match_id")
-    old_actions = chain.t.match_actions.join(late, "match_id", "left_anti")
     cal = calendar.latest_calendar(chain.t.fixtures)
-    stored = store.replace(silver.silver_actions(old_actions, chain.lineups, cal), "old")
+    # The earlier state lacks the actions of round 2 and, for round 3, had
+    # lineup rows without player names.
+    r2 = chain.calendar.filter(F.col("round") == 2).select("match_id")
+    r3 = chain.calendar.filter(F.col("round") == 3).select("match_id").withColumn("_r3", F.lit(1))
+    lineups_then = (
+        chain.t.match_lineups.join(r3, "match_id", "left")
+        .withColumn("player_name", F.when(F.col("_r3").isNull(), F.col("player_name")))
+        .drop("_r3")
+    )
+    old_actions = chain.t.match_actions.join(r2, "match_id", "left_anti")
+    stored = store.replace(silver.silver_actions(old_actions, silver.silver_lineups(lineups_then, cal), cal), "old")
+    played = chain.t.match_actions.select("match_id").distinct()
+    want = {r[0] for r in r2.union(r3.select("match_id")).join(played, "match_id").collect()}
+    got = {r[0] for r in pipeline.changed_silver_matches(stored, chain.t.match_actions, chain.lineups, cal).collect()}
+    assert got == want and got
     refreshed = pipeline.refresh_silver_actions(stored, chain.t.match_actions, chain.t.match_lineups, chain.t.fixtures, store)
     assert _bag(refreshed) == _bag(chain.actions)
-    again = pipeline.refresh_silver_actions(refreshed, chain.t.match_actions, chain.t.match_lineups, chain.t.fixtures, store)
-    assert _bag(again) == _bag(refreshed)
+    assert pipeline.changed_silver_matches(refreshed, chain.t.match_actions, chain.lineups, cal).count() == 0
     old_pm = store.replace(gold.player_match(chain.lineups, stored, chain.shots), "old_pm")
     pm = pipeline.refresh_player_match(old_pm, chain.lineups, chain.actions, chain.shots, store)
     assert _bag(pm) == _bag(chain.player_match)

@@ -150,12 +150,79 @@ def merge_by_match(stored: DataFrame, fresh: DataFrame, key: str = "match_id") -
     return kept.unionByName(redone)
 
 
+_CONTEXT = ["team_name", "team_side", "player_name", "position"]
+_MATCH_CONTEXT = ["round", "home_team", "away_team"]
+
+
+def _h(cols: list[str]):
+    return F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(20,0)")
+
+
+def changed_silver_matches(stored: DataFrame, actions: DataFrame, lineups_silver: DataFrame, cal: DataFrame) -> DataFrame:
+    """Matches whose silver action rows would differ from the stored ones,
+    found without joining the raw actions.
+
+    A silver row is an action row with its appearance's lineup context (once
+    per lineup row of the key, or once with NULL context) and its match's
+    calendar context.  So per appearance the stored rows' sums of row hashes
+    follow from per-appearance sums over the inputs: the action part is
+    ``max(k, 1) * A``, the context part ``n * L`` (``k`` lineup rows with hash
+    sum ``L``; ``n`` actions with hash sum ``A``).  Both sides are compared on
+    aggregates of one row per appearance and one row per match.
+    """
+    from touchline.operators.silver import ACTION_COLUMNS
+
+    keys = ["match_id", "player_id"]
+    act = actions.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(_h(ACTION_COLUMNS)).alias("a"))
+    ctx = lineups_silver.groupBy(*keys).agg(F.count("*").alias("k"), F.sum(_h(_CONTEXT)).alias("l"))
+    null_ctx = F.xxhash64(*[F.lit(None).cast("string") for _ in _CONTEXT]).cast("decimal(20,0)")
+    k = F.coalesce(F.col("k"), F.lit(0))
+    expected = act.join(ctx, keys, "left").select(
+        *keys,
+        (F.col("n") * F.greatest(k, F.lit(1))).alias("e_rows"),
+        (F.col("a") * F.greatest(k, F.lit(1))).alias("e_act"),
+        (F.col("n") * F.when(k > 0, F.col("l")).otherwise(null_ctx)).alias("e_ctx"),
+    )
+    have = stored.groupBy(*keys).agg(
+        F.count("*").alias("s_rows"), F.sum(_h(ACTION_COLUMNS)).alias("s_act"), F.sum(_h(_CONTEXT)).alias("s_ctx")
+    )
+    per_app = expected.join(have, keys, "full_outer").filter(
+        ~(
+            F.col("e_rows").eqNullSafe(F.col("s_rows"))
+            & F.col("e_act").eqNullSafe(F.col("s_act"))
+            & F.col("e_ctx").eqNullSafe(F.col("s_ctx"))
+        )
+    ).select("match_id")
+    want_cal = act.select("match_id").distinct().join(
+        cal.select("match_id", _h(_MATCH_CONTEXT).alias("e_cal")), "match_id", "left"
+    ).select("match_id", F.coalesce("e_cal", F.xxhash64(F.lit(None), F.lit(None), F.lit(None)).cast("decimal(20,0)")).alias("e_cal"))
+    have_cal = stored.groupBy("match_id").agg(
+        F.min(_h(_MATCH_CONTEXT)).alias("s_min"), F.max(_h(_MATCH_CONTEXT)).alias("s_max")
+    )
+    per_match = want_cal.join(have_cal, "match_id", "inner").filter(
+        (F.col("e_cal") != F.col("s_min")) | (F.col("e_cal") != F.col("s_max"))
+    ).select("match_id")
+    return per_app.unionByName(per_match).distinct()
+
+
 def refresh_silver_actions(stored: DataFrame, actions, lineups, fixtures, store: TableStore) -> DataFrame:
-    """Bring a stored silver actions table up to date, replacing only matches
-    whose rows change."""
+    """Bring a stored silver actions table up to date.
+
+    Only matches whose action, lineup or calendar inputs changed are
+    recomputed: their inputs are cut to the changed matches (a semi join with
+    a table of match ids) before the silver joins run, and their new rows
+    replace the stored ones; all other rows are kept as stored.
+    """
     cal = calendar.latest_calendar(fixtures)
-    fresh = silver.silver_actions(actions, silver.silver_lineups(lineups, cal), cal)
-    return store.replace(merge_by_match(stored, fresh), "silver_actions")
+    lineups_silver = silver.silver_lineups(lineups, cal)
+    changed = store.replace(changed_silver_matches(stored, actions, lineups_silver, cal), "silver_changed_matches")
+
+    def cut(df):
+        return df.join(changed, "match_id", "left_semi").select(*df.columns)
+
+    fresh = silver.silver_actions(cut(actions), cut(lineups_silver), cut(cal))
+    kept = stored.join(changed, "match_id", "left_anti").select(*stored.columns)
+    return store.replace(kept.unionByName(fresh.select(*stored.columns)), "silver_actions")
 
 
 def refresh_player_match(stored: DataFrame, lineups_silver, actions_silver, shots_silver, store: TableStore) -> DataFrame:

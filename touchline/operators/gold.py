@@ -21,6 +21,7 @@ from touchline.functions.columns import (
     round_double,
     safe_div,
 )
+from touchline.functions.lineage import cut_lineage
 from touchline.operators.ranking import percent_ranks_masked
 from touchline.operators import silver
 from touchline.operators.silver import SILVER_ACTIONS_CTE, SILVER_LINEUP_COLUMNS, SILVER_SHOTS_CTE
@@ -522,6 +523,10 @@ def scouting_percentiles(
     """
     key, cohort = list(key), list(cohort)
     q = qualify(season, min_minutes, exclude, keep_null_position) if min_minutes is not None else season
+    # The qualified rows (one per player and position) feed the ranks and the
+    # final join; materializing them once keeps the whole season chain from
+    # running once per branch.
+    q = cut_lineage(q)
     ids = list(dict.fromkeys(key + cohort))
     exprs = scouting_metric_exprs(metrics)
     ranks = percent_ranks_masked(q, [k for k in key if k not in cohort], cohort, exprs)

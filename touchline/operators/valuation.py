@@ -315,6 +315,7 @@ def action_value_summary(valued: DataFrame) -> DataFrame:
     The actions are read once and collapsed to ``(group, value, count)``;
     every statistic comes from that table, the moments as exact decimal sums.
     """
+    from touchline.functions.lineage import cut_lineage
     from touchline.operators.ranking import exact_quantiles, value_counts_ranked
 
     group = ["event_category", "event_action_type"]
@@ -323,7 +324,8 @@ def action_value_summary(valued: DataFrame) -> DataFrame:
         & F.col("event_action_type").isNotNull()
         & F.col("xt_delta_adjusted").isNotNull()
     )
-    ranked = value_counts_ranked(keyed.select(*group, F.col("xt_delta_adjusted").alias("v")), group, "v")
+    # The distinct-value table feeds both the moments and the quartiles.
+    ranked = cut_lineage(value_counts_ranked(keyed.select(*group, F.col("xt_delta_adjusted").alias("v")), group, "v"))
     v = exact("v", ADJUSTED)
     # decimal(12,0) keeps v * v * c within 38 digits, so no scale is lost.
     c = F.col("c").cast("decimal(12,0)")

@@ -171,3 +171,26 @@ def test_plans_have_no_python_udf_or_cartesian_product(chain):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_actions_are_shuffled_once_when_nothing_is_broadcast(spark, chain):
+    conf = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    }
+    old = {k: spark.conf.get(k) for k in conf}
+    try:
+        for k, v in conf.items():
+            spark.conf.set(k, v)
+        plan = jobs.Chain(spark, chain.root).actions._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    # One exchange for the actions, one for the lineups, one for the calendar
+    # (reused by the lineup side): the lineup join reuses the match partitioning.
+    exchanges = [
+        line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "ReusedExchange" not in line
+    ]
+    assert len(exchanges) == 3
+    assert all("hashpartitioning(match_id" in line and "player_id" not in line for line in exchanges)

@@ -17,8 +17,8 @@ from touchline.functions.lineage import cut_lineage
 from touchline.llm import frames
 from touchline.llm.frames import let
 
-#: Line hashes that decide together whether a chunk ends, and how many chunks
-#: of lines share a residue: about every second line ends one.
+#: Line hashes that decide together whether a chunk may end, and one in how many
+#: places it may.
 WINDOW = 2
 EVERY = 2
 LONG_WORDS = 50
@@ -29,20 +29,31 @@ def is_long(line: Column) -> Column:
 
 
 def chunk_starts(lines: Column) -> Column:
-    """Positions, from 0, of the lines that begin a chunk."""
+    """Positions, from 0, of the lines that begin a chunk.
 
-    def begins(hashes: Column, long: Column, i: Column) -> Column:
+    Short lines stay with one neighbour at least: where two ends in a row are
+    due, the second doesn't count.
+    """
+
+    def is_end(hashes: Column, i: Column) -> Column:
         width = F.least(i, F.lit(WINDOW))
-        ended = F.pmod(F.xxhash64(F.slice(hashes, i - width + 1, width)), F.lit(EVERY)) == 0
-        return (i == 0) | F.get(long, i) | F.get(long, i - 1) | ended
+        return F.pmod(F.xxhash64(F.slice(hashes, i - width + 1, width)), F.lit(EVERY)) == 0
+
+    def begins(marks: Column, i: Column) -> Column:
+        own, before = F.get(marks, i), F.get(marks, i - 1)
+        return own["forced"] | (own["due"] & ~before["due"] & ~before["forced"])
+
+    def marked(hashes: Column, long: Column) -> Column:
+        forced = lambda i: (i == 0) | F.get(long, i) | F.get(long, i - 1)
+        return F.transform(positions, lambda i: F.struct(forced(i).alias("forced"), is_end(hashes, i).alias("due")))
 
     positions = F.sequence(F.lit(0), F.size(lines) - 1)
-    return let(
-        F.transform(lines, lambda line: F.xxhash64(line)),
-        lambda hashes: let(
-            F.transform(lines, lambda line: is_long(line)), lambda long: F.filter(positions, lambda i: begins(hashes, long, i))
-        ),
+    both = F.struct(
+        F.transform(lines, lambda line: F.xxhash64(line)).alias("hashes"),
+        F.transform(lines, lambda line: is_long(line)).alias("long"),
     )
+    marks = let(both, lambda x: marked(x["hashes"], x["long"]))
+    return let(marks, lambda m: F.filter(positions, lambda i: begins(m, i)))
 
 
 def chunks(text: Column) -> Column:
@@ -100,7 +111,8 @@ def shared_chunks(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -
     repeated = cut_lineage(found.groupBy("hash").agg(F.count("*").alias("times")).filter("times > 1").select("hash"))
     # Only texts whose hash repeats are compared; equal hashes alone prove nothing.
     again = cut_lineage(found.join(repeated, "hash", "left_semi"))
-    first = again.groupBy("hash", "body").agg(F.min(F.struct("id", "mark", "start")).alias("first"))
+    # Stored, so that the join can split the occurrences of a very common chunk.
+    first = cut_lineage(again.groupBy("hash", "body").agg(F.min(F.struct("id", "mark", "start")).alias("first")))
     return (
         again.join(first, ["hash", "body"])
         .filter(~F.struct("id", "mark", "start").eqNullSafe(F.col("first")))

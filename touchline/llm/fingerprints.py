@@ -104,12 +104,13 @@ def compare(texts: pa.Array, *others: pa.Array) -> pa.Array:
     """
     recent = lru_cache(maxsize=4)(signature)  # neighbouring rows often share a text
     found = []
-    for row in zip(*(c.cast(pa.large_binary()).to_pylist() for c in (texts, *others))):
-        own, *rest = [recent(t or b"") for t in row]
-        found.append((to_text(own), [to_text(x) for x in rest], [likeness(own, x) for x in rest]))
-    return pa.array([dict(zip(COMPARED.names, f)) for f in found], pa.struct({
-        "fingerprint": pa.string(), "others": pa.list_(pa.string()), "likeness": pa.list_(pa.float64())
-    }))
+    for start in range(0, len(texts), 256):  # few texts at once are held as Python objects
+        for row in zip(*(c.slice(start, 256).cast(pa.large_binary()).to_pylist() for c in (texts, *others))):
+            own, *rest = [recent(t or b"") for t in row]
+            found.append((to_text(own), [to_text(x) for x in rest], [likeness(own, x) for x in rest]))
+    kinds = pa.string(), pa.list_(pa.string()), pa.list_(pa.float64())
+    columns = list(zip(*found)) or [()] * 3
+    return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=COMPARED.names)
 
 
 def fingerprint(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:

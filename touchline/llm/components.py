@@ -15,8 +15,12 @@ from touchline.functions.lineage import cut_lineage
 
 
 def least_neighbours(links: DataFrame) -> DataFrame:
-    """For directed links a -> b: a, and the least of a and all b."""
-    return links.groupBy("a").agg(F.least("a", F.min("b")).alias("least"))
+    """For directed links a -> b: a, and the least of a and all b.
+
+    It is stored, so that a join with it deals the links out anew and Spark can
+    split those of a node that has very many.
+    """
+    return cut_lineage(links.groupBy("a").agg(F.least("a", F.min("b")).alias("least")))
 
 
 def hang_larger(links: DataFrame) -> DataFrame:

@@ -194,3 +194,29 @@ def test_actions_are_shuffled_once_when_nothing_is_broadcast(spark, chain):
     ]
     assert len(exchanges) == 3
     assert all("hashpartitioning(match_id" in line and "player_id" not in line for line in exchanges)
+
+
+def test_season_takes_very_many_goals(spark):
+    pm = _pm(spark, [dict(match_id=m, player_id=1, minutes_played=90, goals_total=6000, shots_total=9000, xg_total=5000.25) for m in (1, 2)])
+    total = gold.player_season(pm).filter("position = 'TOTAL'").first()
+    assert total["goals_total"] == 12_000 and total["finishing_skill_total"] == 1999.5
+
+
+def test_finishing_profile_by_hand(spark):
+    from touchline.operators import valuation
+
+    shots = spark.createDataFrame(
+        [(1, "goal", 0.1, 0.3), (1, "save", 0.2, 0.25), (1, "block", 0.5, 0.0), (1, None, 0.1, 0.0), (1, "miss", 0.31, 0.0)],
+        "player_id bigint, shot_type string, xg double, xgot double",
+    )
+    many = spark.range(11_000).select(F.lit(2).cast("bigint").alias("player_id"), F.lit("goal").alias("shot_type"), F.lit(0.5).alias("xg"), F.lit(0.75).alias("xgot"))
+    lineups = spark.createDataFrame(
+        [(1, "A", "F", 1, 1, True, 90), (1, "A", "F", 2, 2, True, 90), (2, "B", "M", 1, 1, True, 90), (3, "C", "G", 1, 1, True, 90), (4, "D", "F", 1, 1, True, 89)],
+        "player_id bigint, player_name string, position string, round int, match_id bigint, is_starter boolean, minutes_played int",
+    )
+    got = {r["player_id"]: r for r in valuation.finishing_profile(shots.union(many), lineups).collect()}
+    assert set(got) == {1, 2}
+    assert got[1]["sav_per_shot"] == pytest.approx((0.2 + 0.05 - 0.31) / 3, abs=1e-12)
+    assert (got[1]["shots_total"], got[1]["goals_total"], got[1]["finishing_skill_total"]) == (5, 1, -0.21)
+    assert got[1]["shots_p90"] == 2.5
+    assert (got[2]["goals_total"], got[2]["finishing_skill_total"]) == (11_000, 5500.0)

@@ -243,3 +243,26 @@ def test_non_object_bodies_give_no_rows(spark, bad):
     lz = _landing(spark, [dict(kind="calendar", round=1, body=bad), dict(kind="actions", match_id=1, player_id=1, body=bad)])
     assert landing.parse_calendar_pages(lz).count() == 0
     assert landing.parse_action_payloads(lz).count() == 0
+
+
+def test_only_a_whole_json_object_counts(spark):
+    from touchline.sources.landing import body_object
+
+    bodies = ['{"a": 1}', ' {"a": [1]}\n', "{}", '{"a": 1} xyz', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', "[1]", '{"a": ', "", "null", None]
+    df = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    assert [r.i for r in df.filter(body_object().isNotNull()).orderBy("i").collect()] == [0, 1, 2]
+
+
+def test_ledger_shuffles_no_bodies(spark):
+    from touchline.operators import ingest
+
+    landing = spark.createDataFrame(
+        [(1, "actions", 1, 7, 200, "2025-01-01", '{"passes": [{}]} xyz'), (2, "actions", 1, 7, 404, "2024-12-31", ""),
+         (3, "shots", 1, None, 200, "2025-01-01", '{"shotmap": [{"id": 1}]}')],
+        "response_id bigint, kind string, match_id bigint, player_id bigint, http_status int, fetched_at string, body string",
+    )
+    ledger = ingest.response_ledger(landing.union(landing))
+    assert {(r.kind, r.state, r.n_responses) for r in ledger.collect()} == {("actions", "retry", 2), ("shots", "loaded", 1)}
+    # What an aggregate outputs before its exchange is all that is shuffled.
+    plan = ledger._jdf.queryExecution().optimizedPlan().toString()
+    assert "body" not in plan.split("Project")[0]

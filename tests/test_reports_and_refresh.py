@@ -114,8 +114,38 @@ def test_refresh_equals_rebuild(spark, chain):
     assert _bag(refreshed) == _bag(chain.actions)
     assert pipeline.changed_silver_matches(refreshed, chain.t.match_actions, chain.lineups, cal).count() == 0
     old_pm = store.replace(gold.player_match(chain.lineups, stored, chain.shots), "old_pm")
-    pm = pipeline.refresh_player_match(old_pm, chain.lineups, chain.actions, chain.shots, store)
+    inputs = store.replace(pipeline.match_inputs(chain.lineups, stored, chain.shots), "old_inputs")
+    pm = pipeline.refresh_player_match(old_pm, inputs, chain.lineups, chain.actions, chain.shots, store)
     assert _bag(pm) == _bag(chain.player_match)
+    assert {r[0] for r in store.current("changed_matches").collect()} == want
+
+
+def test_refresh_sees_a_value_that_moves_between_columns(spark, chain):
+    store = TableStore(spark, scratch_path(spark, "moved-test"))
+    cal = calendar.latest_calendar(chain.t.fixtures)
+    match = chain.actions.filter("keypass and is_assist is not null").select("match_id").orderBy("match_id").first()[0]
+    here = F.col("match_id") == match
+    before = chain.t.match_actions.withColumn("is_assist", F.when(~here, F.col("is_assist")))
+    after = before.withColumn("is_assist", F.when(here, F.col("keypass")).otherwise(F.col("is_assist"))).withColumn(
+        "keypass", F.when(~here, F.col("keypass"))
+    )
+    stored = store.replace(silver.silver_actions(before, chain.lineups, cal), "old")
+    assert [r[0] for r in pipeline.changed_silver_matches(stored, after, chain.lineups, cal).collect()] == [match]
+
+
+def test_reconciliation_reports_a_lost_gold_row(spark, chain):
+    from touchline.operators import audits
+
+    team = chain.reference_match["home_team"]
+    assert audits.audit_reconciliation(chain.lineups, chain.player_match, team).first()["minutes_match"]
+    lost = chain.player_match.filter((F.col("team_name") == team) & (F.col("minutes_played") > 0)).first()
+    rest = chain.player_match.filter(~((F.col("match_id") == lost["match_id"]) & (F.col("player_id") == lost["player_id"])))
+    assert not audits.audit_reconciliation(chain.lineups, rest, team).first()["minutes_match"]
+
+
+def test_team_match_reads_the_stored_player_match_table(spark, chain):
+    plan = gold.team_match(chain.player_match)._jdf.queryExecution().optimizedPlan().toString()
+    assert "player_coordinates" not in plan and "event_category" not in plan
 
 
 def test_union_by_name_reads_drifting_files(spark, chain):
@@ -130,7 +160,7 @@ def test_union_by_name_reads_drifting_files(spark, chain):
         F.lit("note").alias("extra"),
     )
     whole.write.parquet(f"{base}/ints")
-    out = files.read_union_by_name(spark, files.list_parquet_files(spark, base))
+    out = files.read_union_by_name(spark, base)
     assert out.count() == a.filter(F.col("event_category").isin("passes", "defensive", "dribbles")).count()
     assert dict(out.dtypes)["player_coordinates"] == "struct<x:double,y:double>"
     assert "extra" in out.columns

@@ -9,7 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from touchline.functions.threat import grid_values
+from touchline.functions.threat import XT_GRID
 from touchline.operators import calendar, silver, valuation
 from touchline.sources.tables import MATCH_ACTIONS
 
@@ -118,7 +118,7 @@ def test_out_of_pitch_coordinates_clamp(spark):
 
 
 def test_grid_is_symmetric_across_the_width():
-    g = grid_values()
+    g = [[Decimal(v) for v in row] for row in XT_GRID]
     assert len(g) == 8 and all(len(r) == 12 for r in g)
     for y in range(8):
         assert g[y] == g[7 - y]

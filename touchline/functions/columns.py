@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 # are below 1; xG-style values carry at most eight decimals.
 THREAT = DecimalType(9, 5)
 XG = DecimalType(12, 8)
+COUNT = DecimalType(20, 0)
 
 
 def col(c: str | Column) -> Column:

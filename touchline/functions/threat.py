@@ -16,18 +16,18 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import THREAT, col
 
-# Expected-threat value of each zone, in units of 0.00001.  One row per width
-# band y = 0..7 (the grid is symmetric: row y equals row 7 - y), one value per
-# length band x = 0..11.
-XT_GRID_UNITS = [
-    [638, 779, 844, 927, 1126, 1248, 1473, 1853, 2412, 2755, 3467, 3792],
-    [739, 896, 977, 1070, 1275, 1400, 1683, 2122, 2756, 3178, 5812, 4617],
-    [846, 1022, 1115, 1214, 1423, 1549, 1852, 2412, 3046, 3608, 9139, 6388],
-    [958, 1132, 1228, 1322, 1511, 1633, 1948, 2534, 3185, 3819, 11186, 7436],
-    [958, 1132, 1228, 1322, 1511, 1633, 1948, 2534, 3185, 3819, 11186, 7436],
-    [846, 1022, 1115, 1214, 1423, 1549, 1852, 2412, 3046, 3608, 9139, 6388],
-    [739, 896, 977, 1070, 1275, 1400, 1683, 2122, 2756, 3178, 5812, 4617],
-    [638, 779, 844, 927, 1126, 1248, 1473, 1853, 2412, 2755, 3467, 3792],
+# Expected-threat value of each zone, as decimal text so that it stays exact.
+# One row per width band y = 0..7 (the grid is symmetric: row y equals row
+# 7 - y), one value per length band x = 0..11.
+XT_GRID = [
+    ["0.00638", "0.00779", "0.00844", "0.00927", "0.01126", "0.01248", "0.01473", "0.01853", "0.02412", "0.02755", "0.03467", "0.03792"],
+    ["0.00739", "0.00896", "0.00977", "0.01070", "0.01275", "0.01400", "0.01683", "0.02122", "0.02756", "0.03178", "0.05812", "0.04617"],
+    ["0.00846", "0.01022", "0.01115", "0.01214", "0.01423", "0.01549", "0.01852", "0.02412", "0.03046", "0.03608", "0.09139", "0.06388"],
+    ["0.00958", "0.01132", "0.01228", "0.01322", "0.01511", "0.01633", "0.01948", "0.02534", "0.03185", "0.03819", "0.11186", "0.07436"],
+    ["0.00958", "0.01132", "0.01228", "0.01322", "0.01511", "0.01633", "0.01948", "0.02534", "0.03185", "0.03819", "0.11186", "0.07436"],
+    ["0.00846", "0.01022", "0.01115", "0.01214", "0.01423", "0.01549", "0.01852", "0.02412", "0.03046", "0.03608", "0.09139", "0.06388"],
+    ["0.00739", "0.00896", "0.00977", "0.01070", "0.01275", "0.01400", "0.01683", "0.02122", "0.02756", "0.03178", "0.05812", "0.04617"],
+    ["0.00638", "0.00779", "0.00844", "0.00927", "0.01126", "0.01248", "0.01473", "0.01853", "0.02412", "0.02755", "0.03467", "0.03792"],
 ]
 
 # Pitch size in metres and grid size in zones.
@@ -37,15 +37,9 @@ ZONES_X = 12
 ZONES_Y = 8
 
 
-def grid_values(units=XT_GRID_UNITS) -> list[list[Decimal]]:
-    return [[Decimal(v).scaleb(-5) for v in row] for row in units]
-
-
-def grid_literal(units=XT_GRID_UNITS) -> Column:
+def grid_literal(grid: list[list[str]] = XT_GRID) -> Column:
     """The grid as a constant ``array<array<decimal(9,5)>>`` column."""
-    return F.array(
-        *[F.array(*[F.lit(v).cast(THREAT) for v in row]) for row in grid_values(units)]
-    )
+    return F.array(*[F.array(*[F.lit(Decimal(v)).cast(THREAT) for v in row]) for row in grid])
 
 
 def zone(coord: str | Column, zones: int) -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import (
+    COUNT,
     THREAT,
     XG,
     count_if,
@@ -117,10 +118,7 @@ def shot_totals(shots_silver: DataFrame, sav_excludes_blocked: bool = True) -> D
     st = F.col("shot_type")
     sav = exact(F.col("xgot"), XG) - exact(F.col("xg"), XG)
     counted = (st.isNotNull() & (st != "block")) if sav_excludes_blocked else F.lit(True)
-    # Partition by match so the totals join the match-partitioned lineup
-    # spine without a second shuffle; shots per player-match are few, so
-    # little is lost by skipping the map-side combine.
-    return shots_silver.repartition("match_id").groupBy("match_id", "player_id").agg(
+    return shots_silver.groupBy("match_id", "player_id").agg(
         F.count("*").alias("shots_total"),
         count_if(st == "goal").alias("goals_total"),
         _dsum(F.col("xg"), XG).alias("xg_total"),
@@ -389,7 +387,7 @@ def season_ratios_and_rates(df: DataFrame) -> DataFrame:
         "dribble_success_pct": pct("dribbles_completed", "dribbles_total"),
         "tackle_success_pct": pct("tackles_won_total", "tackles_total"),
         "sav_per_shot": round_double(safe_div("sav_total", "shots_total"), 4),
-        "finishing_skill_total": round_decimal(c("goals_total").cast(XG) - c("xg_total"), 2),
+        "finishing_skill_total": round_decimal(c("goals_total").cast(COUNT) - c("xg_total"), 2),
         "risk_reward_ratio": round_double(safe_div("xt_total", "xt_turnover_risk_total"), 2),
     }
     rates = {p: round_double(per_90(src, "total_minutes"), d) for p, src, d in SEASON_P90}

@@ -89,31 +89,24 @@ def response_state() -> F.Column:
     )
 
 
-def latest_responses(landing: DataFrame, keys: list[str]) -> DataFrame:
-    """Each key's latest response by ``(fetched_at, response_id)``, with the
-    number of distinct responses it had."""
-    cols = [c for c in landing.columns if c not in keys]
-    latest = latest_per_key(landing, keys, [F.col("fetched_at"), F.col("response_id")], cols)
-    counts = landing.groupBy(*keys).agg(F.countDistinct("response_id").alias("n_responses"))
-    counts = counts.select(*[F.col(k).alias(f"_c_{k}") for k in keys], "n_responses")
-    cond = [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in keys]
-    return latest.join(counts, cond, "inner").drop(*[f"_c_{k}" for k in keys])
-
-
 def response_ledger(landing: DataFrame) -> DataFrame:
-    """One state per actions or shots work key, from its latest response."""
-    r = unique_responses(landing.filter(F.col("kind").isin("actions", "shots")))
-    r = r.select(*_work_key(), "response_id", "http_status", "fetched_at", "body").filter(
-        F.col("match_id").isNotNull() & ((F.col("kind") == "shots") | F.col("player_id").isNotNull())
+    """One state per actions or shots work key, from its latest response.
+
+    Responses are classified where they are read, so no body is shuffled.
+    Copies of a response agree in all columns and count once.
+    """
+    states = landing.filter(F.col("kind").isin("actions", "shots")).select(
+        *_work_key(), "response_id", "fetched_at", response_state().alias("state")
     )
-    latest = latest_responses(r, ["kind", "match_id", "player_id"])
-    return latest.select(
-        "kind",
-        "match_id",
-        "player_id",
-        response_state().alias("state"),
-        "n_responses",
-        F.col("fetched_at").alias("decided_at"),
+    known = F.col("match_id").isNotNull() & ((F.col("kind") == "shots") | F.col("player_id").isNotNull())
+    return (
+        states.filter(known)
+        .groupBy("kind", "match_id", "player_id")
+        .agg(
+            F.max(F.struct("fetched_at", "response_id", "state")).alias("latest"),
+            F.countDistinct("response_id").alias("n_responses"),
+        )
+        .select("kind", "match_id", "player_id", "latest.state", "n_responses", F.col("latest.fetched_at").alias("decided_at"))
     )
 
 

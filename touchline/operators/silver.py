@@ -17,7 +17,7 @@ from touchline.operators.calendar import LATEST_CALENDAR_CTE
 from touchline.functions.threat import (
     PITCH_LENGTH_M,
     PITCH_WIDTH_M,
-    XT_GRID_UNITS,
+    XT_GRID,
     ZONES_X,
     ZONES_Y,
     grid_literal,
@@ -207,7 +207,7 @@ def silver_actions(actions: DataFrame, lineups_silver: DataFrame, calendar: Data
 # DuckDB statements of the three silver tables over views named after the
 # stored tables; tests compare the Spark builders with them.
 _GRID_SQL = "[" + ", ".join(
-    "[" + ", ".join(f"{v / 100000:.5f}::DECIMAL(9,5)" for v in row) + "]" for row in XT_GRID_UNITS
+    "[" + ", ".join(f"{v}::DECIMAL(9,5)" for v in row) + "]" for row in XT_GRID
 ) + "]"
 
 SILVER_LINEUPS_CTE = f"""{LATEST_CALENDAR_CTE},

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from touchline.functions.columns import XG, count_if, exact, per_90, round_decimal, round_double
+from touchline.functions.columns import COUNT, XG, count_if, exact, per_90, round_decimal, round_double
 from touchline.functions.threat import PITCH_LENGTH_M, metres
 from touchline.operators.gold import (
     ACTION_COUNT_METRICS,
@@ -238,7 +238,7 @@ def finishing_profile(shots_silver: DataFrame, lineups: DataFrame, min_minutes:
         F.sum(xg).alias("_xg"),
         F.sum(xgot).alias("_xgot"),
         F.sum(xgot - xg).alias("_sav"),
-        F.avg(F.when(unblocked, (xgot - xg).cast("double"))).alias("_sav_mean"),
+        (F.sum(F.when(unblocked, xgot - xg)).cast("double") / F.count(F.when(unblocked, xgot - xg))).alias("sav_per_shot"),
     )
     prof = squad_profile(lineups)
     j = prof.join(shots, "player_id", "left").withColumns(
@@ -250,7 +250,7 @@ def finishing_profile(shots_silver: DataFrame, lineups: DataFrame, min_minutes:
             "_sav": F.coalesce(F.col("_sav"), F.lit(0).cast(XG)),
         }
     )
-    j = j.withColumn("_fin", F.col("goals_total").cast(XG) - F.col("_xg"))
+    j = j.withColumn("_fin", F.col("goals_total").cast(COUNT) - F.col("_xg"))
     m = "total_minutes"
     out = j.select(
         "player_id",
@@ -259,7 +259,7 @@ def finishing_profile(shots_silver: DataFrame, lineups: DataFrame, min_minutes:
         "matches_called",
         "starts",
         "total_minutes",
-        round_double("_sav_mean", 3).alias("sav_per_shot"),
+        "sav_per_shot",
         "shots_total",
         round_double(per_90("shots_total", m), 3).alias("shots_p90"),
         "goals_total",
@@ -487,7 +487,7 @@ j AS (
         coalesce(s.goals_total, 0) - coalesce(s.xg, 0) AS fin
     FROM squad_profile p LEFT JOIN sh s ON p.player_id = s.player_id
 )
-SELECT player_id, player_name, position, matches_called, starts, total_minutes, {_r3("sav_mean")} AS sav_per_shot,
+SELECT player_id, player_name, position, matches_called, starts, total_minutes, sav_mean AS sav_per_shot,
     shots_total, {p90("shots_total")} AS shots_p90, goals_total, {p90("goals_total")} AS goals_p90,
     {_r3("xg")} AS xg_total, {p90("xg")} AS xg_p90, {_r3("xgot")} AS xgot_total, {p90("xgot")} AS xgot_p90,
     {_r3("fin")} AS finishing_skill_total, {p90("fin")} AS finishing_skill_p90,

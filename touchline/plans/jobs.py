@@ -19,18 +19,26 @@ from touchline.operators import audits, calendar, gold, ingest, reports, silver,
 from touchline.sources import landing as landing_src
 from touchline.operators.ranking import approx_percent_ranks
 from touchline.plans import pipeline
-from touchline.plans.session import scratch_path
+from touchline.plans.session import configure, scratch_path
 from touchline.plans.store import TableStore
 from touchline.sources.tables import Tables
 
 
 @dataclass
 class Chain:
-    """Lazily built silver and gold tables over one root."""
+    """Silver and gold tables over one root, each built when first asked for.
+
+    Gold tables are written to the shared folder once, and what follows reads
+    the written table.
+    """
 
     spark: SparkSession
     root: str
 
+    @cached_property
+    def store(self) -> TableStore:
+        return TableStore(self.spark, scratch_path(self.spark, "tables"))
+
     @cached_property
     def t(self) -> Tables:
         return Tables(self.spark, self.root)
@@ -53,15 +61,15 @@ class Chain:
 
     @cached_property
     def player_match(self) -> DataFrame:
-        return gold.player_match(self.lineups, self.actions, self.shots)
+        return self.store.replace(gold.player_match(self.lineups, self.actions, self.shots), "player_match_gold")
 
     @cached_property
     def team_match(self) -> DataFrame:
-        return gold.team_match(self.player_match)
+        return self.store.replace(gold.team_match(self.player_match), "team_match_gold")
 
     @cached_property
     def season(self) -> DataFrame:
-        return gold.player_season(self.player_match)
+        return self.store.replace(gold.player_season(self.player_match), "player_season_gold")
 
     @cached_property
     def scouting(self) -> DataFrame:
@@ -90,7 +98,7 @@ class Chain:
 
 
 def _chain(spark: SparkSession, root: str) -> Chain:
-    return Chain(spark, root)
+    return Chain(configure(spark), root)
 
 
 # ---------------------------------------------------------------- calendar
@@ -114,15 +122,18 @@ def finished_round_prefix(spark, root):
 # ------------------------------------------------------------ silver / gold
 
 def silver_lineups(spark, root):
-    return _chain(spark, root).lineups
+    c = _chain(spark, root)
+    return c.store.replace(c.lineups, "silver_lineups")
 
 
 def silver_shots(spark, root):
-    return _chain(spark, root).shots
+    c = _chain(spark, root)
+    return c.store.replace(c.shots, "silver_shots")
 
 
 def silver_actions(spark, root):
-    return _chain(spark, root).actions
+    c = _chain(spark, root)
+    return c.store.replace(c.actions, "silver_actions")
 
 
 def player_match_gold(spark, root):
@@ -425,24 +436,24 @@ def ignored_refetches(spark, root):
     return ingest.ignored_refetches(t.match_lineups, ingest.ledger_from_files(t.landed_files), t.landing_responses)
 
 
-def _ingested(spark, root) -> dict:
-    return pipeline.ingest_run(spark, root, TableStore(spark, scratch_path(spark, "ingest")))
+def _ingestion(spark, root) -> pipeline.Ingestion:
+    return pipeline.Ingestion(spark, root, TableStore(spark, scratch_path(spark, "ingest")))
 
 
 def ingest_calendar(spark, root):
-    return _ingested(spark, root)["fixtures"]
+    return _ingestion(spark, root).fixtures
 
 
 def ingest_lineups(spark, root):
-    return _ingested(spark, root)["match_lineups"]
+    return _ingestion(spark, root).lineups
 
 
 def ingest_actions(spark, root):
-    return _ingested(spark, root)["new_actions"]
+    return _ingestion(spark, root).actions[0]
 
 
 def ingest_shots(spark, root):
-    return _ingested(spark, root)["new_shots"]
+    return _ingestion(spark, root).shots[0]
 
 
 def run_all(spark, root):

@@ -10,8 +10,11 @@ data and the ledger writes adds nothing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
 from touchline.operators import calendar, gold, ingest, silver
 from touchline.operators.ingest import LEDGER_COLUMNS
@@ -61,26 +64,53 @@ def _with_stored_keys(ledger: DataFrame, bronze: Bronze) -> DataFrame:
     return ingest.merge_ledger(ledger, a.unionByName(s))
 
 
+class Ingestion:
+    """The steps of one ingestion run; each writes its table once and runs
+    only the steps that it needs."""
+
+    def __init__(self, spark: SparkSession, stored_root: str, store: TableStore, landing: DataFrame | None = None):
+        self.bronze, self.store = Bronze(spark, stored_root, store), store
+        self.landing = landing if landing is not None else self.bronze.landing()
+
+    @cached_property
+    def fixtures(self) -> DataFrame:
+        return self.store.replace(ingest.ingest_calendar(self.bronze.fixtures(), self.landing), "fixtures")
+
+    @cached_property
+    def lineups(self) -> DataFrame:
+        cal = calendar.latest_calendar(self.fixtures)
+        return self.store.replace(ingest.ingest_lineups(self.bronze.lineups(), cal, self.landing), "match_lineups")
+
+    @cached_property
+    def ledger_before(self) -> DataFrame:
+        return _with_stored_keys(self.bronze.ledger(), self.bronze)
+
+    @cached_property
+    def actions(self) -> tuple[DataFrame, DataFrame]:
+        """New action rows and the states of their work keys."""
+        work = self.store.replace(ingest.actions_work(self.lineups, self.ledger_before, self.landing), "work_actions")
+        rows, states = ingest.actions_from_work(work)
+        return self.store.replace(rows, "new_actions"), states
+
+    @cached_property
+    def shots(self) -> tuple[DataFrame, DataFrame]:
+        """New shot rows and the states of their work keys."""
+        work = self.store.replace(ingest.shots_work(self.lineups, self.ledger_before, self.landing), "work_shots")
+        rows, states = ingest.shots_from_work(work)
+        return self.store.replace(rows, "new_shots"), states
+
+
 def ingest_run(spark: SparkSession, stored_root: str, store: TableStore, landing: DataFrame | None = None) -> dict:
     """One ingestion run over the landed responses.  Returns the written
     tables and this run's new action and shot rows."""
-    bronze = Bronze(spark, stored_root, store)
-    landing = landing if landing is not None else bronze.landing()
-    cal = store.replace(ingest.ingest_calendar(bronze.fixtures(), landing), "fixtures")
-    lin = store.replace(ingest.ingest_lineups(bronze.lineups(), calendar.latest_calendar(cal), landing), "match_lineups")
-    ledger = _with_stored_keys(bronze.ledger(), bronze)
-    work_a = store.replace(ingest.actions_work(lin, ledger, landing), "work_actions")
-    work_s = store.replace(ingest.shots_work(lin, ledger, landing), "work_shots")
-    rows_a, states_a = ingest.actions_from_work(work_a)
-    rows_s, states_s = ingest.shots_from_work(work_s)
-    new_a = store.replace(rows_a, "new_actions")
-    new_s = store.replace(rows_s, "new_shots")
+    run = Ingestion(spark, stored_root, store, landing)
+    ledger, (new_a, states_a), (new_s, states_s) = run.ledger_before, run.actions, run.shots
     store.append(new_a, "match_actions")
     store.append(new_s, "shot_events")
     new_ledger = store.replace(ingest.merge_ledger(ledger, states_a.unionByName(states_s)).select(*LEDGER_COLUMNS), "ledger")
     return {
-        "fixtures": cal,
-        "match_lineups": lin,
+        "fixtures": run.fixtures,
+        "match_lineups": run.lineups,
         "new_actions": new_a,
         "new_shots": new_s,
         "ledger": new_ledger,
@@ -125,37 +155,28 @@ def run_all(spark: SparkSession, stored_root: str, store: TableStore) -> DataFra
     return table_counts(spark, {**{k: written[k] for k in ("fixtures", "match_lineups", "ledger")}, **s, **g})
 
 
-def merge_by_match(stored: DataFrame, fresh: DataFrame, key: str = "match_id") -> DataFrame:
-    """Replace the rows of every match whose rows differ between ``stored`` and
-    ``fresh``; other matches keep their stored rows.
+def row_hash(df: DataFrame, cols: list[str]) -> Column:
+    """Hash of some columns as a decimal that sums don't overflow.
 
-    A match's rows are compared by an order-independent fingerprint (count and
-    sum of row hashes), so unchanged matches are neither rewritten from fresh
-    nor compared row by row.
+    The hash function skips NULLs.  Each field is hashed with a flag that tells
+    whether it is NULL, so that a value which moves to another column counts.
     """
-    cols = fresh.columns
 
-    def fingerprint(df: DataFrame) -> DataFrame:
-        h = F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(20,0)")
-        return df.groupBy(key).agg(F.count("*").alias("_n"), F.sum(h).alias("_h"))
+    def fields(column: Column, kind: DataType) -> list[Column]:
+        inner = kind.fields if isinstance(kind, StructType) else []
+        below = [x for f in inner for x in fields(column[f.name], f.dataType)]
+        return [column.isNull(), *(below or [column])]
 
-    a = fingerprint(stored.select(*cols)).select(F.col(key).alias("_k"), F.col("_n").alias("_na"), F.col("_h").alias("_ha"))
-    b = fingerprint(fresh).select(F.col(key).alias("_k2"), F.col("_n").alias("_nb"), F.col("_h").alias("_hb"))
-    diff = a.join(b, F.col("_k").eqNullSafe(F.col("_k2")), "full_outer").filter(
-        ~(F.col("_na").eqNullSafe(F.col("_nb")) & F.col("_ha").eqNullSafe(F.col("_hb")))
-    )
-    changed = diff.select(F.coalesce(F.col("_k"), F.col("_k2")).alias(key))
-    kept = stored.select(*cols).join(changed, stored[key].eqNullSafe(changed[key]), "left_anti")
-    redone = fresh.join(changed, fresh[key].eqNullSafe(changed[key]), "left_semi")
-    return kept.unionByName(redone)
+    return F.xxhash64(*[x for c in cols for x in fields(F.col(c), df.schema[c].dataType)]).cast("decimal(20,0)")
 
 
-_CONTEXT = ["team_name", "team_side", "player_name", "position"]
-_MATCH_CONTEXT = ["round", "home_team", "away_team"]
+def no_values_hash(cols: list[str]) -> Column:
+    """``row_hash`` of columns that are all NULL."""
+    return F.xxhash64(*[F.lit(True) for _ in cols]).cast("decimal(20,0)")
 
 
-def _h(cols: list[str]):
-    return F.xxhash64(*[F.col(c) for c in cols]).cast("decimal(20,0)")
+_CONTEXT = ["team_name", "team_side", "player_name", "position"]
+_MATCH_CONTEXT = ["round", "home_team", "away_team"]
 
 
 def changed_silver_matches(stored: DataFrame, actions: DataFrame, lineups_silver: DataFrame, cal: DataFrame) -> DataFrame:
@@ -173,9 +194,9 @@ def changed_silver_matches(stored: DataFrame, actions: DataFrame, lineups_silver
     from touchline.operators.silver import ACTION_COLUMNS
 
     keys = ["match_id", "player_id"]
-    act = actions.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(_h(ACTION_COLUMNS)).alias("a"))
-    ctx = lineups_silver.groupBy(*keys).agg(F.count("*").alias("k"), F.sum(_h(_CONTEXT)).alias("l"))
-    null_ctx = F.xxhash64(*[F.lit(None).cast("string") for _ in _CONTEXT]).cast("decimal(20,0)")
+    act = actions.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(row_hash(actions, ACTION_COLUMNS)).alias("a"))
+    ctx = lineups_silver.groupBy(*keys).agg(F.count("*").alias("k"), F.sum(row_hash(lineups_silver, _CONTEXT)).alias("l"))
+    null_ctx = no_values_hash(_CONTEXT)
     k = F.coalesce(F.col("k"), F.lit(0))
     expected = act.join(ctx, keys, "left").select(
         *keys,
@@ -184,7 +205,9 @@ def changed_silver_matches(stored: DataFrame, actions: DataFrame, lineups_silver
         (F.col("n") * F.when(k > 0, F.col("l")).otherwise(null_ctx)).alias("e_ctx"),
     )
     have = stored.groupBy(*keys).agg(
-        F.count("*").alias("s_rows"), F.sum(_h(ACTION_COLUMNS)).alias("s_act"), F.sum(_h(_CONTEXT)).alias("s_ctx")
+        F.count("*").alias("s_rows"),
+        F.sum(row_hash(stored, ACTION_COLUMNS)).alias("s_act"),
+        F.sum(row_hash(stored, _CONTEXT)).alias("s_ctx"),
     )
     per_app = expected.join(have, keys, "full_outer").filter(
         ~(
@@ -194,10 +217,10 @@ def changed_silver_matches(stored: DataFrame, actions: DataFrame, lineups_silver
         )
     ).select("match_id")
     want_cal = act.select("match_id").distinct().join(
-        cal.select("match_id", _h(_MATCH_CONTEXT).alias("e_cal")), "match_id", "left"
-    ).select("match_id", F.coalesce("e_cal", F.xxhash64(F.lit(None), F.lit(None), F.lit(None)).cast("decimal(20,0)")).alias("e_cal"))
+        cal.select("match_id", row_hash(cal, _MATCH_CONTEXT).alias("e_cal")), "match_id", "left"
+    ).select("match_id", F.coalesce("e_cal", no_values_hash(_MATCH_CONTEXT)).alias("e_cal"))
     have_cal = stored.groupBy("match_id").agg(
-        F.min(_h(_MATCH_CONTEXT)).alias("s_min"), F.max(_h(_MATCH_CONTEXT)).alias("s_max")
+        F.min(row_hash(stored, _MATCH_CONTEXT)).alias("s_min"), F.max(row_hash(stored, _MATCH_CONTEXT)).alias("s_max")
     )
     per_match = want_cal.join(have_cal, "match_id", "inner").filter(
         (F.col("e_cal") != F.col("s_min")) | (F.col("e_cal") != F.col("s_max"))
@@ -225,12 +248,45 @@ def refresh_silver_actions(stored: DataFrame, actions, lineups, fixtures, store:
     return store.replace(kept.unionByName(fresh.select(*stored.columns)), "silver_actions")
 
 
-def refresh_player_match(stored: DataFrame, lineups_silver, actions_silver, shots_silver, store: TableStore) -> DataFrame:
-    """Bring a stored player-match table up to date, replacing only matches
-    whose rows change, then rebuild the team, season and scouting tables
-    from the result."""
-    fresh = gold.player_match(lineups_silver, actions_silver, shots_silver)
-    pm = store.replace(merge_by_match(stored, fresh), "player_match_gold")
+def match_inputs(lineups_silver: DataFrame, actions_silver: DataFrame, shots_silver: DataFrame) -> DataFrame:
+    """Per match and silver table, the number of rows and the sum of their
+    hashes: what a player-match table was built from."""
+    tables = {"lineups": lineups_silver, "actions": actions_silver, "shots": shots_silver}
+    rows = [df.select("match_id", F.lit(name).alias("source"), row_hash(df, df.columns).alias("h")) for name, df in tables.items()]
+    union = rows[0].unionByName(rows[1]).unionByName(rows[2])
+    return union.groupBy("match_id", "source").agg(F.count("*").alias("n"), F.sum("h").alias("h"))
+
+
+def update_player_match(
+    stored: DataFrame, inputs: DataFrame, lineups_silver, actions_silver, shots_silver, store: TableStore
+) -> DataFrame:
+    """Bring a stored player-match table up to date.
+
+    ``inputs`` is what ``match_inputs`` gave when the table was stored.  Only
+    matches whose silver rows have changed since are computed.  The new inputs
+    are stored last, so a run that fails before is simply done again.
+    """
+    now = store.replace(match_inputs(lineups_silver, actions_silver, shots_silver), "match_inputs_now")
+    inputs = inputs.select(*now.columns)
+    differing = now.exceptAll(inputs).union(inputs.exceptAll(now)).select("match_id").distinct()
+    changed = store.replace(differing, "changed_matches")
+
+    def cut(df: DataFrame) -> DataFrame:
+        return df.join(changed, "match_id", "left_semi").select(*df.columns)
+
+    fresh = gold.player_match(cut(lineups_silver), cut(actions_silver), cut(shots_silver))
+    kept = stored.join(changed, "match_id", "left_anti")
+    updated = store.replace(kept.unionByName(fresh).select(*stored.columns), "player_match_gold")
+    store.replace(now, "match_inputs")
+    return updated
+
+
+def refresh_player_match(
+    stored: DataFrame, inputs: DataFrame, lineups_silver, actions_silver, shots_silver, store: TableStore
+) -> DataFrame:
+    """Update a stored player-match table, then rebuild the team, season and
+    scouting tables from it."""
+    pm = update_player_match(stored, inputs, lineups_silver, actions_silver, shots_silver, store)
     store.replace(gold.team_match(pm), "team_match_gold")
     season = store.replace(gold.player_season(pm), "player_season_gold")
     store.replace(gold.scouting_percentiles(season), "scouting_percentiles_gold")

@@ -103,26 +103,29 @@ def stream_state_tables(spark: SparkSession, stored_root: str, state_root: str)
     return {"fixtures": b.fixtures(), "lineups": b.lineups(), "actions": b.actions(), "shots": b.shots()}
 
 
-def player_match_from(tables: dict) -> DataFrame:
+def silver_from(tables: dict) -> tuple[DataFrame, DataFrame, DataFrame]:
     cal = calendar.latest_calendar(tables["fixtures"])
-    sl = silver.silver_lineups(tables["lineups"], cal)
-    return gold.player_match(sl, silver.silver_actions(tables["actions"], sl, cal), silver.silver_shots(tables["shots"]))
+    lineups = silver.silver_lineups(tables["lineups"], cal)
+    return lineups, silver.silver_actions(tables["actions"], lineups, cal), silver.silver_shots(tables["shots"])
 
 
 def stream_player_match(spark: SparkSession, stored_root: str, source_dir: str, work: str) -> DataFrame:
     """Keep player-match current while landed responses stream in: after each
-    micro-batch, matches whose rows change are replaced, others kept."""
+    micro-batch, only matches whose silver rows have changed are computed."""
     pm_store = TableStore(spark, f"{work.rstrip('/')}/player_match")
-    if pm_store.current("player_match_gold") is None:
+    if pm_store.current("match_inputs") is None:
         t = Tables(spark, stored_root)
         base = {"fixtures": t.fixtures, "lineups": t.match_lineups, "actions": t.match_actions, "shots": t.shot_events}
-        pm_store.replace(player_match_from(base), "player_match_gold")
+        tables = silver_from(base)
+        pm_store.replace(gold.player_match(*tables), "player_match_gold")
+        pm_store.replace(pipeline.match_inputs(*tables), "match_inputs")
 
     def on_state(batch_id: int, state: StreamState) -> None:
         root = f"{state.work}/state/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
         pipeline.ingest_run(spark, stored_root, TableStore(spark, root), landing=state.landed())
-        fresh = player_match_from(stream_state_tables(spark, stored_root, root))
-        pm_store.replace(pipeline.merge_by_match(pm_store.current("player_match_gold"), fresh), "player_match_gold")
+        tables = silver_from(stream_state_tables(spark, stored_root, root))
+        stored, inputs = pm_store.current("player_match_gold"), pm_store.current("match_inputs")
+        pipeline.update_player_match(stored, inputs, *tables, pm_store)
         state.commit(batch_id, root)
 
     _run_stream(spark, source_dir, work, on_state)

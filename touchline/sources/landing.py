@@ -125,8 +125,14 @@ def unique_responses(landing: DataFrame) -> DataFrame:
 
 
 def body_object(body: str | Column = "body") -> Column:
-    """The body as ``map<string,string>``; NULL when it is not a JSON object."""
-    return F.from_json(F.col(body) if isinstance(body, str) else body, JSON_OBJECT)
+    """The body as ``map<string,string>``; NULL when it is not one JSON object.
+
+    The parser stops after the first value, so the body is read as the only
+    item of a list: text behind the closing brace then makes it invalid.
+    """
+    text = F.col(body) if isinstance(body, str) else body
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(JSON_OBJECT))
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
 
 
 def is_json_list(text: Column) -> Column:

@@ -190,3 +190,26 @@ def test_geometry_sample_keeps_the_pitch_laws(spark, root):
         if pc is not None and pc["x"] is not None:
             assert r["x_origin_m"] == pytest.approx(round(pc["x"] * 1.05, 3), abs=1e-9)
             assert 0 <= r["zone_x_origin"] <= 11
+
+
+def test_league_table_by_hand(spark):
+    matches = [
+        (1, "A", "W", 3, 1, 1.5, 0.25), (1, "B", "L", 1, 3, 0.25, 1.5), (2, "B", "W", 3, 1, 1.0, 1.0), (2, "A", "L", 1, 3, 1.0, 1.0),
+        (3, "C", "D", 0, 0, None, 0.1), (3, None, "D", 0, None, 0.1, None), (4, "A", "D", 2, 2, 0.5, 0.5), (9, "A", "W", 9, 0, 1.0, 0.0),
+    ]
+    team_match = spark.createDataFrame(
+        matches, "match_id bigint, team_name string, match_result string, goals_for bigint, goals_against bigint, xg_for double, xg_against double"
+    )
+    cal = spark.createDataFrame([(1, 7, 1), (2, 7, 1), (3, 7, 1), (4, 8, 1)], "match_id bigint, tournament_id int, season_id int")
+    rows = reports.league_table(team_match, cal).collect()
+    got = {(r.tournament_id, r.team_name): (r["rank"], r.played, r.won, r.drawn, r.lost, r.goal_diff, r.points, r.xg_for) for r in rows}
+    assert got == {
+        (7, "A"): (1, 2, 1, 0, 1, 0, 3, 2.5), (7, "B"): (1, 2, 1, 0, 1, 0, 3, 1.25), (7, "C"): (3, 1, 0, 1, 0, 0, 1, 0.0),
+        (7, None): (3, 1, 0, 1, 0, 0, 1, 0.1), (8, "A"): (1, 1, 0, 1, 0, 0, 1, 0.5),
+    }
+
+
+def test_league_table_counts_every_team_match(chain):
+    table = reports.league_table(chain.team_match, chain.calendar)
+    assert table.agg(F.sum("played")).first()[0] == chain.team_match.count()
+    assert table.filter("won + drawn + lost != played").count() == 0

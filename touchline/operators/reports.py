@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from touchline.functions.columns import THREAT, exact, per_90, round_decimal, round_double
+from touchline.functions.columns import THREAT, XG, exact, per_90, round_decimal, round_double
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, columns: list[str]) -> DataFrame:
@@ -168,6 +168,36 @@ SQUAD_REPORT_COLUMNS = [
 ]
 
 
+def league_table(team_match: DataFrame, latest_calendar: DataFrame) -> DataFrame:
+    """Standings of every competition from its team-match rows.
+
+    Teams are ranked by points, goal difference and goals scored, and share a
+    rank if equal in all three.  Own goals aren't in the team-match table, so
+    results can differ from official ones.
+    """
+    competition = ["tournament_id", "season_id"]
+    result = F.col("match_result")
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c)
+    xg = lambda c: F.coalesce(F.round(F.sum(exact(F.col(c), XG)), 4).cast("double"), F.lit(0.0)).alias(c)
+    teams = (
+        team_match.join(latest_calendar.select("match_id", *competition), "match_id")
+        .groupBy(*competition, "team_name")
+        .agg(
+            F.count("*").alias("played"),
+            *[F.count_if(result == r).alias(name) for r, name in (("W", "won"), ("D", "drawn"), ("L", "lost"))],
+            *[total(c) for c in ("goals_for", "goals_against")],
+            *[xg(c) for c in ("xg_for", "xg_against")],
+        )
+        .withColumn("goal_diff", F.col("goals_for") - F.col("goals_against"))
+        .withColumn("points", 3 * F.col("won") + F.col("drawn"))
+    )
+    order = Window.partitionBy(*competition).orderBy(F.desc("points"), F.desc("goal_diff"), F.desc("goals_for"))
+    return teams.select(
+        *competition, "team_name", F.rank().over(order).alias("rank"), "played", "won", "drawn", "lost",
+        "goals_for", "goals_against", "goal_diff", "points", "xg_for", "xg_against",
+    )
+
+
 def squad_report(season: DataFrame, team: str) -> DataFrame:
     """One team's participation and per-90 sheet, TOTAL rows included."""
     return season.filter(F.col("team_name") == team).select(*SQUAD_REPORT_COLUMNS)

@@ -273,6 +273,11 @@ def team_match_log(spark, root):
     return reports.team_match_log(c.team_match, c.reference_match["home_team"])
 
 
+def league_table(spark, root):
+    c = _chain(spark, root)
+    return reports.league_table(c.team_match, c.calendar)
+
+
 def squad_report(spark, root):
     c = _chain(spark, root)
     return reports.squad_report(c.season, c.reference_match["home_team"])

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import count_if
+from touchline.operators.calendar import COMPETITION
+from touchline.operators.gold import SEASON_SUMS
 
 
 def category_counts(actions: DataFrame) -> DataFrame:
@@ -95,6 +97,42 @@ def audit_metrics(player_match_df: DataFrame, team: str) -> DataFrame:
     )
 
 
+# Season totals that the team-match table holds under another name.
+TEAM_MATCH_NAMES = {
+    "goals_total": "goals_for",
+    "shots_total": "shots_for",
+    "xg_total": "xg_for",
+    "xgot_total": "xgot_for",
+    "xt_turnover_risk_total": "xt_turnover_risk",
+}
+
+
+def season_rollup(stints: DataFrame, team_match_df: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Season totals of each competition's teams, summed from their players'
+    stints, and the names of totals that differ from the team-match table.
+
+    ``stints`` has one row per player, team and competition at least.  A team
+    found in only one of the two tables gets a row too.
+    """
+    keys = [*COMPETITION, "team_name"]
+    types = {name: "decimal(20,0)" if kind == "n" else "decimal(20,4)" for name, _, kind in SEASON_SUMS}
+    players = stints.select(*keys, "player_id", *[F.col(m).cast(t).alias(f"_p_{m}") for m, t in types.items()])
+    matches = team_match_df.dropDuplicates(["round", "match_id", "team_side", "team_name"])
+    teams = matches.join(calendar.select("match_id", *COMPETITION), "match_id").select(
+        *keys, *[F.col(TEAM_MATCH_NAMES.get(m, m)).cast(t).alias(f"_t_{m}") for m, t in types.items()]
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).alias(c)
+    sums = players.unionByName(teams, allowMissingColumns=True).groupBy(*keys).agg(
+        F.countDistinct("player_id").alias("players"), *[total(f"_{side}_{m}") for m in types for side in "pt"]
+    )
+    differing = [F.when(F.col(f"_p_{m}") != F.col(f"_t_{m}"), F.lit(m)) for m in sorted(types)]
+    return sums.select(
+        *keys, "players",
+        *[F.col(f"_p_{m}").cast("bigint" if kind == "n" else "double").alias(m) for m, _, kind in SEASON_SUMS],
+        F.array_compact(F.array(*differing)).alias("mismatches"),
+    )
+
+
 # DuckDB statements of the audits over views named after the stored tables;
 # tests compare the Spark operators with them.
 CATEGORY_COUNTS_SQL = "SELECT event_category, count(*) AS n FROM match_actions GROUP BY event_category"

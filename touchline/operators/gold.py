@@ -423,11 +423,12 @@ def player_season(player_match_df: DataFrame, scope: list[str] = ()) -> DataFram
     return season_ratios_and_rates(agg).select(*scope, *PLAYER_SEASON_COLUMNS)
 
 
-def player_stints(player_match_df: DataFrame) -> DataFrame:
+def player_stints(player_match_df: DataFrame, scope: list[str] = ()) -> DataFrame:
     """Season table per ``(player_id, player_name, team_name, position)`` stint;
-    a player who changed team or position has one row per stint."""
-    agg = player_match_df.groupBy("player_id", "player_name", "team_name", "position").agg(*season_aggregates())
-    return season_ratios_and_rates(agg).select(*PLAYER_SEASON_COLUMNS)
+    a player who changed team or position has one row per stint.  ``scope``
+    columns split every stint further."""
+    agg = player_match_df.groupBy(*scope, "player_id", "player_name", "team_name", "position").agg(*season_aggregates())
+    return season_ratios_and_rates(agg).select(*scope, *PLAYER_SEASON_COLUMNS)
 
 
 def player_stints_first_form(player_match_df: DataFrame) -> DataFrame:

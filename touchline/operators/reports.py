@@ -3,6 +3,8 @@ radar data.  Teams, rounds and players are parameters."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -130,25 +132,36 @@ def match_top_players(player_match_df: DataFrame, round_: int, patterns: list[st
     )
 
 
+MATCH_LOG_COLUMNS = [
+    "round",
+    "match_id",
+    "team_side",
+    "opponent_name",
+    "match_result",
+    "score",
+    "xg_for",
+    "xg_against",
+    "xt_total",
+    "xt_turnover_risk",
+    "possession_proxy_pct",
+    "shots_label",
+]
+
+
+def with_labels(team_match_df: DataFrame) -> DataFrame:
+    """Team-match rows with their score and shots as text."""
+    text = lambda c: F.col(c).cast("string")
+    return team_match_df.withColumns(
+        {
+            "score": F.concat(text("goals_for"), F.lit("-"), text("goals_against")),
+            "shots_label": F.concat(text("shots_for"), F.lit(" ("), text("goals_for"), F.lit(")")),
+        }
+    )
+
+
 def team_match_log(team_match_df: DataFrame, team: str) -> DataFrame:
     """One team's season match by match, with score and shot labels."""
-    t = team_match_df.filter(F.col("team_name") == team)
-    return t.select(
-        "round",
-        "match_id",
-        "team_side",
-        "opponent_name",
-        "match_result",
-        F.concat(F.col("goals_for").cast("string"), F.lit("-"), F.col("goals_against").cast("string")).alias("score"),
-        "xg_for",
-        "xg_against",
-        "xt_total",
-        "xt_turnover_risk",
-        "possession_proxy_pct",
-        F.concat(
-            F.col("shots_for").cast("string"), F.lit(" ("), F.col("goals_for").cast("string"), F.lit(")")
-        ).alias("shots_label"),
-    )
+    return with_labels(team_match_df.filter(F.col("team_name") == team)).select(*MATCH_LOG_COLUMNS)
 
 
 SQUAD_REPORT_COLUMNS = [
@@ -241,6 +254,39 @@ def squad_scouting(scouting: DataFrame, team: str) -> DataFrame:
     return scouting.filter(F.col("team_name") == team).select(*SQUAD_SCOUTING_COLUMNS)
 
 
+def team_sheets(team_match_df: DataFrame, season: DataFrame, scouting: DataFrame) -> dict[str, DataFrame]:
+    """Match log, squad sheet and scouting sheet of every named team, their
+    lines numbered in reading order."""
+    up, down = Column.asc_nulls_last, Column.desc_nulls_last
+    c = F.col
+
+    def lines(df: DataFrame, columns: list[str], order: list[Column]) -> DataFrame:
+        line = F.row_number().over(Window.partitionBy("team_name").orderBy(*order)).cast("bigint")
+        return df.filter("team_name IS NOT NULL").select("team_name", line.alias("line"), *columns)
+
+    return {
+        "match_log": lines(
+            with_labels(team_match_df), MATCH_LOG_COLUMNS,
+            [up(c("round")), up(c("match_id")), down(c("team_side")), up(c("opponent_name"))],
+        ),
+        "squad": lines(season, SQUAD_REPORT_COLUMNS, [up(c("player_name")), down(c("position")), up(c("player_id"))]),
+        "scouting": lines(scouting, SQUAD_SCOUTING_COLUMNS, [down(c("total_minutes")), up(c("player_id")), up(c("position"))]),
+    }
+
+
+def sheet_index(sheets: dict[str, DataFrame]) -> DataFrame:
+    """Which match or player each line of the team sheets is about."""
+    keys = {"match_id": "bigint", "player_id": "bigint", "position": "string"}
+    parts = [
+        df.select(
+            "team_name", F.lit(name).alias("report"), "line",
+            *[F.col(k) if k in df.columns else F.lit(None).cast(t).alias(k) for k, t in keys.items()],
+        )
+        for name, df in sheets.items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
 RADAR_METRICS = ["xt", "passes_vol", "pass_acc", "shots", "xg", "sav_quality"]
 
 

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import audits, calendar, gold, ingest, reports, silver, valuation
+from touchline.operators import audits, calendar, gold, ingest, reports, silver, threat_fit, valuation
 from touchline.sources import landing as landing_src
 from touchline.operators.ranking import approx_percent_ranks
 from touchline.plans import pipeline
@@ -241,6 +241,11 @@ def approx_action_value_quantiles(spark, root):
     return valuation.approx_action_value_quantiles(_chain(spark, root).valued)
 
 
+def fit_threat_grid(spark, root):
+    t = Tables(spark, root)
+    return threat_fit.fit_threat_grid(t.match_actions, t.shot_events)
+
+
 # ---------------------------------------------------------------- reports
 
 def top_threat_per_90(spark, root):
@@ -300,6 +305,15 @@ def radar_profile(spark, root):
     return reports.radar_profile(c.scouting, ids)
 
 
+def publish_team_reports(spark, root):
+    """Every team's match log, squad sheet and scouting sheet are written, a
+    team's lines together and in order; returns the index of their lines."""
+    c = _chain(spark, root)
+    scouting = c.store.replace(c.scouting, "scouting_percentiles_gold")
+    sheets = reports.team_sheets(c.team_match, c.season, scouting)
+    return reports.sheet_index({name: c.store.replace(df, f"{name}_sheets") for name, df in sheets.items()})
+
+
 def spot_check_sample(spark, root, n: int = 5, seed: int = 7):
     return reports.seeded_sample(
         _chain(spark, root).shots, n, seed, ["shot_id", "match_id", "player_id", "x_m", "y_m", "xg", "xgot"]
@@ -371,6 +385,13 @@ def audit_reconciliation(spark, root):
     return audits.audit_reconciliation(c.lineups, c.player_match, c.reference_match["home_team"])
 
 
+def season_rollup_by_competition_team(spark, root):
+    c = _chain(spark, root)
+    competitions = c.calendar.select("match_id", *calendar.COMPETITION)
+    stints = gold.player_stints(c.player_match.join(competitions, "match_id"), scope=calendar.COMPETITION)
+    return audits.season_rollup(c.store.replace(stints, "competition_stints"), c.team_match, competitions)
+
+
 def audit_metrics(spark, root):
     c = _chain(spark, root)
     return audits.audit_metrics(c.player_match, c.reference_match["home_team"])
@@ -461,6 +482,14 @@ def ingest_shots(spark, root):
     return _ingestion(spark, root).shots[0]
 
 
+def repair_replays(spark, root):
+    return pipeline.repair_replays(spark, root, TableStore(spark, scratch_path(spark, "repair")))
+
+
+def apply_corrections(spark, root):
+    return pipeline.apply_corrections(configure(spark), root, TableStore(spark, scratch_path(spark, "corrections")))
+
+
 def run_all(spark, root):
     return pipeline.run_all(spark, root, TableStore(spark, scratch_path(spark, "run")))
 

@@ -10,19 +10,18 @@ data and the ledger writes adds nothing.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from touchline.operators import calendar, gold, ingest, silver
+from touchline.operators import calendar, gold, ingest, repair, silver
 from touchline.operators.ingest import LEDGER_COLUMNS
 from touchline.plans.store import TableStore
 from touchline.sources.tables import MATCH_ACTIONS, Tables
 
 
-
 class Bronze:
     """The current bronze tables: the stored ones, replaced or extended by
     what earlier runs wrote into the store."""
@@ -117,6 +116,48 @@ def ingest_run(spark: SparkSession, stored_root: str, store: TableStore, landing
     }
 
 
+def _stored_tables(spark: SparkSession, stored_root: str, store: TableStore) -> dict[str, DataFrame]:
+    """Lineups, actions and shots: as an earlier repair left them in ``store``,
+    else as stored."""
+    t = Tables(spark, stored_root)
+    return {name: store.current(name) or getattr(t, name) for name in repair.APPEND_KEYS}
+
+
+def repair_replays(spark: SparkSession, stored_root: str, store: TableStore) -> DataFrame:
+    """Write lineups, actions and shots without replayed appends; returns the
+    replayed groups.  A second run on the same store finds none."""
+    reports = []
+    for name, table in _stored_tables(spark, stored_root, store).items():
+        keys = repair.APPEND_KEYS[name]
+        found = store.replace(repair.replayed_groups(table, keys), f"replayed_{name}")
+        store.replace(repair.without_replays(table, found, keys), name)
+        player = F.col("player_id") if "player_id" in keys else F.lit(None).cast("bigint").alias("player_id")
+        reports.append(found.select(F.lit(name).alias("table_name"), "match_id", player, "copies", "rows_before", "rows_after"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def apply_corrections(spark: SparkSession, stored_root: str, store: TableStore) -> DataFrame:
+    """Write lineups, actions and shots with every match and appearance at its
+    newest landed version; returns what changed.
+
+    Each table is replaced as a whole, after its changes are written.  A run
+    that stops in between is started again and finds the tables done so far
+    unchanged.
+    """
+    t = Tables(spark, stored_root)
+    versions = repair.landed_versions(t.landing_responses, t.fixtures)
+    kinds = {"match_lineups": "lineups", "match_actions": "actions", "shot_events": "shots"}
+    reports = []
+    for name, table in _stored_tables(spark, stored_root, store).items():
+        keys = repair.APPEND_KEYS[name]
+        version = store.replace(versions[name], f"landed_{name}")
+        changes = store.replace(repair.version_changes(table, version, keys), f"changes_{name}")
+        store.replace(repair.with_versions(table, version, changes, keys), name)
+        player = F.col("player_id") if "player_id" in keys else F.lit(None).cast("bigint").alias("player_id")
+        reports.append(changes.select(F.lit(kinds[name]).alias("kind"), "match_id", player, "rows_before", "rows_after", "change"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def table_counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     rows = [(name, df.count()) for name, df in tables.items()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")

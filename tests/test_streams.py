@@ -1,58 +1,83 @@
-"""Streaming ingestion ends where one batch run ends, also after a restart."""
+"""Streams end where one batch run over all responses ends, also when
+micro-batches stop midway and are done again."""
 
 import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from helpers import assert_same_bag, duck
+from touchline.operators import gold
 from touchline.plans import pipeline, streams
 from touchline.plans.session import scratch_path
 from touchline.plans.store import TableStore
 from touchline.sources.tables import Tables
 
-
 @pytest.fixture(scope="module")
 def root():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="module")
+def batch_tables(spark, root):
+    store = TableStore(spark, scratch_path(spark, "batch"))
+    pipeline.ingest_run(spark, root, store)
+    b = pipeline.Bronze(spark, root, store)
+    return {"fixtures": b.fixtures(), "lineups": b.lineups(), "actions": b.actions(), "shots": b.shots()}
+
+
 def _stage(spark, root, base, parts):
-    """Write the landing table in response-id order as ``parts`` files."""
+    """Write thirds of the landing table as files, newest responses first, so
+    that most responses arrive late."""
     landing = Tables(spark, root).landing_responses
-    ids = sorted(r[0] for r in landing.select("response_id").distinct().collect())
-    cuts = [ids[len(ids) * i // 3] for i in range(1, 3)]
-    edges = [None, *cuts, None]
     for i in parts:
-        part = landing
-        if edges[i] is not None:
-            part = part.filter(F.col("response_id") >= edges[i])
-        if edges[i + 1] is not None:
-            part = part.filter(F.col("response_id") < edges[i + 1])
-        part.coalesce(1).write.parquet(f"{base}/chunk={i}")
+        part = landing.filter(F.pmod("response_id", F.lit(3)) == 2 - i)
+        part.union(landing.filter("response_id % 10 = 0")).coalesce(1).write.parquet(f"{base}/chunk={i}")
 
 
 def _bag(df):
-    return sorted(map(tuple, df.collect()), key=repr)
+    return Counter(map(tuple, df.collect()))
+
+
+def _stop_once(monkeypatch, owner, name, when):
+    """Make a method fail the first time that ``when`` holds for its arguments."""
+    method, stopped = getattr(owner, name), []
 
+    def stopping(self, *args):
+        if not stopped and when(*args):
+            stopped.append(True)
+            raise RuntimeError("stopped")
+        return method(self, *args)
 
-def test_stream_equals_batch_and_survives_restart(spark, root):
-    src = scratch_path(spark, "stream-src")
-    work = scratch_path(spark, "stream-work")
+    monkeypatch.setattr(owner, name, stopping)
+
+
+def test_stream_equals_batch_and_survives_restart(spark, root, batch_tables, monkeypatch):
+    src, work = scratch_path(spark, "stream-src"), scratch_path(spark, "stream-work")
     _stage(spark, root, src, [0, 1])
+    # The second micro-batch stops after its rows are written, before they count.
+    _stop_once(monkeypatch, streams.StreamState, "commit", lambda commits, batch_id, attempt: batch_id == 1)
+    with pytest.raises(Exception, match="stopped"):
+        streams.ingest_landing_stream(spark, root, src, work)
     streams.ingest_landing_stream(spark, root, src, work)
     _stage(spark, root, src, [2])
-    resumed = streams.ingest_landing_stream(spark, root, src, work)
+    ledger = streams.ingest_landing_stream(spark, root, src, work)
 
-    landing = Tables(spark, root).landing_responses
-    expected = streams.final_ledger(root, spark, landing)
-    assert _bag(resumed) == _bag(expected)
-
-    batch_store = TableStore(spark, scratch_path(spark, "batch"))
-    pipeline.ingest_run(spark, root, batch_store)
-    state = streams.StreamState(spark, work).latest_state()
-    tables = streams.stream_state_tables(spark, root, state)
-    b = pipeline.Bronze(spark, root, batch_store)
-    assert _bag(tables["fixtures"]) == _bag(b.fixtures())
-    assert _bag(tables["lineups"]) == _bag(b.lineups())
-    assert _bag(tables["actions"]) == _bag(b.actions())
-    assert _bag(tables["shots"]) == _bag(b.shots())
+    assert_same_bag(ledger, duck(root), streams.FINAL_LEDGER_SQL)
+    tables = streams.StreamState(spark, root, work).tables()
+    for name, expected in batch_tables.items():
+        assert _bag(tables[name].select(*expected.columns)) == _bag(expected), name
+
+
+def test_streamed_player_match_equals_a_rebuild_after_a_stop(spark, root, batch_tables, monkeypatch):
+    src, work = scratch_path(spark, "stream-src"), scratch_path(spark, "stream-work")
+    _stage(spark, root, src, [0, 1, 2])
+    # The second micro-batch has landed, but stops before its revision counts.
+    _stop_once(monkeypatch, streams.StreamState, "commit", lambda commits, batch_id, attempt: commits == "revised" and batch_id == 1)
+    with pytest.raises(Exception, match="stopped"):
+        streams.stream_player_match(spark, root, src, work)
+    streamed = streams.stream_player_match(spark, root, src, work)
+    expected = gold.player_match(*streams.silver_from(batch_tables))
+    assert _bag(streamed.select(*expected.columns)) == _bag(expected)
+    assert _bag(streamed) != _bag(streams.PlayerMatchRevisions(streams.StreamState(spark, root, work)).base)

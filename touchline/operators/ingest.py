@@ -89,18 +89,14 @@ def response_state() -> F.Column:
     )
 
 
-def response_ledger(landing: DataFrame) -> DataFrame:
-    """One state per actions or shots work key, from its latest response.
-
-    Responses are classified where they are read, so no body is shuffled.
-    Copies of a response agree in all columns and count once.
-    """
-    states = landing.filter(F.col("kind").isin("actions", "shots")).select(
-        *_work_key(), "response_id", "fetched_at", response_state().alias("state")
-    )
+def latest_responses(responses: DataFrame) -> DataFrame:
+    """Per actions or shots work key, its latest response's ``state`` and time,
+    and the number of responses.  Copies of a response count once."""
     known = F.col("match_id").isNotNull() & ((F.col("kind") == "shots") | F.col("player_id").isNotNull())
     return (
-        states.filter(known)
+        responses.filter(F.col("kind").isin("actions", "shots"))
+        .select(*_work_key(), "response_id", "fetched_at", "state")
+        .filter(known)
         .groupBy("kind", "match_id", "player_id")
         .agg(
             F.max(F.struct("fetched_at", "response_id", "state")).alias("latest"),
@@ -110,6 +106,12 @@ def response_ledger(landing: DataFrame) -> DataFrame:
     )
 
 
+def response_ledger(landing: DataFrame) -> DataFrame:
+    """One state per actions or shots work key, from its latest response.
+    Responses are classified where they are read, so no body is shuffled."""
+    return latest_responses(landing.withColumn("state", response_state()))
+
+
 def quarantine_responses(landing: DataFrame) -> DataFrame:
     """Responses ingestion cannot use, with the first reason that applies."""
     r = unique_responses(landing)
@@ -309,10 +311,15 @@ SHOT_ROW_COLUMNS = [
 ]
 
 
-def shots_from_work(work: DataFrame):
-    ok = work.filter((F.col("http_status") == 200) & body_object().isNotNull())
+def shot_rows(responses: DataFrame) -> DataFrame:
+    """Stored shot rows of 200 object bodies, with their response's id."""
+    ok = responses.filter((F.col("http_status") == 200) & body_object().isNotNull())
     flat = parse_shot_payloads(ok.withColumn("kind", F.lit("shots")))
-    rows = flat.withColumn("player_coordinates", F.struct(F.col("x"), F.col("y"))).select(*SHOT_ROW_COLUMNS)
+    return flat.withColumn("player_coordinates", F.struct("x", "y")).select(*SHOT_ROW_COLUMNS, "response_id")
+
+
+def shots_from_work(work: DataFrame):
+    rows = shot_rows(work).select(*SHOT_ROW_COLUMNS)
     states = work.select(
         F.lit("shots").alias("kind"),
         "match_id",

@@ -1,72 +1,154 @@
 """Streaming ingestion: landed responses read as a file stream, restartable
 from a checkpoint.
 
-Each micro-batch appends its responses to a landed table, then recomputes the
-ingestion state from the stored tables and every response landed so far.
-Ingestion rules decide by each key's *latest* response, and responses arrive
-late or twice, so a state built only from earlier micro-batches could keep a
-response that a later, newer one overrides; recomputing from the whole landed
-set keeps the final state equal to one batch run, and a replayed micro-batch
-(after a restart) only adds copies of response ids, which count once.
-
-A micro-batch's state is written to its own folder and then recorded in an
-append-only commit table; readers take the state of the highest committed
-batch, so a stop at any point leaves the last complete state readable.
+Ingestion decides by each key's *latest* response, and responses arrive late or
+twice, so what counts can change until the stream has caught up.  A micro-batch
+therefore parses its own responses only, and appends their rows and a small
+index of them.  Which rows count is looked up in the index when the tables are
+asked for, so the result equals one batch run over all that has landed.
+
+Appended rows carry the attempt that wrote them, and readers take the rows of
+committed attempts only.  A micro-batch that is done again after a stop thus
+neither loses nor repeats rows, and nothing has to be deleted.
 """
 
 from __future__ import annotations
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from touchline.operators import calendar, gold, ingest, silver
-from touchline.plans import pipeline
+from touchline.operators.calendar import latest_per_key
 from touchline.plans.store import TableStore
-from touchline.sources.tables import LANDING_RESPONSES, Tables
+from touchline.sources import landing
+from touchline.sources.tables import LANDING_RESPONSES, MATCH_ACTIONS, MATCH_LINEUPS, SHOT_EVENTS, Tables
 
-COMMITS = "commits"
+ATTEMPT = StructField("attempt", StringType())
+COMMITS = "batch_id bigint, attempt string"
 
 
-class StreamState:
-    def __init__(self, spark: SparkSession, work: str):
-        self.spark = spark
-        self.work = work.rstrip("/")
-        self.store = TableStore(spark, self.work)
-
-    def landed(self) -> DataFrame:
-        return self.store.appended("landed", LANDING_RESPONSES)
+def _parsed(table: StructType, columns: list[str]) -> StructType:
+    return StructType([*[table[c] for c in columns], StructField("response_id", LongType()), ATTEMPT])
 
-    def commit(self, batch_id: int, state_root: str) -> None:
-        row = self.spark.createDataFrame([(int(batch_id), state_root)], "batch_id bigint, state_root string")
-        self.store.append(row, COMMITS)
 
-    def latest_state(self) -> str | None:
-        commits = self.store.appended(COMMITS, "batch_id bigint, state_root string")
-        top = commits.orderBy(F.col("batch_id").desc(), F.col("state_root").desc()).first()
-        return top["state_root"] if top else None
+# What micro-batches append.  Of the bodies, the index keeps calendar pages only.
+PARTS = {
+    "responses": StructType([*LANDING_RESPONSES.fields, StructField("state", StringType()), ATTEMPT]),
+    "lineups": _parsed(MATCH_LINEUPS, [c for c in silver.LINEUP_COLUMNS if c != "round"]),
+    "actions": _parsed(MATCH_ACTIONS, silver.ACTION_COLUMNS),
+    "shots": _parsed(SHOT_EVENTS, ingest.SHOT_ROW_COLUMNS),
+}
 
 
-def final_ledger(stored_root: str, spark: SparkSession, landing: DataFrame) -> DataFrame:
-    """Keys loaded or empty in the stored file listing keep that state; every
-    other key with a landed response takes its latest response's state."""
-    files = ingest.ledger_from_files(Tables(spark, stored_root).landed_files)
-    resp = ingest.response_ledger(landing).select(*ingest.LEDGER_COLUMNS)
-    return ingest.merge_ledger(resp, files)
+class StreamState:
+    """What a stream has taken in so far, beside the stored tables."""
 
+    def __init__(self, spark: SparkSession, stored_root: str, work: str):
+        self.spark, self.t, self.work = spark, Tables(spark, stored_root), work.rstrip("/")
+        self.store = TableStore(spark, self.work)
 
-def _run_stream(spark: SparkSession, source_dir: str, work: str, on_state) -> StreamState:
-    """Drive the stream to the end of its input, calling ``on_state`` with the
-    batch id and the recomputed landed set after each micro-batch."""
-    state = StreamState(spark, work)
+    def attempt_of(self, commits: str, batch_id: int) -> str | None:
+        """The attempt that completed a micro-batch, if one has."""
+        row = self.store.appended(commits, COMMITS).filter(F.col("batch_id") == batch_id).first()
+        return row["attempt"] if row else None
+
+    def commit(self, commits: str, batch_id: int, attempt: str) -> None:
+        self.store.append(self.spark.createDataFrame([(int(batch_id), attempt)], COMMITS), commits)
+
+    def land(self, batch: DataFrame, batch_id: int) -> None:
+        """Parse and append one micro-batch, unless an earlier attempt did."""
+        if self.attempt_of("landed", batch_id):
+            return
+        attempt = uuid.uuid4().hex
+        responses = landing.unique_responses(batch.select(*LANDING_RESPONSES.fieldNames())).persist()
+        kind, ok = F.col("kind"), responses.filter("http_status = 200")
+        parts = {
+            "responses": responses.withColumns(
+                {
+                    "state": F.when(kind.isin("actions", "shots"), ingest.response_state()),
+                    "body": F.when(kind == "calendar", F.col("body")),
+                }
+            ),
+            "lineups": landing.lineup_players(ok.filter(kind == "lineups"), null_statistics_minutes=None),
+            "actions": landing.action_rows(ok.filter(kind == "actions")),
+            "shots": ingest.shot_rows(ok.filter(kind == "shots")),
+        }
+        for name, rows in parts.items():
+            columns = PARTS[name].fieldNames()
+            self.store.append(rows.withColumn("attempt", F.lit(attempt)).select(*columns), f"landed_{name}")
+        responses.unpersist()
+        self.commit("landed", batch_id, attempt)
+
+    def landed(self, name: str) -> DataFrame:
+        rows = self.store.appended(f"landed_{name}", PARTS[name])
+        return rows.join(self.store.appended("landed", COMMITS), "attempt", "left_semi")
+
+    def fixtures(self) -> DataFrame:
+        return ingest.ingest_calendar(self.t.fixtures, self.landed("responses"))
+
+    def _rows_for(self, name: str, pending: DataFrame, keys: list[str]) -> DataFrame:
+        """The parsed rows of the latest response of every pending key."""
+        responses = self.landed("responses").filter(F.col("kind") == name)
+        if name == "lineups":  # a failed request doesn't replace a lineup
+            responses = responses.filter("http_status = 200")
+        responses = responses.join(pending.select(*keys), keys, "left_semi")
+        latest = latest_per_key(responses, keys, [F.col("fetched_at"), F.col("response_id")], ["response_id", "attempt"])
+        return self.landed(name).join(latest.select("response_id", "attempt"), ["response_id", "attempt"], "left_semi")
+
+    def new_lineups(self, cal: DataFrame, stored: DataFrame) -> DataFrame:
+        pending = ingest.pending_lineups(cal, stored).select("match_id", "round")
+        return self._rows_for("lineups", pending, ["match_id"]).join(pending, "match_id").select(*silver.LINEUP_COLUMNS)
+
+    def new_actions(self, lineups: DataFrame) -> DataFrame:
+        pending = ingest.pending_actions(lineups, self.stored_ledger)
+        return self._rows_for("actions", pending, ["match_id", "player_id"]).select(*silver.ACTION_COLUMNS)
+
+    def new_shots(self, lineups: DataFrame) -> DataFrame:
+        pending = ingest.pending_shots(lineups, self.stored_ledger)
+        return self._rows_for("shots", pending, ["match_id"]).select(*ingest.SHOT_ROW_COLUMNS)
+
+    @cached_property
+    def stored_ledger(self) -> DataFrame:
+        return ingest.ledger_from_files(self.t.landed_files)
+
+    def ledger(self) -> DataFrame:
+        """Keys loaded or empty in the stored file listing keep that state; every
+        other key with a landed response takes its latest response's state."""
+        return ingest.merge_ledger(ingest.latest_responses(self.landed("responses")).select(*ingest.LEDGER_COLUMNS), self.stored_ledger)
+
+    def publish(self) -> DataFrame:
+        """Write the calendar and the new lineup, action and shot rows, then the ledger."""
+        fixtures = self.store.replace(self.fixtures(), "fixtures")
+        stored = self.t.match_lineups.select(*silver.LINEUP_COLUMNS)
+        new = self.store.replace(self.new_lineups(calendar.latest_calendar(fixtures), stored), "new_lineups")
+        lineups = stored.unionByName(new)
+        self.store.replace(self.new_actions(lineups), "new_actions")
+        self.store.replace(self.new_shots(lineups), "new_shots")
+        return self.store.replace(self.ledger(), "ledger")
+
+    def tables(self) -> dict[str, DataFrame]:
+        """Calendar, lineups, actions and shots as last published."""
+        new = {name: self.store.current(f"new_{name}") for name in ("lineups", "actions", "shots")}
+        stored = {"lineups": self.t.match_lineups, "actions": self.t.match_actions, "shots": self.t.shot_events}
+        rows = {name: stored[name].select(*df.columns).unionByName(df) for name, df in new.items()}
+        return {"fixtures": self.store.current("fixtures"), **rows}
+
+
+def _run_stream(state: StreamState, source_dir: str, after_batch=None) -> None:
+    """Take in what the source folder holds, calling ``after_batch`` with the id
+    of each micro-batch once it has landed."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        state.store.append(batch.select(*LANDING_RESPONSES.fieldNames()), "landed")
-        on_state(batch_id, state)
+        state.land(batch, batch_id)
+        if after_batch:
+            after_batch(batch_id)
 
     query = (
-        spark.readStream.schema(LANDING_RESPONSES)
+        state.spark.readStream.schema(LANDING_RESPONSES)
         .option("maxFilesPerTrigger", 1)
         .option("recursiveFileLookup", "true")
         .parquet(source_dir)
@@ -76,31 +158,15 @@ def _run_stream(spark: SparkSession, source_dir: str, work: str, on_state) -> St
         .start()
     )
     query.awaitTermination()
-    return state
 
 
 def ingest_landing_stream(spark: SparkSession, stored_root: str, source_dir: str, work: str) -> DataFrame:
-    """Stream the landed responses under ``source_dir`` into the stored tables;
-    returns the final ledger.  Rerunning with the same ``work`` folder resumes
-    from its checkpoint."""
-
-    def on_state(batch_id: int, state: StreamState) -> None:
-        root = f"{state.work}/state/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        pipeline.ingest_run(spark, stored_root, TableStore(spark, root), landing=state.landed())
-        TableStore(spark, root).replace(final_ledger(stored_root, spark, state.landed()), "final_ledger")
-        state.commit(batch_id, root)
-
-    state = _run_stream(spark, source_dir, work, on_state)
-    root = state.latest_state()
-    if root is None:
-        return final_ledger(stored_root, spark, spark.createDataFrame([], LANDING_RESPONSES))
-    return TableStore(spark, root).current("final_ledger")
-
-
-def stream_state_tables(spark: SparkSession, stored_root: str, state_root: str) -> dict:
-    """The bronze tables a committed stream state leaves."""
-    b = pipeline.Bronze(spark, stored_root, TableStore(spark, state_root))
-    return {"fixtures": b.fixtures(), "lineups": b.lineups(), "actions": b.actions(), "shots": b.shots()}
+    """Stream the landed responses under ``source_dir`` into the tables; returns
+    the final ledger.  Rerunning with the same ``work`` folder resumes from its
+    checkpoint."""
+    state = StreamState(spark, stored_root, work)
+    _run_stream(state, source_dir)
+    return state.publish()
 
 
 def silver_from(tables: dict) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -109,24 +175,78 @@ def silver_from(tables: dict) -> tuple[DataFrame, DataFrame, DataFrame]:
     return lineups, silver.silver_actions(tables["actions"], lineups, cal), silver.silver_shots(tables["shots"])
 
 
+class PlayerMatchRevisions:
+    """A player-match table that each micro-batch revises for the matches it
+    touches.  Readers take a match's rows from its latest revision."""
+
+    def __init__(self, state: StreamState):
+        self.state, self.store = state, state.store
+
+    @cached_property
+    def base(self) -> DataFrame:
+        """The table before the stream began."""
+        t = self.state.t
+        stored = {"fixtures": t.fixtures, "lineups": t.match_lineups, "actions": t.match_actions, "shots": t.shot_events}
+        return self.store.current("player_match") or self.store.replace(gold.player_match(*silver_from(stored)), "player_match")
+
+    def _calendar_before(self) -> DataFrame:
+        last = self.store.appended("revised", COMMITS).orderBy(F.desc("batch_id")).first()
+        return self.store.current(f"calendar/{last['attempt']}") if last else calendar.latest_calendar(self.state.t.fixtures)
+
+    def revise(self, batch_id: int) -> None:
+        """Compute the matches that a micro-batch touches: by a response of their
+        own, or by a calendar page that changes their calendar row."""
+        state, store = self.state, self.store
+        if state.attempt_of("revised", batch_id):
+            return
+        attempt = uuid.uuid4().hex
+        before = self._calendar_before()
+        cal = store.replace(state.fixtures(), f"calendar/{attempt}")
+        columns = ["match_id", "round", "home_team", "away_team", "status"]
+        now, then = cal.select(*columns), before.select(*columns)
+        landed = state.landed("responses").filter(F.col("attempt") == state.attempt_of("landed", batch_id))
+        touched = now.exceptAll(then).union(then.exceptAll(now)).select("match_id").union(
+            landed.filter("kind != 'calendar' AND match_id IS NOT NULL").select("match_id")
+        )
+        matches = store.replace(touched.distinct(), f"matches/{attempt}")
+
+        def cut(df: DataFrame) -> DataFrame:
+            return df.join(matches, "match_id", "left_semi")
+
+        stored = cut(state.t.match_lineups).select(*silver.LINEUP_COLUMNS)
+        lineups = stored.unionByName(store.replace(state.new_lineups(cut(cal), stored), f"lineups/{attempt}"))
+        tables = {
+            "fixtures": cut(cal),
+            "lineups": lineups,
+            "actions": cut(state.t.match_actions).select(*silver.ACTION_COLUMNS).unionByName(state.new_actions(lineups)),
+            "shots": cut(state.t.shot_events).select(*ingest.SHOT_ROW_COLUMNS).unionByName(state.new_shots(lineups)),
+        }
+        rows = gold.player_match(*silver_from(tables))
+        store.append(rows.withColumn("attempt", F.lit(attempt)), "revised_rows")
+        revision = matches.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(attempt)})
+        store.append(revision, "revised_matches")
+        state.commit("revised", batch_id, attempt)
+
+    def current(self) -> DataFrame:
+        revisions = self.store.appended("revised_matches", f"match_id bigint, {COMMITS}")
+        done = revisions.join(self.store.appended("revised", COMMITS), ["batch_id", "attempt"], "left_semi")
+        latest = latest_per_key(done, ["match_id"], [F.col("batch_id")], ["attempt"])
+        rows = self.store.appended("revised_rows", StructType([*self.base.schema.fields, ATTEMPT]))
+        revised = rows.join(latest, ["match_id", "attempt"], "left_semi").select(*self.base.columns)
+        return self.base.join(latest, "match_id", "left_anti").select(*self.base.columns).unionByName(revised)
+
+
 def stream_player_match(spark: SparkSession, stored_root: str, source_dir: str, work: str) -> DataFrame:
-    """Keep player-match current while landed responses stream in: after each
-    micro-batch, only matches whose silver rows have changed are computed."""
-    pm_store = TableStore(spark, f"{work.rstrip('/')}/player_match")
-    if pm_store.current("match_inputs") is None:
-        t = Tables(spark, stored_root)
-        base = {"fixtures": t.fixtures, "lineups": t.match_lineups, "actions": t.match_actions, "shots": t.shot_events}
-        tables = silver_from(base)
-        pm_store.replace(gold.player_match(*tables), "player_match_gold")
-        pm_store.replace(pipeline.match_inputs(*tables), "match_inputs")
-
-    def on_state(batch_id: int, state: StreamState) -> None:
-        root = f"{state.work}/state/b{batch_id:010d}-{uuid.uuid4().hex[:8]}"
-        pipeline.ingest_run(spark, stored_root, TableStore(spark, root), landing=state.landed())
-        tables = silver_from(stream_state_tables(spark, stored_root, root))
-        stored, inputs = pm_store.current("player_match_gold"), pm_store.current("match_inputs")
-        pipeline.update_player_match(stored, inputs, *tables, pm_store)
-        state.commit(batch_id, root)
-
-    _run_stream(spark, source_dir, work, on_state)
-    return pm_store.current("player_match_gold")
+    """Keep player-match current while landed responses stream in."""
+    revisions = PlayerMatchRevisions(StreamState(spark, stored_root, work))
+    _run_stream(revisions.state, source_dir, revisions.revise)
+    return revisions.current()
+
+
+# DuckDB statement of the ledger that a stream leaves: keys in the file listing
+# keep their state, all others take their latest response's.
+FINAL_LEDGER_SQL = f"""WITH files AS ({ingest.LEDGER_FROM_FILES_SQL}), landed AS ({ingest.RESPONSE_LEDGER_SQL})
+SELECT kind, match_id, player_id, state FROM files
+UNION ALL
+SELECT kind, match_id, player_id, state FROM landed l WHERE NOT EXISTS (
+    SELECT 1 FROM files f WHERE f.kind = l.kind AND f.match_id = l.match_id AND f.player_id IS NOT DISTINCT FROM l.player_id)"""

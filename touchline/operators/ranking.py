@@ -28,7 +28,9 @@ def value_counts_ranked(values: DataFrame, cohort: list[str], value: str = "v",
     """For each distinct ``(cohort, value)``: ``c`` rows holding it, ``lt`` rows of
     the cohort with a smaller value (NULL sorts last, so it is larger than every
     value) and ``n`` rows in the cohort."""
-    counts = values.groupBy(*cohort, value).agg(F.count("*").alias("c"))
+    # Cut points and ranks both read the counts; written once, they spare the
+    # values a second pass.
+    counts = cut_lineage(values.groupBy(*cohort, value).agg(F.count("*").alias("c")))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy(*cohort).agg(
         F.percentile_approx(value, probs, 10 * buckets).alias("_cuts"), F.sum("c").alias("n")

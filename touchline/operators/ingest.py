@@ -247,15 +247,14 @@ def ingest_calendar(fixtures: DataFrame, landing: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ lineups
 
 def ingest_lineups(lineups: DataFrame, calendar: DataFrame, landing: DataFrame) -> DataFrame:
-    """Stored lineups plus the parsed lineups of pending ended matches, each
-    from its latest successful response."""
+    """The lineup rows to add: those of pending ended matches, each from its
+    latest successful response."""
     pend = pending_lineups(calendar, lineups).select("match_id", "round")
     ok = unique_responses(landing.filter((F.col("kind") == "lineups") & (F.col("http_status") == 200)))
     ok = ok.join(pend.select("match_id"), "match_id", "left_semi")
     latest = latest_per_key(ok, ["match_id"], [F.col("fetched_at"), F.col("response_id")], ["response_id", "fetched_at", "body"])
     rows = lineup_players(latest, null_statistics_minutes=None).join(pend, "match_id", "inner")
-    new = rows.select(*LINEUP_COLUMNS)
-    return lineups.select(*LINEUP_COLUMNS).unionByName(new)
+    return rows.select(*LINEUP_COLUMNS)
 
 
 # ----------------------------------------------------------- actions, shots

@@ -33,7 +33,8 @@ class Bronze:
         return self.store.current("fixtures") or self.t.fixtures
 
     def lineups(self) -> DataFrame:
-        return self.store.current("match_lineups") or self.t.match_lineups
+        base = self.t.match_lineups.select(*silver.LINEUP_COLUMNS)
+        return base.unionByName(self.store.appended("match_lineups", base.schema))
 
     def actions(self) -> DataFrame:
         base = self.t.match_actions.select(*MATCH_ACTIONS.fieldNames())
@@ -78,7 +79,8 @@ class Ingestion:
     @cached_property
     def lineups(self) -> DataFrame:
         cal = calendar.latest_calendar(self.fixtures)
-        return self.store.replace(ingest.ingest_lineups(self.bronze.lineups(), cal, self.landing), "match_lineups")
+        self.store.append(ingest.ingest_lineups(self.bronze.lineups(), cal, self.landing), "match_lineups")
+        return self.bronze.lineups()
 
     @cached_property
     def ledger_before(self) -> DataFrame:

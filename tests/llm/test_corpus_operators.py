@@ -177,6 +177,23 @@ def test_a_passage_is_found_wherever_it_stands(spark):
         assert [x for x in left if x not in shared] == [f"Lead {i}.{j}" for j in range(i)] + [f"End {i}."]
 
 
+def test_runs_of_short_lines_with_fifty_words_go_whole(spark):
+    texts, wanted = [], {}
+    for n in range(2, 9):
+        shared = [" ".join(f"run{n}.{j}.{k}" for k in range(-(-50 // n))) for j in range(n)]
+        for copy in range(4):
+            lead, end = ([f"{where} {n}.{copy}.{j} differs." for j in range(copy + 1)] for where in ("Lead", "End"))
+            wanted[len(texts)] = "\n".join(lead + (shared if copy == 0 else []) + end)
+            texts.append("\n".join(lead + shared + end))
+    assert {r.doc_id: r.text for r in line_chunks.drop_shared_chunks(documents(spark, texts)).collect()} == wanted
+
+
+def test_a_passage_does_not_repeat_itself(spark):
+    line = " ".join(f"word{i}" for i in range(25))
+    texts = ["\n".join([line] * 3), "\n".join(["Other.", line, "", "End."])]
+    assert [r.text for r in line_chunks.drop_shared_chunks(documents(spark, texts)).orderBy("doc_id").collect()] == texts
+
+
 def test_a_copied_document_becomes_empty(spark):
     text = "\n".join(PROSE[:30])
     found = [r.text for r in line_chunks.drop_shared_chunks(documents(spark, [text, text, text])).orderBy("doc_id").collect()]

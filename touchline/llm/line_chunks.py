@@ -2,10 +2,14 @@
 
 Each text is cut into chunks of lines.  A chunk ends where a hash over the last
 line hashes hits a fixed residue, so equal passages are cut alike wherever they
-stand.  A line of fifty words or more is a chunk of its own.  Chunks of several
-lines or fifty words that occur again are compared byte by byte, and all but
-their first occurrence in the corpus are removed.  A single short line goes only
-if it repeats too and stands between removed chunks, as in a copied document.
+stand.  A line of fifty words or more is a chunk of its own.  Chunks depend on
+the lines before them, so neighbouring lines are compared as well: from every
+line on, and up to every line, the fewest adjacent lines that reach fifty words
+form a window.  Windows cover each run of repeated lines that has fifty words.
+
+All but the first occurrence in the corpus of a window, or of a chunk of several
+lines, are removed.  A single short line goes only if it repeats too and stands
+between removed lines, as in a copied document.
 """
 
 from __future__ import annotations
@@ -56,10 +60,13 @@ def chunk_starts(lines: Column) -> Column:
     return let(marks, lambda m: F.filter(positions, lambda i: begins(m, i)))
 
 
-def chunks(text: Column) -> Column:
-    """Array of ``start``, ``n``, ``body`` and ``weak``: whether it is a single short line."""
+def chunks(lines: Column, words: Column) -> Column:
+    """Array of ``start``, ``n``, ``body`` and ``weak``: whether it is a single short line.
 
-    def cut(lines: Column, starts: Column) -> Column:
+    A line that is a window by itself is left out.
+    """
+
+    def cut(starts: Column) -> Column:
         def one(start: Column, k: Column) -> Column:
             n = F.coalesce(F.get(starts, k + 1), F.size(lines)) - start
             body = F.array_join(F.slice(lines, start + 1, n), "\n")
@@ -67,30 +74,70 @@ def chunks(text: Column) -> Column:
 
         return F.transform(starts, one)
 
-    whole = let(F.split(text, "\n", -1), lambda lines: let(chunk_starts(lines), lambda starts: cut(lines, starts)))
+    several = F.filter(let(chunk_starts(lines), cut), lambda c: (c["n"] > 1) | (F.get(words, c["start"]) < LONG_WORDS))
     return F.transform(
-        whole, lambda c: c.withField("weak", ~is_long(c["body"]) & ~F.trim(c["body"]).contains("\n"))
+        several, lambda c: c.withField("weak", ~is_long(c["body"]) & ~F.trim(c["body"]).contains("\n"))
     )
 
 
-def without(lines: Column, found: Column) -> Column:
-    """The text of ``lines`` without the repeated chunks ``found``, which are sorted."""
+def windows(lines: Column, words: Column) -> Column:
+    """The fewest adjacent lines with fifty words from each line on, and up to each line.
+
+    Any line of a repeated run with fifty words lies in a window within that
+    run.  Lines without words don't count, so a window has fifty others at most.
+    """
+
+    def reach(counts: Column) -> Column:
+        """How many of ``counts`` it takes, and their sum."""
+        none = F.struct(F.lit(0).alias("n"), F.lit(0).alias("sum"))
+        more = lambda x, c: F.struct((x["n"] + 1).alias("n"), (x["sum"] + c).alias("sum"))
+        return F.aggregate(counts, none, lambda x, c: F.when(x["sum"] < LONG_WORDS, more(x, c)).otherwise(x))
+
+    def window(filled: Column, first: Column, n: Column) -> Column:
+        start, last = F.get(filled, first), F.get(filled, first + n - 1)
+        body = F.array_join(F.transform(F.slice(filled, first + 1, n), lambda i: F.get(lines, i)), "\n")
+        return F.struct(start.alias("start"), (last - start + 1).alias("n"), body.alias("body"), F.lit(False).alias("weak"))
+
+    def both(filled: Column, counts: Column) -> Column:
+        def onward(i: Column) -> Column:
+            found = reach(F.slice(counts, i + 1, F.lit(LONG_WORDS)))
+            return let(found, lambda x: F.when(x["sum"] >= LONG_WORDS, window(filled, i, x["n"])))
+
+        def upto(i: Column) -> Column:
+            width = F.least(i + 1, F.lit(LONG_WORDS))
+            found = reach(F.reverse(F.slice(counts, i - width + 2, width)))
+            # If it takes the last line to reach fifty words, the first line's window is the same.
+            other = lambda x: (x["sum"] >= LONG_WORDS) & (x["sum"] - F.get(counts, i) >= LONG_WORDS)
+            return let(found, lambda x: F.when(other(x), window(filled, i - x["n"] + 1, x["n"])))
 
-    def goes(c: Column, k: Column) -> Column:
-        before, after = F.get(found, k - 1), F.get(found, k + 1)
-        end = c["start"] + c["n"]
-        touches = (before["start"] + before["n"] == c["start"]) & ~before["weak"]
-        follows = (after["start"] == end) & ~after["weak"]
-        no, first, last = F.lit(False), c["start"] == 0, end == F.size(lines)
-        inside = (first | F.coalesce(touches, no)) & (last | F.coalesce(follows, no)) & ~(first & last)
-        return ~c["weak"] | inside
+        return F.array_compact(F.concat(F.transform(counts, lambda _, i: onward(i)), F.transform(counts, lambda _, i: upto(i))))
 
-    def between(gone: Column) -> Column:
-        stops = F.concat(F.transform(gone, lambda c: c["start"]), F.array(F.size(lines)))
-        ends = F.concat(F.array(F.lit(0)), F.transform(gone, lambda c: c["start"] + c["n"]))
-        return F.flatten(F.zip_with(ends, stops, lambda end, stop: F.slice(lines, end + 1, stop - end)))
+    filled = F.filter(F.transform(words, lambda n, i: F.when(n > 0, i)), lambda i: i.isNotNull())
+    return let(filled, lambda f: let(F.filter(words, lambda n: n > 0), lambda counts: both(f, counts)))
 
-    return F.array_join(let(F.filter(found, goes), between), "\n")
+
+def passages(text: Column) -> Column:
+    """All chunks and windows of a text, with a ``digest`` in place of the body."""
+    words = lambda lines: F.transform(lines, lambda line: F.regexp_count(line, F.lit(r"\S+")))
+    found = let(F.split(text, "\n", -1), lambda x: let(words(x), lambda w: F.concat(chunks(x, w), windows(x, w))))
+    return F.transform(
+        found, lambda c: F.struct(c["start"], c["n"], c["weak"], F.unhex(F.sha2(c["body"], 256)).alias("digest"))
+    )
+
+
+def without(lines: Column, found: Column) -> Column:
+    """The text of ``lines`` without the repeated passages ``found``."""
+    strong, weak = F.filter(found, lambda c: ~c["weak"]), F.filter(found, lambda c: c["weak"])
+    gone = F.flatten(F.transform(strong, lambda c: F.sequence(c["start"], c["start"] + c["n"] - 1)))
+
+    def rest(gone: Column) -> Column:
+        after = F.transform(F.concat(F.array(F.lit(-1)), gone), lambda i: i + 1)
+        before = F.transform(F.concat(gone, F.array(F.size(lines))), lambda i: i - 1)
+        inside = F.array_intersect(F.array_intersect(F.transform(weak, lambda c: c["start"]), after), before)
+        lost = F.when(F.size(gone) > 0, F.concat(gone, inside)).otherwise(gone)
+        return F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), lost)
+
+    return F.array_join(F.transform(let(F.array_distinct(gone), rest), lambda i: F.get(lines, i)), "\n")
 
 
 def keyed(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
@@ -101,34 +148,34 @@ def keyed(docs: DataFrame, text: str, doc_id: str) -> DataFrame:
 
 
 def shared_chunks(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``id``, ``mark``, ``start``, ``n`` and ``weak`` of every chunk that repeats an earlier one.
+    """``id``, ``mark``, ``start``, ``n`` and ``weak`` of every passage that repeats an earlier one.
 
     The first occurrence is that with the least id and position; documents
-    without an id come first.
+    without an id come first.  What overlaps it is no repetition.
     """
-    found = keyed(docs, text, doc_id).select("id", "mark", F.explode(chunks(F.col("body"))).alias("c"))
-    found = found.select("id", "mark", "c.*", F.xxhash64("c.body").alias("hash"))
-    repeated = cut_lineage(found.groupBy("hash").agg(F.count("*").alias("times")).filter("times > 1").select("hash"))
-    # Only texts whose hash repeats are compared; equal hashes alone prove nothing.
-    again = cut_lineage(found.join(repeated, "hash", "left_semi"))
-    # Stored, so that the join can split the occurrences of a very common chunk.
-    first = cut_lineage(again.groupBy("hash", "body").agg(F.min(F.struct("id", "mark", "start")).alias("first")))
+    found = keyed(docs, text, doc_id).select("id", "mark", F.explode(passages(F.col("body"))).alias("c")).select("id", "mark", "c.*")
+    place = F.struct("id", "mark", "start", "n")
+    # Stored, so that the join can split the occurrences of a very common passage.
+    first = cut_lineage(
+        found.groupBy("digest").agg(F.count("*").alias("times"), F.min(place).alias("first")).filter("times > 1").drop("times")
+    )
+    own = F.col("id").eqNullSafe(F.col("first.id")) & F.col("mark").eqNullSafe(F.col("first.mark"))
     return (
-        again.join(first, ["hash", "body"])
-        .filter(~F.struct("id", "mark", "start").eqNullSafe(F.col("first")))
+        found.join(first, "digest")
+        .filter(~(own & (F.col("start") < F.col("first.start") + F.col("first.n"))))
         .select("id", "mark", "start", "n", "weak")
     )
 
 
 def drop_shared_chunks(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
-    """``docs`` with repeated chunks cut from ``text``; every row stays.
+    """``docs`` with repeated passages cut from ``text``; every row stays.
 
-    A text that consists of repeated chunks alone becomes empty, a NULL text
+    A text that consists of repeated passages alone becomes empty, a NULL text
     stays NULL.  Rows equal in id and text count as one document.
     """
     removed = shared_chunks(docs, text, doc_id).distinct()
     removed = removed.groupBy(F.col("id").alias("of"), F.col("mark").alias("of_mark")).agg(
-        F.sort_array(F.collect_list(F.struct("start", "n", "weak"))).alias("found")
+        F.collect_list(F.struct("start", "n", "weak")).alias("found")
     )
     rows = keyed(docs, text, doc_id).select("id", "mark", "row")
     joined = rows.join(removed, (F.col("mark") == F.col("of_mark")) & F.col("id").eqNullSafe(F.col("of")), "left")

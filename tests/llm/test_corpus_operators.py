@@ -295,6 +295,14 @@ def test_equal_samples_estimate_the_generalised_jaccard_similarity():
     assert abs(np.mean(errors)) < 0.02 and np.abs(errors).max() < 0.17
 
 
+def test_single_shingles_of_long_texts_keep_their_weight():
+    shared = [f"shared{i}" for i in range(100)] * 200
+    a, b = ([f"{name}{i}" for i in range(120_000)] + shared for name in "ab")
+    x, y = (Counter(tuple(w[i : i + 5]) for i in range(len(w) - 4)) for w in (a, b))
+    exact = (x & y).total() / (x | y).total()
+    assert abs(fingerprints.likeness(*(fingerprints.signature(" ".join(w).encode()) for w in (a, b))) - exact) < 0.1
+
+
 # Quality
 
 

@@ -21,20 +21,34 @@ from pyspark.sql import types as T
 SHINGLE_WORDS = 5
 SAMPLES = 128
 SEED = 8
-#: Shingles draw their numbers from so many prepared rows.  Two that share a
-#: row compete by their hashes; they are never taken for each other.
-ROWS = 1 << 14
+#: Shingles that are looked at together, which bounds the memory of a long text.
+BLOCK, REPEATED_BLOCK = 4096, 512
+#: Each sample hashes the shingles by a multiplier of its own.
+MULTIPLIERS = np.random.default_rng(SEED).integers(0, 1 << 63, SAMPLES, np.uint64)[:, None] * np.uint64(2) + np.uint64(1)
 
 
-@lru_cache(maxsize=1)
-def draws(samples: int = SAMPLES, seed: int = SEED) -> tuple[np.ndarray, ...]:
-    """Per row and sample: r and ln c with gamma(2, 1) distributed r and c, and uniform b."""
-    random = np.random.default_rng(seed)
-    shape = (ROWS, samples)
-    r, c = random.gamma(2.0, size=shape), random.gamma(2.0, size=shape)
-    b = random.random(shape)
-    single = np.log(c) + r * b - r  # what a weight of one comes to
-    return tuple(x.astype(np.float32) for x in (r, np.log(c), b, single))
+def exponential(hashes: np.ndarray, turn: int = 0) -> np.ndarray:
+    """Exponentially distributed numbers, which grow with the hashes at turn 0 and are independent at others."""
+    if turn:
+        hashes = (hashes ^ (hashes >> np.uint64(32))) * np.uint64((0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)[turn - 1])
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return -np.log1p(-((hashes >> np.uint64(11)).astype(np.float64) + 0.5) * 2.0**-53)
+
+
+def weighted_scores(hashes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Score and step of shingles by their weights.
+
+    With gamma(2, 1) distributed r and c and uniform b, a weight of one scores
+    c exp(r b - r), which is exponentially distributed.  So the score of weight
+    one is drawn first, and c, r and b are drawn to fit it.
+    """
+    single = exponential(hashes)
+    c = single + exponential(hashes, 1)
+    apart = np.log(c / single)
+    r = apart + exponential(hashes, 2)
+    b = 1 - apart / r
+    step = np.floor(np.log(weights) / r + b)
+    return c * np.exp(-r * (step - b) - r), step
 
 
 def weighted_shingles(text: bytes, words_each: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -56,23 +70,23 @@ def signature(text: bytes) -> np.ndarray:
     shingles, weights = weighted_shingles(text)
     if not len(shingles):
         return np.zeros(SAMPLES, np.uint16)
-    r, ln_c, b, single = draws()
-    rows = (shingles >> np.uint64(50)).astype(np.int64)
-    least, chosen = np.full(SAMPLES, np.inf, np.float32), np.zeros(SAMPLES, np.int64)
-    for start in range(0, len(rows), 4096):  # bounds the memory that a long text takes
-        part, weight = rows[start : start + 4096], weights[start : start + 4096]
-        score = single[part]
-        if len(often := np.flatnonzero(weight > 1)):
-            of = part[often]
-            t = np.floor(np.log(weight[often])[:, None] / r[of] + b[of])
-            score[often] = ln_c[of] - r[of] * (t - b[of]) - r[of]
-        best = score.argmin(axis=0)
-        found = score[best, np.arange(SAMPLES)]
-        better = found < least
-        least[better], chosen[better] = found[better], best[better] + start
-    of = rows[chosen], np.arange(SAMPLES)
-    step = np.floor(np.log(weights[chosen]) / r[of] + b[of]).astype(np.uint64)
-    mixed = (shingles[chosen] ^ (step + np.uint64(1))) * np.uint64(0xC2B2AE3D27D4EB4F)
+    once, often = shingles[weights == 1], np.flatnonzero(weights > 1)
+    every = np.arange(SAMPLES)
+    lowest, chosen = np.full(SAMPLES, 2**64 - 1, np.uint64), np.zeros(SAMPLES, np.uint64)
+    for start in range(0, len(once), BLOCK):
+        part = once[start : start + BLOCK]
+        hashes = MULTIPLIERS * part
+        best = hashes.argmin(axis=1)
+        better = (found := hashes[every, best]) < lowest
+        lowest[better], chosen[better] = found[better], part[best[better]]
+    least, step = exponential(lowest) if len(once) else np.full(SAMPLES, np.inf), np.zeros(SAMPLES)
+    for start in range(0, len(often), REPEATED_BLOCK):
+        at = often[start : start + REPEATED_BLOCK]
+        scores, steps = weighted_scores(MULTIPLIERS * shingles[at], weights[at])
+        best = scores.argmin(axis=1)
+        better = (found := scores[every, best]) < least
+        least[better], chosen[better], step[better] = found[better], shingles[at[best[better]]], steps[every, best][better]
+    mixed = (chosen ^ (step.astype(np.uint64) + np.uint64(1))) * np.uint64(0xC2B2AE3D27D4EB4F)
     return (mixed >> np.uint64(48)).astype(np.uint16)
 
 

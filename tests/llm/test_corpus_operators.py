@@ -79,6 +79,16 @@ def test_article_without_what_surrounds_it():
     )
 
 
+def test_an_article_keeps_its_introduction_and_quotations():
+    lines = [f"Paragraph {i} is long enough to count as prose, with hardly any tags in its text." for i in range(10)]
+    html = [f"<p>{x}</p>" for x in lines]
+    page = "<body><div>{}<{tag}>{}</{tag}></div></body>"
+    for tag in ("div", "blockquote"):
+        assert html_text.main_text(page.format("".join(html[:2]), "".join(html[2:]), tag=tag)) == " ".join(lines)
+    short = page.format("<p>Ok.</p>", "".join(html), tag="blockquote")
+    assert html_text.main_text(short) == " ".join(["Ok.", *lines])
+
+
 def test_broken_pages():
     assert html_text.main_text("") == ""
     assert html_text.main_text("no tags") == "no tags"

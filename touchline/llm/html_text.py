@@ -6,7 +6,8 @@ over by their tags and attributes.  Prose has much text for few tags, so each
 line gets its ratio of text to tags, the ratios are smoothed by a Gaussian over
 neighbouring lines, and lines above a threshold form the content region.  The
 article is the innermost element that holds most of that region's text, with all
-its lines: short paragraphs and headings belong to it as well.
+its lines: short paragraphs and headings belong to it as well.  What the region
+has outside that element stays too, unless the page marks its article by a tag.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ SKIPPED = frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 SECTIONS = frozenset("article blockquote body center div main section table tbody td tr".split())
 SKIPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+#: Sections that are a part of an article, never the whole.
+PARTS = frozenset("blockquote table tbody td tr".split())
 #: Parts of class names and ids that mark an element as no part of the article.
 SKIPPED_NAMES = frozenset(
     "ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
@@ -98,7 +101,7 @@ class PageReader(HTMLParser):
             return
         _, over, section = self.open[-1] if self.open else ("", False, 0)
         over = over or self.passed_over(tag, attrs)
-        if tag in SECTIONS and not over:
+        if tag in SECTIONS - PARTS and not over:
             self.sections.append((section, tag))
             section = len(self.sections) - 1
         self.open.append((tag, over, section))
@@ -159,7 +162,8 @@ def main_text(html: str) -> str:
     inside = [False] * len(reader.sections)
     for i, (parent, _) in enumerate(reader.sections):
         inside[i] = i == article or (parent >= 0 and inside[parent])
-    return " ".join(text for text, _, section in reader.lines if inside[section])
+    marked = reader.sections[article][1] in ("article", "main")
+    return " ".join(text for (text, _, section), chosen in zip(reader.lines, content) if inside[section] or chosen and not marked)
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:

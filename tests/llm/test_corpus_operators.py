@@ -89,6 +89,17 @@ def test_an_article_keeps_its_introduction_and_quotations():
     assert html_text.main_text(short) == " ".join(["Ok.", *lines])
 
 
+def test_wrappers_named_after_what_is_beside_them():
+    text = "This paragraph is long enough to count as prose, with hardly any tags in its text."
+    aside = '<div class="sidebar"><a href="/">More</a> to read</div>'
+    for name in ("content-sidebar-wrap", "layout-sidebar-right", "post category-social-media"):
+        for tag in ("article", "main", "div"):
+            page = f'<body><div class="{name}"><{tag}><p>{text}</p><p>{text}</p></{tag}>{aside}</div><p>Imprint</p></body>'
+            assert html_text.main_text(page).startswith(f"{text} {text}")
+            assert "More" not in html_text.main_text(page)
+        assert html_text.main_text(f'<article class="{name}"><p>{text}</p></article>') == text
+
+
 def test_broken_pages():
     assert html_text.main_text("") == ""
     assert html_text.main_text("no tags") == "no tags"

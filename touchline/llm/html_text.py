@@ -8,6 +8,9 @@ neighbouring lines, and lines above a threshold form the content region.  The
 article is the innermost element that holds most of that region's text, with all
 its lines: short paragraphs and headings belong to it as well.  What the region
 has outside that element stays too, unless the page marks its article by a tag.
+
+Names are weak evidence: a wrapper may be named after the sidebar beside it.  So
+an element is passed over by its name only if it doesn't hold the article.
 """
 
 from __future__ import annotations
@@ -53,22 +56,34 @@ THRESHOLD = 0.5
 MOST = 0.75
 
 
+def names_of(attrs: list[tuple[str, str | None]]) -> list[str]:
+    """Class names and id of an element."""
+    given = dict(attrs)
+    return f"{given.get('class') or ''} {given.get('id') or ''}".lower().split()
+
+
+def name_parts(attrs: list[tuple[str, str | None]]) -> set[str]:
+    parts = [re.split(r"[^a-z0-9]+", n) for n in names_of(attrs)]
+    return {x for p in parts if p[0] not in ABOUT_PAGE for x in p}
+
+
 class PageReader(HTMLParser):
     """Collects the lines of a page, with their tag counts and enclosing elements."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []  # tag, passed over, section it stands in
+        self.open: list[tuple[str, bool, int, int]] = []  # tag, passed over, section and named element it stands in
         self.counts: dict[str, int] = {}
         self.sections: list[tuple[int, str]] = [(-1, "")]  # parent and tag of each
-        self.lines: list[tuple[str, int, int]] = []  # text, tags, section
-        self.text: list[str] = []
+        self.named: list[tuple[int, set[str]]] = [(-1, set())]  # parent of each, and which of article and main it holds
+        self.lines: list[tuple[list[tuple[str, int]], int, int]] = []  # texts with their named elements, tags, section
+        self.text: list[tuple[str, int]] = []
         self.tags = 0
 
     def end_line(self) -> None:
         if self.text:
-            if line := " ".join("".join(self.text).split()):
-                self.lines.append((line, self.tags, self.open[-1][2] if self.open else 0))
+            if any(text.strip() for text, _ in self.text):
+                self.lines.append((self.text, self.tags, self.open[-1][2] if self.open else 0))
                 self.tags = 0
             self.text = []
 
@@ -87,11 +102,7 @@ class PageReader(HTMLParser):
             return False
         if given.get("role") in SKIPPED_ROLES:
             return True
-        names = f"{given.get('class') or ''} {given.get('id') or ''}".lower().split()
-        if tag == "article":
-            return "comment" in names
-        parts = [re.split(r"[^a-z0-9]+", n) for n in names]
-        return any(p[0] not in ABOUT_PAGE and not SKIPPED_NAMES.isdisjoint(p) for p in parts)
+        return tag == "article" and "comment" in names_of(attrs)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
@@ -99,14 +110,27 @@ class PageReader(HTMLParser):
             self.end_line()
         if tag in VOID:
             return
-        _, over, section = self.open[-1] if self.open else ("", False, 0)
+        _, over, section, named = self.open[-1] if self.open else ("", False, 0, 0)
         over = over or self.passed_over(tag, attrs)
+        if not over and tag not in ("html", "body", "header"):
+            parts = name_parts(attrs)
+            if tag in ("article", "main"):
+                if tag == "main" or parts.isdisjoint(("comment", "comments")):
+                    self.note(named, tag)
+            elif not SKIPPED_NAMES.isdisjoint(parts):
+                self.named.append((named, set()))
+                named = len(self.named) - 1
         if tag in SECTIONS - PARTS and not over:
             self.sections.append((section, tag))
             section = len(self.sections) - 1
-        self.open.append((tag, over, section))
+        self.open.append((tag, over, section, named))
         self.counts[tag] = self.counts.get(tag, 0) + 1
 
+    def note(self, named: int, tag: str) -> None:
+        while named >= 0 and tag not in self.named[named][1]:
+            self.named[named][1].add(tag)
+            named = self.named[named][0]
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID and tag in ("svg", "path", "g", "use"):
@@ -124,7 +148,39 @@ class PageReader(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open or not self.open[-1][1]:
-            self.text.append(data)
+            self.text.append((data, self.open[-1][3] if self.open else 0))
+
+    def lines_in(self, kept: list[bool]) -> list[tuple[str, int, int]]:
+        """Text, tags and section of each line; tags of lines that go count for the next."""
+        found, before = [], 0
+        for texts, tags, section in self.lines:
+            before += tags
+            if line := " ".join("".join(text for text, named in texts if kept[named]).split()):
+                found.append((line, before, section))
+                before = 0
+        return found
+
+    def article_lines(self) -> list[tuple[str, int, int]]:
+        """The lines without those of named elements that don't hold the article.
+
+        An element holds it if there is a main element within, most of the
+        text in regions with few tags, or an article with more such text than
+        all that stands outside named elements.
+        """
+        whole = self.lines_in([True] * len(self.named))
+        if len(self.named) == 1 or not whole:
+            return whole
+        held = [0] * len(self.named)
+        for (texts, _, _), chosen in zip(self.lines, content_lines(whole)):
+            for text, named in texts:
+                held[named] += len(text.strip()) * bool(chosen)
+        total, outside = sum(held), held[0]
+        for i in range(len(held) - 1, 0, -1):  # children come after their parents
+            held[self.named[i][0]] += held[i]
+        kept = [True]
+        for (parent, tags), h in zip(self.named[1:], held[1:]):
+            kept.append(kept[parent] and ("main" in tags or h >= MOST * total or "article" in tags and h > outside))
+        return self.lines_in(kept) or whole
 
 
 def content_lines(lines: list[tuple[str, int, int]]) -> np.ndarray:
@@ -142,11 +198,11 @@ def main_text(html: str) -> str:
     reader.feed(html)
     reader.close()
     reader.end_line()
-    if not reader.lines:
+    if not (lines := reader.article_lines()):
         return ""
-    content = content_lines(reader.lines)
+    content = content_lines(lines)
     held = [0] * len(reader.sections)
-    for (text, _, section), chosen in zip(reader.lines, content):
+    for (text, _, section), chosen in zip(lines, content):
         held[section] += len(text) * bool(chosen)
     total = sum(held)
     for i in range(len(held) - 1, 0, -1):  # children come after their parents
@@ -163,7 +219,7 @@ def main_text(html: str) -> str:
     for i, (parent, _) in enumerate(reader.sections):
         inside[i] = i == article or (parent >= 0 and inside[parent])
     marked = reader.sections[article][1] in ("article", "main")
-    return " ".join(text for (text, _, section), chosen in zip(reader.lines, content) if inside[section] or chosen and not marked)
+    return " ".join(text for (text, _, section), chosen in zip(lines, content) if inside[section] or chosen and not marked)
 
 
 def extract(pages: DataFrame, html: str = "html") -> DataFrame:

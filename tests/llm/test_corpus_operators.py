@@ -360,6 +360,14 @@ def test_weak_parts_count_only_together():
     ]
 
 
+def test_short_passwords_link_within_their_section():
+    for gap in (" ", "\n" + "Some words between. " * 40 + "\n"):
+        parts = ["user=admin", "password=hunter2", "HOST=db.example.com"]
+        text = gap.join(parts)
+        assert [text[s:e] for s, _, e in secrets.scan(text.encode())] == parts
+    assert secrets.scan(b"user=admin\n\npassword=hunter2\n\nhost=db.example.com") == []
+
+
 def test_strong_parts_by_form():
     text = 'PassWord="abcdefghijkl" token=password: aaaaaaaaaaaa AKIA0123456789ABCD 0123456789abcdef 0123456789abcde'
     assert [(k, text[s:e]) for s, k, e in secrets.scan(text.encode())] == [

@@ -2,14 +2,14 @@
 
 Some strings are secrets by their form alone: assigned passwords and tokens,
 access key ids, long hex runs.  Others are weak signs: a user name, a host, a
-mixed run of letters and digits.  A weak part is reported only where parts that
-complete it stand near by in the same section of the text.
+short password, a mixed run of letters and digits.  A weak part is reported only
+where parts that complete it stand in the same section of the text.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,10 +36,13 @@ IDENTIFIER = re.compile(
     re.IGNORECASE | re.ASCII,
 )
 IDENTIFIER_WORDS = (b"user", b"login", b"client", b"account", b"access")
-SECRET = re.compile(r"(?<![\w+/=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[\w+/=-]{20,}", re.ASCII)
-ENDPOINT = re.compile(r"""[a-zA-Z][a-zA-Z0-9+.-]{1,20}://[^\s"'<>]+|(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[\w.:-]{4,}""", re.ASCII)
-#: Characters between parts that may belong together.  A blank line parts sections.
-REACH = 300
+SECRET = re.compile(
+    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[^\s"'<>,;&]+"""
+    r"|(?<![\w+/=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[\w+/=-]{20,}",
+    re.ASCII,
+)
+ENDPOINT = re.compile(r"""[a-zA-Z][a-zA-Z0-9+.-]{1,20}://[^\s"'<>]+|(?i:host|server|endpoint)["']?\x20*[:=]\x20*["']?[\w.:-]{4,}""", re.ASCII)
+#: A blank line parts sections.
 BLANK = re.compile(r"\n[^\S\n]*\n")
 
 HEX_BYTES = re.compile(HEX.pattern.encode())
@@ -55,25 +58,9 @@ def strong_spans(text: str, low: bytes) -> list[tuple[int, str, int]]:
     return found + [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
 
 
-class Near:
-    """Tells whether any of some spans, none within another, lies near a given one."""
-
-    def __init__(self, spans: list[tuple[int, str, int]], sections: list[int]):
-        self.spans, self.sections = sorted(spans), sections
-        self.starts = [s[0] for s in self.spans]
-
-    def to(self, span: tuple[int, str, int]) -> bool:
-        section = bisect_left(self.sections, span[0])
-        i = bisect_left(self.starts, span[0])
-        return any(
-            max(start - span[2], span[0] - end) <= REACH and bisect_left(self.sections, start) == section
-            for start, _, end in self.spans[max(i - 1, 0) : i + 1]
-        )
-
-
 def linked_spans(text: str, strong: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
-    """Weak parts whose complements stand near: an identifier and a secret need
-    each other, an endpoint needs both."""
+    """Weak parts with their complements in the same section: an identifier and a
+    secret need each other, an endpoint needs both."""
     taken = sorted((s, e) for s, _, e in strong)
     starts = [s for s, _ in taken]
 
@@ -81,14 +68,17 @@ def linked_spans(text: str, strong: list[tuple[int, str, int]]) -> list[tuple[in
         spans = [(m.start(), kind, m.end()) for m in pattern.finditer(text)]
         return [s for s in spans if all(e <= s[0] or b >= s[2] for b, e in taken[max(bisect_left(starts, s[0]) - 2, 0) : bisect_left(starts, s[2])])]
 
-    identifiers, secrets = free(IDENTIFIER, "identifier"), free(SECRET, "secret")
+    identifiers = free(IDENTIFIER, "identifier")
+    secrets = [s for s in free(SECRET, "secret") if text[s[2] - 1] != ":"]  # else the name of another value
     sections = [m.end() for m in BLANK.finditer(text)]
-    near_identifier = Near(identifiers + [s for s in strong if s[1] == "access"], sections)
-    near_secret = Near(secrets + [s for s in strong if s[1] != "access"], sections)
+    section = lambda span: bisect_right(sections, span[0])
+    with_identifier = {section(s) for s in identifiers + [s for s in strong if s[1] == "access"]}
+    with_secret = {section(s) for s in secrets + [s for s in strong if s[1] != "access"]}
+    with_both = with_identifier & with_secret
     return (
-        [s for s in identifiers if near_secret.to(s)]
-        + [s for s in secrets if near_identifier.to(s)]
-        + [s for s in free(ENDPOINT, "endpoint") if near_identifier.to(s) and near_secret.to(s)]
+        [s for s in identifiers if section(s) in with_secret]
+        + [s for s in secrets if section(s) in with_identifier]
+        + [s for s in free(ENDPOINT, "endpoint") if section(s) in with_both]
     )
 
 

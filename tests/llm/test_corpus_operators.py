@@ -290,6 +290,18 @@ def test_pseudonyms_keep_form_and_validity(spark):
     assert all(0 <= int(o) < 256 for o in new[5].split("."))
 
 
+def test_phones_of_all_countries_and_days_before_months(spark):
+    values = ["+1 (017) 555-7713", "(017) 555-7713", "+33 1 23 45 67 89", "+33123456789", "+49 (0)30 1234567", "+34 912-345-678", "(030) 1234567",
+              "25/12/1980", "31/01/1999"]
+    found = pseudonyms_of(spark, [f"See {v}, or not." for v in values])
+    new = [f.removeprefix("See ").removesuffix(", or not.") for f in found]
+    for old, now in zip(values, new):
+        assert old != now and re.sub(r"\d", "9", old) == re.sub(r"\d", "9", now)
+    assert new[0] == "+1 " + new[1] and new[2].replace(" ", "") == new[3]
+    assert [n[:3] for n in new[2:6]] == ["+33", "+33", "+49", "+34"]
+    assert all(int(n[:2]) > 12 and 1 <= int(n[3:5]) <= 12 for n in new[7:])
+
+
 def test_invalid_numbers_stay(spark):
     values = ["4337166598464398", "000-12-3456", "300.1.1.1", "2021-02-30", "12345", "a1b2-c3"]
     assert pseudonyms_of(spark, values) == values

@@ -21,7 +21,12 @@ ROUNDS = 8
 
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,24}(?![\w-])"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
-PHONE = r"(?<![\w.])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?![\w-])"
+#: Ten digits with or without a 1 before them, a country code after a plus, or an area code in brackets.
+PHONE = (
+    r"(?<![\w.])(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
+    r"|\+[1-9](?:[ ./()-]{0,3}\d){6,14}|\(\d{2,5}\)(?:[ ./-]?\d){5,10})(?![\w-])"
+)
+COUNTRY = r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 SSN = r"(?<![\w.-])\d{3}-\d{2}-\d{4}(?![\w-])"
 ADDRESS = r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?![\w]|\.\d)"
 DATE = r"(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-])"
@@ -85,7 +90,7 @@ def luhn(number: Column) -> Column:
 
 def laid_out(value: Column, new: Column) -> Column:
     """The digits ``new`` in place of those of ``value``, between the same separators."""
-    nth = lambda i: F.length(F.regexp_replace(F.left(value, i + 1), "[ -]", ""))
+    nth = lambda i: F.length(F.regexp_replace(F.left(value, i + 1), r"\D", ""))
     chars = F.split(value, "(?!^)(?!$)")
     return F.array_join(F.transform(chars, lambda c, i: F.when(c.rlike("[0-9]"), F.substr(new, nth(i), F.lit(1))).otherwise(c)), "")
 
@@ -104,15 +109,26 @@ def card(value: Column, key: str) -> Column:
 
 
 def phone(value: Column, key: str) -> Column:
-    """A country code stays; area and exchange codes begin with 2 to 9."""
-    bare = F.right(F.regexp_replace(value, r"\D", ""), F.lit(10))
-    parts = longs(digits(bare, 1, 3) - 200, digits(bare, 4, 3) - 200, digits(bare, 7, 4))
-    form = r"^(.*?)\d{3}(\D+)\d{3}(\D)\d{4}$"
-    gap = lambda i: F.regexp_extract(value, form, i)
-    return let(
-        permute(parts, longs(800, 800, 10_000), key + "phone"),
-        lambda p: F.concat(gap(1), padded(p[0] + 200, 3), gap(2), padded(p[1] + 200, 3), gap(3), padded(p[2], 4)),
-    )
+    """A country code stays.  Area and exchange codes of ten digits keep to 2 to 9, or to 0 and 1, at their start."""
+
+    def ten(bare: Column) -> Column:
+        area, exchange = digits(bare, 1, 3), digits(bare, 4, 3)
+        least = lambda code: F.when(code >= 200, 200).otherwise(0)
+        many = lambda code: F.when(code >= 200, 800).otherwise(200)
+        parts = longs(area - least(area), exchange - least(exchange), digits(bare, 7, 4))
+        return let(
+            permute(parts, longs(many(area), many(exchange), 10_000), key + "phone"),
+            lambda p: F.concat(padded(p[0] + least(area), 3), padded(p[1] + least(exchange), 3), padded(p[2], 4)),
+        )
+
+    def moved(bare: Column) -> Column:
+        abroad = value.startswith("+")
+        american = F.when(abroad, bare.rlike(r"^1\d{10}$")).otherwise(bare.rlike(r"^1?\d{10}$"))
+        code = F.when(american, F.left(bare, F.length(bare) - 10)).when(abroad, F.regexp_extract(bare, f"^(?:{COUNTRY})", 0)).otherwise("")
+        rest = F.substr(bare, F.length(code) + 1)
+        return F.concat(code, F.when(american, let(rest, ten)).otherwise(permute_characters(rest, key + "phone")))
+
+    return let(F.regexp_replace(value, r"\D", ""), lambda bare: let(moved(bare), lambda new: laid_out(value, new)))
 
 
 def ssn(value: Column, key: str) -> Column:
@@ -134,8 +150,14 @@ def address(value: Column, key: str) -> Column:
 
 
 def date(value: Column, key: str) -> Column:
-    """Another day of the same century.  Month comes first between slashes."""
-    day = F.coalesce(*[F.try_to_timestamp(value, F.lit(f)) for f in ("yyyy-MM-dd", "MM/dd/yyyy", "dd.MM.yyyy")]).cast("date")
+    """Another day of the same century.
+
+    Between slashes the month comes first, or the day if there is no such month.
+    The latter get a day after the 12th, so that they can't be read otherwise.
+    """
+    read = lambda *forms: F.coalesce(*[F.try_to_timestamp(value, F.lit(f)) for f in forms]).cast("date")
+    day_first = value.contains("/") & read("MM/dd/yyyy").isNull()
+    day = read("yyyy-MM-dd", "MM/dd/yyyy", "dd.MM.yyyy", "dd/MM/yyyy")
 
     def moved(day: Column) -> Column:
         start = F.make_date((F.floor(F.year(day) / 100) * 100).cast("int"), F.lit(1), F.lit(1))
@@ -147,9 +169,14 @@ def date(value: Column, key: str) -> Column:
         parts = permute(longs(F.floor(since / tall), since % tall), longs(wide, tall), key + "date")
         return let(parts, lambda p: F.date_add(start, (p[0] * tall + p[1]).cast("int")))
 
-    found = F.date_format(let(day, moved), "yyyy-MM-dd")
+    def moved_late(day: Column) -> Column:
+        """Moved on until it is after the 12th, as three days of five are."""
+        again = lambda d, _: F.when(F.dayofmonth(d) > 12, d).otherwise(let(d, moved))
+        return F.aggregate(F.sequence(F.lit(1), F.lit(100)), moved(day), again)
+
+    found = F.date_format(let(day, lambda d: F.when(day_first, moved_late(d)).otherwise(moved(d))), "yyyy-MM-dd")
     y, m, d = F.substring(found, 1, 4), F.substring(found, 6, 2), F.substring(found, 9, 2)
-    written = F.when(value.contains("-"), found).when(value.contains("/"), F.concat_ws("/", m, d, y)).otherwise(F.concat_ws(".", d, m, y))
+    written = F.when(value.contains("-"), found).when(day_first, F.concat_ws("/", d, m, y)).when(value.contains("/"), F.concat_ws("/", m, d, y)).otherwise(F.concat_ws(".", d, m, y))
     return F.when(day.isNotNull() & (F.year(day) > 0), written).otherwise(value)
 
 

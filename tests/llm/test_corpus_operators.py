@@ -253,6 +253,8 @@ def test_the_entry_in_force_on_the_day_decides(spark):
         ("http://bad.com/okay", "2024-02-01", True), ("http://good.bad.com/", "2024-02-01", False), ("http://notbad.com/", "2024-02-01", False),
         ("https://both.org", "2024-02-01", True), (None, "2024-02-01", False), ("http://bad.com/x", None, False), ("nonsense", "2024-02-01", False),
     ]
+    entries.append(("Caps.org/Ads", "2024-01-01", "block"))
+    captures += [("http://caps.org/Ads/1", "2024-02-01", True), ("http://caps.org/ads/1", "2024-02-01", False)]
     rows = [*captures, captures[1]]
     found = url_lists.judge(
         spark.createDataFrame(rows, "url string, fetched_at string, place boolean"),

@@ -45,12 +45,15 @@ def validity(entries: DataFrame) -> DataFrame:
     ``entries`` has ``pattern``, ``listed_on`` and ``verdict``: block, allow,
     or NULL to take the pattern off.  Of several entries for a pattern and
     day, block wins over allow and both over removal.  Months bound the
-    intervals that share a join key, however often a pattern changes.
+    intervals that share a join key, however often a pattern changes.  Case
+    counts in folders, not in hosts.
     """
     rank = F.when(F.col("verdict") == "block", 2).when(F.col("verdict") == "allow", 1).otherwise(0)
+    site = F.substring_index("pattern", "/", 1)
+    pattern = F.concat(F.lower(site), F.substr("pattern", F.length(site) + 1))
     days = (
         entries.filter("pattern is not null and listed_on is not null")
-        .groupBy(F.lower("pattern").alias("pattern"), F.col("listed_on").cast("date").alias("since"))
+        .groupBy(pattern.alias("pattern"), F.col("listed_on").cast("date").alias("since"))
         .agg(F.max(rank).alias("rank"))
     )
     until = F.expr("lead(since) over (partition by pattern order by since)")

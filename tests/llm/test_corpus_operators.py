@@ -396,4 +396,4 @@ def test_pipeline_ends_with_tokens(spark):
     import corpus_pipeline
 
     found = corpus_pipeline.run(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"))
-    assert dict(found.dtypes)["token_ids"] == "array<int>" and found.filter("size(token_ids) > 0").count() > 0
+    assert dict(found.dtypes)["token_ids"] == "array<int>" and found.filter("decoded <> ''").count() > 0 and found.filter("size(token_ids) > 0").count() > 0

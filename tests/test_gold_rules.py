@@ -203,20 +203,42 @@ def test_season_takes_very_many_goals(spark):
 
 
 def test_finishing_profile_by_hand(spark):
-    from touchline.operators import valuation
+    from touchline.operators import reports, valuation
 
     shots = spark.createDataFrame(
-        [(1, "goal", 0.1, 0.3), (1, "save", 0.2, 0.25), (1, "block", 0.5, 0.0), (1, None, 0.1, 0.0), (1, "miss", 0.31, 0.0)],
+        [(1, "goal", 0.1, 0.3), (1, "save", 0.2, 0.25), (1, "block", 0.5446, 0.0), (1, None, 0.1, 0.0), (1, "miss", 0.31, 0.0)],
         "player_id bigint, shot_type string, xg double, xgot double",
     )
     many = spark.range(11_000).select(F.lit(2).cast("bigint").alias("player_id"), F.lit("goal").alias("shot_type"), F.lit(0.5).alias("xg"), F.lit(0.75).alias("xgot"))
+    # Player 5 never shot; the lineup of match 2 is stored twice.
     lineups = spark.createDataFrame(
-        [(1, "A", "F", 1, 1, True, 90), (1, "A", "F", 2, 2, True, 90), (2, "B", "M", 1, 1, True, 90), (3, "C", "G", 1, 1, True, 90), (4, "D", "F", 1, 1, True, 89)],
+        [(1, "A", "F", 1, 1, True, 90), (1, "A", "F", 2, 2, True, 90), (1, "A", "F", 2, 2, True, 90), (2, "B", "M", 1, 1, True, 90),
+         (3, "C", "G", 1, 1, True, 90), (4, "D", "F", 1, 1, True, 89), (5, "E", "D", 1, 1, False, 95), (6, "F", None, 1, 1, True, 90)],
         "player_id bigint, player_name string, position string, round int, match_id bigint, is_starter boolean, minutes_played int",
     )
-    got = {r["player_id"]: r for r in valuation.finishing_profile(shots.union(many), lineups).collect()}
-    assert set(got) == {1, 2}
-    assert got[1]["sav_per_shot"] == pytest.approx((0.2 + 0.05 - 0.31) / 3, abs=1e-12)
-    assert (got[1]["shots_total"], got[1]["goals_total"], got[1]["finishing_skill_total"]) == (5, 1, -0.21)
-    assert got[1]["shots_p90"] == 2.5
+    profile = valuation.finishing_profile(shots.union(many), lineups)
+    got = {r["player_id"]: r for r in profile.collect()}
+    assert set(got) == {1, 2, 5}
+    one = got[1]
+    assert (one["matches_called"], one["starts"], one["total_minutes"]) == (2, 3, 270)
+    assert one["sav_total"] == pytest.approx(0.2 + 0.05 - 0.31, abs=1e-12)
+    assert one["sav_per_shot"] == pytest.approx((0.2 + 0.05 - 0.31) / 3, abs=1e-12)
+    assert (one["shots_total"], one["goals_total"], one["xg_total"], one["finishing_skill_total"]) == (5, 1, 1.2546, -0.2546)
+    assert (one["shots_p90"], one["sav_p90"]) == (1.667, -0.02)
     assert (got[2]["goals_total"], got[2]["finishing_skill_total"]) == (11_000, 5500.0)
+    assert {v for k, v in got[5].asDict().items() if k.startswith(("sav", "xg", "shots", "goals", "finishing"))} == {0}
+    best = reports.top_finishers(profile, k=2).collect()
+    assert [(r["player_id"], r["finishing_skill"]) for r in best] == [(2, 5500.0), (1, -0.25)]
+
+
+def test_profile_counts_each_match_once(spark):
+    from touchline.operators import valuation
+
+    actions = spark.createDataFrame(
+        [(1, "passes", "pass", 0.5)], "player_id bigint, event_category string, event_action_type string, xt_delta_adjusted double"
+    )
+    lineups = spark.createDataFrame(
+        [(1, "A", None, 1, 7, True, 60)] * 2, "player_id bigint, player_name string, position string, round int, match_id bigint, is_starter boolean, minutes_played int"
+    )
+    row = valuation.xt_profile(actions, lineups).first()
+    assert (row["matches_called"], row["starter"], row["total_minutes"], row["xt_pass_p90"]) == (1, 2, 120, 0.375)

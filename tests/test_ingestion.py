@@ -238,11 +238,27 @@ def test_late_arrivals(spark):
     assert [(r["response_id"], r["lag_seconds"]) for r in rows] == [(3, 1800.0)]
 
 
-@pytest.mark.parametrize("bad", ["[]", "null", "", "{"])
-def test_non_object_bodies_give_no_rows(spark, bad):
-    lz = _landing(spark, [dict(kind="calendar", round=1, body=bad), dict(kind="actions", match_id=1, player_id=1, body=bad)])
-    assert landing.parse_calendar_pages(lz).count() == 0
-    assert landing.parse_action_payloads(lz).count() == 0
+WHOLE = {
+    "calendar": '{"events": [{"id": 1}]}',
+    "lineups": '{"home": {"players": [{"player": {"id": 1}}]}}',
+    "actions": '{"passes": [{"outcome": true}]}',
+    "shots": '{"shotmap": [{"id": 1}]}',
+}
+PARSERS = {
+    "calendar": landing.parse_calendar_pages,
+    "lineups": landing.parse_lineup_payloads,
+    "actions": landing.parse_action_payloads,
+    "shots": landing.parse_shot_payloads,
+}
+
+
+@pytest.mark.parametrize("kind", WHOLE)
+def test_only_object_bodies_give_rows(spark, kind):
+    body = WHOLE[kind]
+    bad = ["[]", "null", "", "{", f"{body} xyz", f"{body}{body}", f"{body}, {body}", f"[{body}]"]
+    keys = dict(kind=kind, round=1, match_id=1, player_id=1)
+    assert PARSERS[kind](_landing(spark, [dict(**keys, body=b) for b in bad])).count() == 0
+    assert PARSERS[kind](_landing(spark, [dict(**keys, body=f" {body}\n")])).count() == 1
 
 
 def test_only_a_whole_json_object_counts(spark):

@@ -192,7 +192,7 @@ def repair(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
             F.coalesce(F.col(text), space).alias("text"),
         ).alias("t"),
     )
-    number = F.col("t.turn")
-    gaps = F.coalesce(F.max(number) - F.min(number) + 1 - F.count_distinct(number), F.lit(0))
-    gathered = rows.groupBy("conv_id").agg(gaps.cast("long").alias("gaps"), F.sort_array(F.collect_list("t")).alias("turns"))
-    return gathered.select("conv_id", "gaps", _repaired("turns").alias("r")).select("conv_id", "gaps", "r.*")
+    gathered = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list("t")).alias("turns"))
+    numbers = F.array_compact(F.array_distinct("turns.turn"))
+    gaps = F.coalesce(F.array_max(numbers) - F.array_min(numbers) + 1 - F.size(numbers), F.lit(0))
+    return gathered.select("conv_id", gaps.cast("long").alias("gaps"), _repaired("turns").alias("r")).select("conv_id", "gaps", "r.*")

@@ -24,6 +24,7 @@ from touchline.sources.landing import (
     has_action_rows,
     has_shot_rows,
     lineup_players,
+    parse_body,
     parse_shot_payloads,
     unique_responses,
 )
@@ -179,7 +180,7 @@ def calendar_pages(landing: DataFrame) -> DataFrame:
     keys = [*COMPETITION, "round"]
     cols = ["response_id", "http_status", "fetched_at", "body"]
     latest = latest_per_key(r, keys, [F.col("fetched_at"), F.col("response_id")], cols)
-    ev = F.from_json("body", CALENDAR_BODY)["events"]
+    ev = parse_body(CALENDAR_BODY)["events"]
     now = F.unix_seconds(F.col("fetched_at"))
 
     def future(e):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from touchline.functions.columns import COUNT, XG, count_if, exact, per_90, round_decimal, round_double
+from touchline.functions.columns import COUNT, XG, count_if, exact, per_90, round_double, safe_div
 from touchline.functions.threat import PITCH_LENGTH_M, metres
 from touchline.operators.gold import (
     ACTION_COUNT_METRICS,
@@ -124,13 +124,14 @@ def modal_position(lineups: DataFrame) -> DataFrame:
     )
 
 
-def squad_profile(lineups: DataFrame) -> DataFrame:
+def squad_profile(lineups: DataFrame, distinct_matches: bool = False) -> DataFrame:
     """Per player over all lineup rows: latest name, modal position, call-ups,
-    starts and minutes."""
+    starts and minutes.  With ``distinct_matches``, a lineup that is stored
+    twice counts as one call-up."""
     name = F.col("player_name")
     agg = lineups.groupBy("player_id").agg(
         F.max_by(name, F.when(name.isNotNull(), F.struct("round", "match_id", name))).alias("player_name"),
-        F.count("*").alias("matches_called"),
+        (F.count_distinct("match_id") if distinct_matches else F.count("*")).alias("matches_called"),
         count_if(F.col("is_starter") == F.lit(True)).alias("starts"),
         F.coalesce(F.sum("minutes_played"), F.lit(0)).cast("bigint").alias("total_minutes"),
     )
@@ -187,7 +188,7 @@ def xt_profile(valued: DataFrame, lineups: DataFrame, min_minutes: int = 90) ->
         aggs.append(count_if(test).alias(f"{count_name}_total"))
     aggs.append(F.sum(adj).alias("xt_total"))
     totals = valued.groupBy("player_id").agg(*aggs)
-    prof = squad_profile(lineups).withColumnRenamed("starts", "starter")
+    prof = squad_profile(lineups, distinct_matches=True).withColumnRenamed("starts", "starter")
     j = prof.join(totals, "player_id", "left")
     out = j
     for fam, _, _, count_name in XT_FAMILIES:
@@ -228,52 +229,34 @@ FINISHING_COLUMNS = [
 
 def finishing_profile(shots_silver: DataFrame, lineups: DataFrame, min_minutes: int = 90) -> DataFrame:
     """Shooting totals, goals minus xG, shooting added value and per-90 rates
-    for outfield players with at least ``min_minutes``."""
+    for outfield players with at least ``min_minutes``.
+
+    Shooting added value leaves out blocked shots and those of unknown type.
+    Totals are not rounded, so that what is rounded later is rounded once.
+    """
     xg, xgot = exact("xg", XG), exact("xgot", XG)
     st = F.col("shot_type")
-    unblocked = st.isNotNull() & (st != "block")
+    added = F.when(st != "block", xgot - xg)
     shots = shots_silver.groupBy("player_id").agg(
         F.count("*").alias("shots_total"),
         count_if(st == "goal").alias("goals_total"),
-        F.sum(xg).alias("_xg"),
-        F.sum(xgot).alias("_xgot"),
-        F.sum(xgot - xg).alias("_sav"),
-        (F.sum(F.when(unblocked, xgot - xg)).cast("double") / F.count(F.when(unblocked, xgot - xg))).alias("sav_per_shot"),
+        F.sum(xg).alias("xg_total"),
+        F.sum(xgot).alias("xgot_total"),
+        F.sum(added).alias("sav_total"),
+        F.count(added).alias("_valued"),
     )
-    prof = squad_profile(lineups)
-    j = prof.join(shots, "player_id", "left").withColumns(
+    sums = ["shots_total", "goals_total", "xg_total", "xgot_total", "sav_total"]
+    j = squad_profile(lineups, distinct_matches=True).join(shots, "player_id", "left")
+    j = j.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in sums}).withColumns(
         {
-            "shots_total": F.coalesce(F.col("shots_total"), F.lit(0)),
-            "goals_total": F.coalesce(F.col("goals_total"), F.lit(0)),
-            "_xg": F.coalesce(F.col("_xg"), F.lit(0).cast(XG)),
-            "_xgot": F.coalesce(F.col("_xgot"), F.lit(0).cast(XG)),
-            "_sav": F.coalesce(F.col("_sav"), F.lit(0).cast(XG)),
+            "finishing_skill_total": F.col("goals_total").cast(COUNT) - F.col("xg_total"),
+            "sav_per_shot": F.coalesce(safe_div("sav_total", "_valued"), F.lit(0.0)),
         }
     )
-    j = j.withColumn("_fin", F.col("goals_total").cast(COUNT) - F.col("_xg"))
-    m = "total_minutes"
-    out = j.select(
-        "player_id",
-        "player_name",
-        "position",
-        "matches_called",
-        "starts",
-        "total_minutes",
-        "sav_per_shot",
-        "shots_total",
-        round_double(per_90("shots_total", m), 3).alias("shots_p90"),
-        "goals_total",
-        round_double(per_90("goals_total", m), 3).alias("goals_p90"),
-        round_decimal("_xg", 3).alias("xg_total"),
-        round_double(per_90("_xg", m), 3).alias("xg_p90"),
-        round_decimal("_xgot", 3).alias("xgot_total"),
-        round_double(per_90("_xgot", m), 3).alias("xgot_p90"),
-        round_decimal("_fin", 3).alias("finishing_skill_total"),
-        round_double(per_90("_fin", m), 3).alias("finishing_skill_p90"),
-        round_decimal("_sav", 3).alias("sav_total"),
-        round_double(per_90("_sav", m), 3).alias("sav_p90"),
-    )
-    return out.filter((F.col("total_minutes") >= min_minutes) & (F.col("position") != "G"))
+    totals = [*sums, "finishing_skill_total"]
+    rates = {c.replace("_total", "_p90"): round_double(per_90(c, "total_minutes"), 3) for c in totals}
+    out = j.withColumns(rates).withColumns({c: F.col(c).cast("double") for c in totals if c not in ("shots_total", "goals_total")})
+    return out.filter((F.col("total_minutes") >= min_minutes) & (F.col("position") != "G")).select(*FINISHING_COLUMNS)
 
 
 ADJUSTED_PM_METRICS = ["xt_total", "xt_passes", "xt_carries"] + ACTION_COUNT_METRICS + [
@@ -398,7 +381,8 @@ SELECT match_id, player_id, event_category, event_action_type, outcome, is_long_
        CAST(d AS DOUBLE) AS xt_delta_signed, CAST(adj AS DOUBLE) AS xt_delta_adjusted
 FROM valued"""
 
-SQUAD_PROFILE_CTE = """
+def _squad_profile_cte(matches_called: str = "count(*)") -> str:
+    return f"""
 sp_modal AS (
     SELECT player_id, position FROM (
         SELECT player_id, position, row_number() OVER (PARTITION BY player_id ORDER BY c DESC, position ASC) AS rn
@@ -411,13 +395,16 @@ squad_profile AS (
         SELECT player_id,
                arg_max(player_name, struct_pack(r := coalesce(CAST(round AS BIGINT), -9223372036854775807),
                                                 m := match_id, v := player_name)) FILTER (WHERE player_name IS NOT NULL) AS player_name,
-               count(*) AS matches_called, count(*) FILTER (WHERE is_starter) AS starts,
+               {matches_called} AS matches_called, count(*) FILTER (WHERE is_starter) AS starts,
                CAST(coalesce(sum(minutes_played), 0) AS BIGINT) AS total_minutes
         FROM match_lineups GROUP BY player_id
     ) b LEFT JOIN sp_modal m ON b.player_id = m.player_id
 )"""
 
-SQUAD_PROFILE_SQL = f"WITH {SQUAD_PROFILE_CTE} SELECT * FROM squad_profile"
+# The player profiles count a match once, however often its lineup is stored.
+PLAYER_CTE = _squad_profile_cte("count(DISTINCT match_id)")
+
+SQUAD_PROFILE_SQL = f"WITH {_squad_profile_cte()} SELECT * FROM squad_profile"
 
 
 def _xt_profile_sql() -> str:
@@ -439,7 +426,7 @@ def _xt_profile_sql() -> str:
             cols.append("starts AS starter")
         else:
             cols.append(f"p.{c}" if c == "player_id" else c)
-    return f"""WITH {VALUED_CTE},{SQUAD_PROFILE_CTE},
+    return f"""WITH {VALUED_CTE},{PLAYER_CTE},
 totals AS (SELECT player_id, {", ".join(fams)} FROM valued GROUP BY player_id),
 joined AS (
     SELECT p.*, {", ".join(f"t.{c}" for c in ["xt_pass_total", "passes_total", "xt_carry_total", "carries_total",
@@ -470,26 +457,26 @@ def _finishing_sql() -> str:
     def p90(x: str) -> str:
         return _r3(f"CAST({x} AS DOUBLE) / total_minutes * 90.0")
 
-    return f"""WITH {SILVER_SHOTS_CTE.strip()},{SQUAD_PROFILE_CTE},
+    return f"""WITH {SILVER_SHOTS_CTE.strip()},{PLAYER_CTE},
 sh AS (
     SELECT player_id, count(*) AS shots_total, count(*) FILTER (WHERE shot_type = 'goal') AS goals_total,
         sum(CAST(xg AS DECIMAL(12,8))) AS xg, sum(CAST(xgot AS DECIMAL(12,8))) AS xgot,
-        sum(CAST(xgot AS DECIMAL(12,8)) - CAST(xg AS DECIMAL(12,8))) AS sav,
-        avg(CASE WHEN shot_type IS NOT NULL AND shot_type <> 'block'
-                 THEN CAST(CAST(xgot AS DECIMAL(12,8)) - CAST(xg AS DECIMAL(12,8)) AS DOUBLE) END) AS sav_mean
+        sum(CAST(xgot AS DECIMAL(12,8)) - CAST(xg AS DECIMAL(12,8))) FILTER (WHERE shot_type <> 'block') AS sav,
+        count(*) FILTER (WHERE shot_type <> 'block') AS valued
     FROM silver_shots GROUP BY player_id
 ),
 j AS (
     SELECT p.*, coalesce(s.shots_total, 0) AS shots_total, coalesce(s.goals_total, 0) AS goals_total,
-        coalesce(s.xg, 0) AS xg, coalesce(s.xgot, 0) AS xgot, coalesce(s.sav, 0) AS sav, s.sav_mean,
+        coalesce(s.xg, 0) AS xg, coalesce(s.xgot, 0) AS xgot, coalesce(s.sav, 0) AS sav,
+        CASE WHEN s.valued > 0 THEN CAST(s.sav AS DOUBLE) / s.valued ELSE 0 END AS sav_mean,
         coalesce(s.goals_total, 0) - coalesce(s.xg, 0) AS fin
     FROM squad_profile p LEFT JOIN sh s ON p.player_id = s.player_id
 )
 SELECT player_id, player_name, position, matches_called, starts, total_minutes, sav_mean AS sav_per_shot,
     shots_total, {p90("shots_total")} AS shots_p90, goals_total, {p90("goals_total")} AS goals_p90,
-    {_r3("xg")} AS xg_total, {p90("xg")} AS xg_p90, {_r3("xgot")} AS xgot_total, {p90("xgot")} AS xgot_p90,
-    {_r3("fin")} AS finishing_skill_total, {p90("fin")} AS finishing_skill_p90,
-    {_r3("sav")} AS sav_total, {p90("sav")} AS sav_p90
+    CAST(xg AS DOUBLE) AS xg_total, {p90("xg")} AS xg_p90, CAST(xgot AS DOUBLE) AS xgot_total, {p90("xgot")} AS xgot_p90,
+    CAST(fin AS DOUBLE) AS finishing_skill_total, {p90("fin")} AS finishing_skill_p90,
+    CAST(sav AS DOUBLE) AS sav_total, {p90("sav")} AS sav_p90
 FROM j WHERE total_minutes >= 90 AND position <> 'G'"""
 
 

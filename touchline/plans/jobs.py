@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import audits, calendar, gold, ingest, reports, silver, threat_fit, valuation
+from touchline.operators import audits, calendar, gold, ingest, reports, silver, similarity, threat_fit, valuation
 from touchline.sources import landing as landing_src
 from touchline.operators.ranking import approx_percent_ranks
 from touchline.plans import pipeline
@@ -305,6 +305,10 @@ def radar_profile(spark, root):
     return reports.radar_profile(c.scouting, ids)
 
 
+def similar_players(spark, root):
+    return similarity.similar_players(_chain(spark, root).scouting)
+
+
 def publish_team_reports(spark, root):
     """Every team's match log, squad sheet and scouting sheet are written, a
     team's lines together and in order; returns the index of their lines."""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
     BooleanType,
+    DataType,
     DoubleType,
     IntegerType,
     LongType,
@@ -124,17 +125,22 @@ def unique_responses(landing: DataFrame) -> DataFrame:
     return landing.dropDuplicates(["response_id"])
 
 
-def body_object(body: str | Column = "body") -> Column:
-    """The body as ``map<string,string>``; NULL when it is not one JSON object.
+def parse_body(schema: DataType = JSON_OBJECT, body: str | Column = "body") -> Column:
+    """The body in a declared form; NULL when it is not one JSON object.
 
     The parser stops after the first value, so the body is read as the only
     item of a list: text behind the closing brace then makes it invalid.
     """
     text = F.col(body) if isinstance(body, str) else body
-    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(JSON_OBJECT))
+    items = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(schema))
     return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
 
 
+def body_object(body: str | Column = "body") -> Column:
+    """The body as ``map<string,string>``; NULL when it is not one JSON object."""
+    return parse_body(JSON_OBJECT, body)
+
+
 def is_json_list(text: Column) -> Column:
     return F.coalesce(text.startswith("["), F.lit(False))
 
@@ -151,7 +157,7 @@ def successful(landing: DataFrame, kind: str) -> DataFrame:
 
 def calendar_events(pages: DataFrame) -> DataFrame:
     """One row per element of each page's ``events`` list, with the request keys."""
-    parsed = pages.withColumn("_b", F.from_json("body", CALENDAR_BODY))
+    parsed = pages.withColumn("_b", parse_body(CALENDAR_BODY))
     ev = parsed.select(
         "response_id", "tournament_id", "season_id", "round", "fetched_at", F.explode("_b.events").alias("e")
     )
@@ -187,7 +193,7 @@ def lineup_players(responses: DataFrame, null_statistics_minutes: int | None = 0
     explicit null value gives NULL; ``statistics: null`` gives
     ``null_statistics_minutes``.
     """
-    b = F.from_json("body", LINEUPS_BODY)
+    b = parse_body(LINEUPS_BODY)
     sides = F.array(
         F.struct(F.lit("home").alias("side"), b["home"]["players"].alias("players"), b["home"]["formation"].alias("formation")),
         F.struct(F.lit("away").alias("side"), b["away"]["players"].alias("players"), b["away"]["formation"].alias("formation")),
@@ -307,7 +313,7 @@ def drop_noise_columns(df: DataFrame, needles=NOISE_NEEDLES) -> DataFrame:
 
 def shot_items(responses: DataFrame) -> DataFrame:
     """One flat row per ``shotmap`` element, noise fields dropped by name."""
-    b = F.from_json("body", SHOTS_BODY)
+    b = parse_body(SHOTS_BODY)
     items = responses.select("response_id", "match_id", "fetched_at", F.explode(b["shotmap"]).alias("s"))
     flat = flatten_structs(items.select("response_id", "match_id", "fetched_at", "s.*"))
     return drop_noise_columns(flat)

@@ -91,7 +91,7 @@ def test_corrections_take_the_newest_version_with_rows(spark, tmp_path):
     assert set(map(tuple, first.collect())) == {
         ("lineups", 1, None, 1, 2, "changed"), ("lineups", 2, None, 1, 1, "same"), ("lineups", 4, None, 0, 1, "new"),
     }
-    stored = store.current("match_lineups").select("match_id", "round", "player_id", "minutes_played")
+    stored = pipeline.Bronze(spark, str(tmp_path), store).table("match_lineups").select("match_id", "round", "player_id", "minutes_played")
     assert _bag(stored) == Counter([(1, None, 7, 61), (1, None, 8, 29), (2, 3, 7, 90), (3, 3, 7, 90), (4, 9, 7, 90)])
 
 
@@ -99,11 +99,54 @@ def test_second_correction_changes_nothing(spark, root):
     store = TableStore(spark, scratch_path(spark, "corrections"))
     first = pipeline.apply_corrections(spark, root, store)
     assert {r["kind"] for r in first.filter("change = 'new'").collect()} == {"lineups", "actions", "shots"}
-    actions = _bag(store.current("match_actions"))
+    actions = _bag(pipeline.Bronze(spark, root, store).table("match_actions"))
     second = pipeline.apply_corrections(spark, root, store)
     assert {r["change"] for r in second.collect()} == {"same"}
     assert second.count() == first.count()
-    assert _bag(store.current("match_actions")) == actions
+    assert _bag(pipeline.Bronze(spark, root, store).table("match_actions")) == actions
+
+
+def test_builds_read_repaired_and_corrected_tables(spark, root):
+    store = TableStore(spark, scratch_path(spark, "whole-run"))
+    bronze = pipeline.Bronze(spark, root, store)
+    pipeline.ingest_run(spark, root, store)
+    ingested = bronze.lineups().count()
+    assert ingested > Tables(spark, root).match_lineups.count()
+    removed = pipeline.repair_replays(spark, root, store).filter("table_name = 'match_lineups'")
+    removed = removed.agg(F.sum(F.col("rows_before") - F.col("rows_after"))).first()[0]
+    assert removed > 0 and bronze.lineups().count() == ingested - removed
+    pipeline.apply_corrections(spark, root, store)
+    lineups, actions = bronze.lineups(), _bag(bronze.actions())
+    expected = {r[0]: r[1] for r in lineups.join(store.current("fixtures"), "match_id", "left_semi").groupBy("player_id").agg(F.sum("minutes_played")).collect()}
+    pipeline.run_all(spark, root, store)
+    assert _bag(bronze.actions()) == actions, "nothing is taken in twice"
+    season = store.current("player_season_gold").filter("position = 'TOTAL'")
+    assert {r.player_id: r.total_minutes for r in season.collect()} == expected
+
+
+def test_one_match_reads_and_writes_only_its_bucket(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), buckets=8)
+    schema = "match_id bigint, v int"
+    schema = spark.createDataFrame([], schema).schema
+    store.write_matches(spark.range(100).selectExpr("id AS match_id", "1 AS v"), "t", replacing=None)
+    store.write_matches(spark.createDataFrame([(7, 2), (None, 2)], schema), "t")
+    one = spark.createDataFrame([(7,)], "match_id bigint")
+    (bucket,) = store.buckets_of(one)
+
+    def files(df):
+        return {f.split("match_bucket=")[1].split("/")[0] for f in df.inputFiles()}
+
+    rows = store.read_matches("t", schema, [bucket])
+    assert files(rows) == {str(bucket)} and files(store.read_matches("t", schema)) == set("01234567")
+    before = set(store.read_matches("t", schema).inputFiles())
+    store.write_matches(rows.filter("match_id <> 7"), "t", replacing=[bucket])
+    after = set(store.read_matches("t", schema).inputFiles())
+    assert {f.split("match_bucket=")[1].split("/")[0] for f in before ^ after} == {str(bucket)}
+    expected = Counter((i, 1) for i in range(100) if i != 7)
+    expected[None, 2] += 1
+    assert _bag(store.read_matches("t", schema)) == expected
+    store.write_matches(rows.limit(0), "t", replacing=[bucket])
+    assert store.read_matches("t", schema, [bucket]).count() == 0 < store.read_matches("t", schema).count()
 
 
 def test_threat_is_the_limit_of_ever_longer_play():

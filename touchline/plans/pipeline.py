@@ -19,12 +19,17 @@ from pyspark.sql.types import DataType, StructType
 from touchline.operators import calendar, gold, ingest, repair, silver
 from touchline.operators.ingest import LEDGER_COLUMNS
 from touchline.plans.store import TableStore
-from touchline.sources.tables import MATCH_ACTIONS, Tables
+from touchline.sources.tables import SCHEMAS, Tables
 
 
 class Bronze:
     """The current bronze tables: the stored ones, replaced or extended by
-    what earlier runs wrote into the store."""
+    what earlier runs wrote into the store.
+
+    Lineups, actions and shots are laid out by match in the store once a repair
+    or a correction had to change them.  Until then the store only holds what
+    ingestion added.
+    """
 
     def __init__(self, spark: SparkSession, stored_root: str, store: TableStore):
         self.spark, self.t, self.store = spark, Tables(spark, stored_root), store
@@ -32,17 +37,30 @@ class Bronze:
     def fixtures(self) -> DataFrame:
         return self.store.current("fixtures") or self.t.fixtures
 
+    def added(self, name: str, buckets: list[int] | None = None) -> DataFrame:
+        """The rows that the store holds of a table."""
+        return self.store.read_matches(name, SCHEMAS[name], buckets)
+
+    def table(self, name: str) -> DataFrame:
+        """All current rows of ``match_lineups``, ``match_actions`` or ``shot_events``."""
+        added = self.added(name)
+        return added if self.store.has_matches(name) else getattr(self.t, name).select(*added.columns).unionByName(added)
+
+    def laid_out(self, name: str, matches: DataFrame) -> tuple[DataFrame, list[int]]:
+        """The current rows of all buckets that hold some matches, and these buckets."""
+        if not self.store.has_matches(name):
+            self.store.write_matches(self.table(name), name, replacing=None)
+        buckets = self.store.buckets_of(matches)
+        return self.added(name, buckets), buckets
+
     def lineups(self) -> DataFrame:
-        base = self.t.match_lineups.select(*silver.LINEUP_COLUMNS)
-        return base.unionByName(self.store.appended("match_lineups", base.schema))
+        return self.table("match_lineups").select(*silver.LINEUP_COLUMNS)
 
     def actions(self) -> DataFrame:
-        base = self.t.match_actions.select(*MATCH_ACTIONS.fieldNames())
-        return base.unionByName(self.store.appended("match_actions", base.schema))
+        return self.table("match_actions")
 
     def shots(self) -> DataFrame:
-        base = self.t.shot_events.select(*ingest.SHOT_ROW_COLUMNS)
-        return base.unionByName(self.store.appended("shot_events", base.schema), allowMissingColumns=True)
+        return self.table("shot_events").select(*ingest.SHOT_ROW_COLUMNS)
 
     def ledger(self) -> DataFrame:
         return self.store.current("ledger") or ingest.ledger_from_files(self.t.landed_files)
@@ -52,16 +70,13 @@ class Bronze:
 
 
 def _with_stored_keys(ledger: DataFrame, bronze: Bronze) -> DataFrame:
-    """Mark keys whose rows are already appended as loaded."""
-    schema_a = bronze.t.match_actions.select(*MATCH_ACTIONS.fieldNames()).schema
-    a = bronze.store.appended("match_actions", schema_a).select(
-        F.lit("actions").alias("kind"), "match_id", "player_id", F.lit("loaded").alias("state")
-    ).distinct()
-    schema_s = bronze.t.shot_events.select(*ingest.SHOT_ROW_COLUMNS).schema
-    s = bronze.store.appended("shot_events", schema_s).select(
-        F.lit("shots").alias("kind"), "match_id", F.lit(None).cast("bigint").alias("player_id"), F.lit("loaded").alias("state")
-    ).distinct()
-    return ingest.merge_ledger(ledger, a.unionByName(s))
+    """Mark keys whose rows are already in the store as loaded."""
+    keys = {"match_actions": ("actions", F.col("player_id")), "shot_events": ("shots", F.lit(None).cast("bigint"))}
+    stored = [
+        bronze.added(name).select(F.lit(kind).alias("kind"), "match_id", player.alias("player_id"), F.lit("loaded").alias("state")).distinct()
+        for name, (kind, player) in keys.items()
+    ]
+    return ingest.merge_ledger(ledger, stored[0].unionByName(stored[1]))
 
 
 class Ingestion:
@@ -79,7 +94,7 @@ class Ingestion:
     @cached_property
     def lineups(self) -> DataFrame:
         cal = calendar.latest_calendar(self.fixtures)
-        self.store.append(ingest.ingest_lineups(self.bronze.lineups(), cal, self.landing), "match_lineups")
+        self.store.write_matches(ingest.ingest_lineups(self.bronze.lineups(), cal, self.landing), "match_lineups")
         return self.bronze.lineups()
 
     @cached_property
@@ -106,8 +121,8 @@ def ingest_run(spark: SparkSession, stored_root: str, store: TableStore, landing
     tables and this run's new action and shot rows."""
     run = Ingestion(spark, stored_root, store, landing)
     ledger, (new_a, states_a), (new_s, states_s) = run.ledger_before, run.actions, run.shots
-    store.append(new_a, "match_actions")
-    store.append(new_s, "shot_events")
+    store.write_matches(new_a, "match_actions")
+    store.write_matches(new_s, "shot_events")
     new_ledger = store.replace(ingest.merge_ledger(ledger, states_a.unionByName(states_s)).select(*LEDGER_COLUMNS), "ledger")
     return {
         "fixtures": run.fixtures,
@@ -118,45 +133,41 @@ def ingest_run(spark: SparkSession, stored_root: str, store: TableStore, landing
     }
 
 
-def _stored_tables(spark: SparkSession, stored_root: str, store: TableStore) -> dict[str, DataFrame]:
-    """Lineups, actions and shots: as an earlier repair left them in ``store``,
-    else as stored."""
-    t = Tables(spark, stored_root)
-    return {name: store.current(name) or getattr(t, name) for name in repair.APPEND_KEYS}
+def _player_key(keys: list[str]) -> Column:
+    return F.col("player_id") if "player_id" in keys else F.lit(None).cast("bigint").alias("player_id")
 
 
 def repair_replays(spark: SparkSession, stored_root: str, store: TableStore) -> DataFrame:
-    """Write lineups, actions and shots without replayed appends; returns the
-    replayed groups.  A second run on the same store finds none."""
-    reports = []
-    for name, table in _stored_tables(spark, stored_root, store).items():
-        keys = repair.APPEND_KEYS[name]
-        found = store.replace(repair.replayed_groups(table, keys), f"replayed_{name}")
-        store.replace(repair.without_replays(table, found, keys), name)
-        player = F.col("player_id") if "player_id" in keys else F.lit(None).cast("bigint").alias("player_id")
-        reports.append(found.select(F.lit(name).alias("table_name"), "match_id", player, "copies", "rows_before", "rows_after"))
+    """Take replayed appends out of lineups, actions and shots; returns the
+    replayed groups.  Only the buckets of their matches are rewritten.  A second
+    run on the same store finds none."""
+    bronze, reports = Bronze(spark, stored_root, store), []
+    for name, keys in repair.APPEND_KEYS.items():
+        found = store.replace(repair.replayed_groups(bronze.table(name), keys), f"replayed_{name}")
+        rows, buckets = bronze.laid_out(name, found)
+        store.write_matches(repair.without_replays(rows, found, keys), name, replacing=buckets)
+        reports.append(found.select(F.lit(name).alias("table_name"), "match_id", _player_key(keys), "copies", "rows_before", "rows_after"))
     return reduce(DataFrame.unionByName, reports)
 
 
 def apply_corrections(spark: SparkSession, stored_root: str, store: TableStore) -> DataFrame:
-    """Write lineups, actions and shots with every match and appearance at its
+    """Bring every match and appearance in lineups, actions and shots to its
     newest landed version; returns what changed.
 
-    Each table is replaced as a whole, after its changes are written.  A run
-    that stops in between is started again and finds the tables done so far
-    unchanged.
+    Only the buckets of landed matches are read, and those of changed ones
+    rewritten, each table in one step after its changes are written.  A run that
+    stops in between is started again and finds the tables done so far unchanged.
     """
-    t = Tables(spark, stored_root)
-    versions = repair.landed_versions(t.landing_responses, t.fixtures)
+    bronze, reports = Bronze(spark, stored_root, store), []
+    versions = repair.landed_versions(bronze.landing(), bronze.fixtures())
     kinds = {"match_lineups": "lineups", "match_actions": "actions", "shot_events": "shots"}
-    reports = []
-    for name, table in _stored_tables(spark, stored_root, store).items():
-        keys = repair.APPEND_KEYS[name]
+    for name, keys in repair.APPEND_KEYS.items():
         version = store.replace(versions[name], f"landed_{name}")
-        changes = store.replace(repair.version_changes(table, version, keys), f"changes_{name}")
-        store.replace(repair.with_versions(table, version, changes, keys), name)
-        player = F.col("player_id") if "player_id" in keys else F.lit(None).cast("bigint").alias("player_id")
-        reports.append(changes.select(F.lit(kinds[name]).alias("kind"), "match_id", player, "rows_before", "rows_after", "change"))
+        rows, _ = bronze.laid_out(name, version)
+        changes = store.replace(repair.version_changes(rows, version, keys), f"changes_{name}")
+        rows, buckets = bronze.laid_out(name, changes.filter("change != 'same'"))
+        store.write_matches(repair.with_versions(rows, version, changes, keys), name, replacing=buckets)
+        reports.append(changes.select(F.lit(kinds[name]).alias("kind"), "match_id", _player_key(keys), "rows_before", "rows_after", "change"))
     return reduce(DataFrame.unionByName, reports)
 
 

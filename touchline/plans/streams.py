@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from touchline.operators import calendar, gold, ingest, silver
 from touchline.operators.calendar import latest_per_key
+from touchline.plans.pipeline import Bronze
 from touchline.plans.store import TableStore
 from touchline.sources import landing
 from touchline.sources.tables import LANDING_RESPONSES, MATCH_ACTIONS, MATCH_LINEUPS, SHOT_EVENTS, Tables
@@ -181,6 +182,8 @@ class PlayerMatchRevisions:
 
     def __init__(self, state: StreamState):
         self.state, self.store = state, state.store
+        # The first micro-batch lays the stored tables out by match.
+        self.stored = Bronze(state.spark, state.t.root, state.store)
 
     @cached_property
     def base(self) -> DataFrame:
@@ -213,13 +216,17 @@ class PlayerMatchRevisions:
         def cut(df: DataFrame) -> DataFrame:
             return df.join(matches, "match_id", "left_semi")
 
-        stored = cut(state.t.match_lineups).select(*silver.LINEUP_COLUMNS)
+        def stored_rows(name: str, columns: list[str]) -> DataFrame:
+            """The touched matches' stored rows; only their buckets are read."""
+            return cut(self.stored.laid_out(name, matches)[0]).select(*columns)
+
+        stored = stored_rows("match_lineups", silver.LINEUP_COLUMNS)
         lineups = stored.unionByName(store.replace(state.new_lineups(cut(cal), stored), f"lineups/{attempt}"))
         tables = {
             "fixtures": cut(cal),
             "lineups": lineups,
-            "actions": cut(state.t.match_actions).select(*silver.ACTION_COLUMNS).unionByName(state.new_actions(lineups)),
-            "shots": cut(state.t.shot_events).select(*ingest.SHOT_ROW_COLUMNS).unionByName(state.new_shots(lineups)),
+            "actions": stored_rows("match_actions", silver.ACTION_COLUMNS).unionByName(state.new_actions(lineups)),
+            "shots": stored_rows("shot_events", ingest.SHOT_ROW_COLUMNS).unionByName(state.new_shots(lineups)),
         }
         rows = gold.player_match(*silver_from(tables))
         store.append(rows.withColumn("attempt", F.lit(attempt)), "revised_rows")

@@ -46,6 +46,23 @@ SKIPPED_NAMES = frozenset(
     "popup promo related reply replies respond share sharing sidebar social sponsor sponsored subscribe taboola toolbar "
     "widget".split()
 )
+#: Those of them that hold what readers wrote, however long it is.
+COMMENT_NAMES = frozenset("comment comments disqus replies reply respond".split())
+#: Tags before which an open paragraph ends, though its end tag may be left out.
+ENDS_PARAGRAPH = frozenset(
+    "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main menu nav ol p "
+    "pre section table ul".split()
+)
+#: Elements whose end tag may be left out before the next of their kind: (kinds, what holds them).
+ENDS_ITEM = {
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "tr": ({"tr"}, {"table"}),
+    "td": ({"td", "th"}, {"tr", "table"}),
+    "th": ({"td", "th"}, {"tr", "table"}),
+    "option": ({"option"}, {"select", "datalist"}),
+}
 #: A name that begins so tells what a page has or lacks, not what an element is.
 ABOUT_PAGE = ("has", "no", "with", "without")
 
@@ -75,7 +92,8 @@ class PageReader(HTMLParser):
         self.open: list[tuple[str, bool, int, int]] = []  # tag, passed over, section and named element it stands in
         self.counts: dict[str, int] = {}
         self.sections: list[tuple[int, str]] = [(-1, "")]  # parent and tag of each
-        self.named: list[tuple[int, set[str]]] = [(-1, set())]  # parent of each, and which of article and main it holds
+        # Parent of each, which of article and main it holds, and whether it is named for comments.
+        self.named: list[tuple[int, set[str], bool]] = [(-1, set(), False)]
         self.lines: list[tuple[list[tuple[str, int]], int, int]] = []  # texts with their named elements, tags, section
         self.text: list[tuple[str, int]] = []
         self.tags = 0
@@ -108,6 +126,10 @@ class PageReader(HTMLParser):
         self.tags += 1
         if tag not in INLINE:
             self.end_line()
+        if tag in ENDS_PARAGRAPH and self.counts.get("p"):
+            self.end_open({"p"}, {"table", "td", "th", "button"})
+        if tag in ENDS_ITEM:
+            self.end_open(*ENDS_ITEM[tag])
         if tag in VOID:
             return
         _, over, section, named = self.open[-1] if self.open else ("", False, 0, 0)
@@ -118,7 +140,7 @@ class PageReader(HTMLParser):
                 if tag == "main" or parts.isdisjoint(("comment", "comments")):
                     self.note(named, tag)
             elif not SKIPPED_NAMES.isdisjoint(parts):
-                self.named.append((named, set()))
+                self.named.append((named, set(), not COMMENT_NAMES.isdisjoint(parts)))
                 named = len(self.named) - 1
         if tag in SECTIONS - PARTS and not over:
             self.sections.append((section, tag))
@@ -126,6 +148,17 @@ class PageReader(HTMLParser):
         self.open.append((tag, over, section, named))
         self.counts[tag] = self.counts.get(tag, 0) + 1
 
+    def end_open(self, tags: set[str], holders: set[str]) -> None:
+        """End the innermost open element of ``tags``, if it is in the same holder."""
+        for i in range(len(self.open) - 1, -1, -1):
+            tag = self.open[i][0]
+            if tag in tags:
+                for name, *_ in self.open[i:]:
+                    self.counts[name] -= 1
+                del self.open[i:]
+            if tag in tags or tag in holders:
+                return
+
     def note(self, named: int, tag: str) -> None:
         while named >= 0 and tag not in self.named[named][1]:
             self.named[named][1].add(tag)
@@ -165,7 +198,7 @@ class PageReader(HTMLParser):
 
         An element holds it if there is a main element within, most of the
         text in regions with few tags, or an article with more such text than
-        all that stands outside named elements.
+        all that stands outside named elements.  However long, comments aren't it.
         """
         whole = self.lines_in([True] * len(self.named))
         if len(self.named) == 1 or not whole:
@@ -178,9 +211,15 @@ class PageReader(HTMLParser):
         for i in range(len(held) - 1, 0, -1):  # children come after their parents
             held[self.named[i][0]] += held[i]
         kept = [True]
-        for (parent, tags), h in zip(self.named[1:], held[1:]):
-            kept.append(kept[parent] and ("main" in tags or h >= MOST * total or "article" in tags and h > outside))
-        return self.lines_in(kept) or whole
+        for (parent, tags, comments), h in zip(self.named[1:], held[1:]):
+            most = h >= MOST * total and not comments
+            kept.append(kept[parent] and ("main" in tags or most or "article" in tags and h > outside))
+        if lines := self.lines_in(kept):
+            return lines
+        others = [True]
+        for parent, _, comments in self.named[1:]:
+            others.append(others[parent] and not comments)
+        return self.lines_in(others)
 
 
 def content_lines(lines: list[tuple[str, int, int]]) -> np.ndarray:

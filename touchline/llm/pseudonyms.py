@@ -19,7 +19,8 @@ from touchline.llm.frames import let
 
 ROUNDS = 8
 
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,24}(?![\w-])"
+#: A host name has at most 127 labels; the bound also keeps the pattern's recursion short.
+EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]{1,64}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63}){0,125}\.[A-Za-z]{2,24}(?![\w-])"
 CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
 #: Ten digits with or without a 1 before them, a country code after a plus, or an area code in brackets.
 PHONE = (
@@ -150,10 +151,10 @@ def address(value: Column, key: str) -> Column:
 
 
 def date(value: Column, key: str) -> Column:
-    """Another day of the same century.
+    """Another day of the same century, the same for a date in all ways to write it.
 
     Between slashes the month comes first, or the day if there is no such month.
-    The latter get a day after the 12th, so that they can't be read otherwise.
+    Days after the 12th stay after it, so that the pseudonym is read the same way.
     """
     read = lambda *forms: F.coalesce(*[F.try_to_timestamp(value, F.lit(f)) for f in forms]).cast("date")
     day_first = value.contains("/") & read("MM/dd/yyyy").isNull()
@@ -161,20 +162,18 @@ def date(value: Column, key: str) -> Column:
 
     def moved(day: Column) -> Column:
         start = F.make_date((F.floor(F.year(day) / 100) * 100).cast("int"), F.lit(1), F.lit(1))
-        days = F.datediff(F.add_months(start, 1200), start)
-        # 36,525 = 487 x 75 days in a century that begins with a leap year, else 36,524 = 397 x 92.
-        wide = F.when(days == 36_525, 487).otherwise(397)
-        tall = F.when(days == 36_525, 75).otherwise(92)
-        since = F.datediff(day, start)
-        parts = permute(longs(F.floor(since / tall), since % tall), longs(wide, tall), key + "date")
-        return let(parts, lambda p: F.date_add(start, (p[0] * tall + p[1]).cast("int")))
-
-    def moved_late(day: Column) -> Column:
-        """Moved on until it is after the 12th, as three days of five are."""
-        again = lambda d, _: F.when(F.dayofmonth(d) > 12, d).otherwise(let(d, moved))
-        return F.aggregate(F.sequence(F.lit(1), F.lit(100)), moved(day), again)
-
-    found = F.date_format(let(day, lambda d: F.when(day_first, moved_late(d)).otherwise(moved(d))), "yyyy-MM-dd")
+        late = F.dayofmonth(day) > 12
+        first, days = F.when(late, 13).otherwise(1), F.when(late, 19).otherwise(12)
+        month = lambda p: F.add_months(start, p[0].cast("int"))
+        exists = lambda p: p[1] + first <= F.dayofmonth(F.last_day(month(p)))
+        move = lambda p: permute(p, longs(1200, days), key + "date")
+        # A 31st of February is moved on until there is such a day; one in 34 is none.
+        place = longs(F.pmod(F.year(day), F.lit(100)) * 12 + F.month(day) - 1, F.dayofmonth(day) - first)
+        again = lambda p, _: F.when(exists(p), p).otherwise(let(p, move))
+        found = F.aggregate(F.sequence(F.lit(1), F.lit(40)), move(place), again)
+        return let(found, lambda p: F.date_add(month(p), (p[1] + first - 1).cast("int")))
+
+    found = F.date_format(let(day, moved), "yyyy-MM-dd")
     y, m, d = F.substring(found, 1, 4), F.substring(found, 6, 2), F.substring(found, 9, 2)
     written = F.when(value.contains("-"), found).when(day_first, F.concat_ws("/", d, m, y)).when(value.contains("/"), F.concat_ws("/", m, d, y)).otherwise(F.concat_ws(".", d, m, y))
     return F.when(day.isNotNull() & (F.year(day) > 0), written).otherwise(value)

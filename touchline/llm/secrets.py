@@ -32,16 +32,18 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")  # 18 characters in all
 HEX = re.compile(r"[0-9a-f]{16,}")
 
 IDENTIFIER = re.compile(
-    r"""(?:user(?:_?name|_?id)?|login|client_?id|account(?:_?id)?|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
+    r"""(?<![a-z0-9])(?:user(?:_?name|_?id)?|login|client_?id|account(?:_?id)?|access_?key(?:_?id)?)["']?\x20*[:=]\x20*["']?[\w.@+-]{3,}""",
     re.IGNORECASE | re.ASCII,
 )
 IDENTIFIER_WORDS = (b"user", b"login", b"client", b"account", b"access")
 SECRET = re.compile(
-    r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[^\s"'<>,;&]+"""
+    r"""(?i:(?<![a-z0-9])(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?[^\s"'<>,;&]+"""
     r"|(?<![\w+/=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[\w+/=-]{20,}",
     re.ASCII,
 )
 ENDPOINT = re.compile(r"""[a-zA-Z][a-zA-Z0-9+.-]{1,20}://[^\s"'<>]+|(?i:host|server|endpoint)["']?\x20*[:=]\x20*["']?[\w.:-]{4,}""", re.ASCII)
+#: What follows a value that is set, not talked about: the end of the line or the next name.
+NEXT = re.compile(r"""["']?[,;&]?[^\S\n]*(?:[\n})\]]|\Z|["']?[\w-]+["']?[^\S\n]*[:=](?!//))""")
 #: A blank line parts sections.
 BLANK = re.compile(r"\n[^\S\n]*\n")
 
@@ -58,6 +60,15 @@ def strong_spans(text: str, low: bytes) -> list[tuple[int, str, int]]:
     return found + [(m.start(), "hex", m.end()) for m in HEX.finditer(text)]
 
 
+def is_set(text: str, start: int, end: int) -> bool:
+    """Whether a named value is set, as in ``user=ann``, and not a part of a
+    sentence such as "her secret: chocolate"."""
+    name, colon, value = text[start:end].partition(":")
+    if not colon or "=" in name or re.search(r"[0-9]", value):
+        return True
+    return value[-1:] not in (".", "!", "?") and bool(NEXT.match(text, end))
+
+
 def linked_spans(text: str, strong: list[tuple[int, str, int]]) -> list[tuple[int, str, int]]:
     """Weak parts with their complements in the same section: an identifier and a
     secret need each other, an endpoint needs both."""
@@ -65,7 +76,7 @@ def linked_spans(text: str, strong: list[tuple[int, str, int]]) -> list[tuple[in
     starts = [s for s, _ in taken]
 
     def free(pattern: re.Pattern, kind: str) -> list[tuple[int, str, int]]:
-        spans = [(m.start(), kind, m.end()) for m in pattern.finditer(text)]
+        spans = [(m.start(), kind, m.end()) for m in pattern.finditer(text) if kind == "endpoint" or is_set(text, *m.span())]
         return [s for s in spans if all(e <= s[0] or b >= s[2] for b, e in taken[max(bisect_left(starts, s[0]) - 2, 0) : bisect_left(starts, s[2])])]
 
     identifiers = free(IDENTIFIER, "identifier")

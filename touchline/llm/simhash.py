@@ -122,6 +122,10 @@ def near_links(bits: np.ndarray, starts: np.ndarray, max_bits: int) -> tuple[np.
             labels = join_labels(labels, a, b)
             continue
         wide_a, wide_b = below[a + 1] - below[a], below[b + 1] - below[b]
+        if len(a) > 1 and (wide_a * wide_b).sum() > PAIRS_AT_ONCE:
+            half = len(a) // 2
+            todo += [(level, a[:half], b[:half]), (level, a[half:], b[half:])]
+            continue
         pairs = np.repeat(np.arange(len(a)), wide_a * wide_b)
         step = np.arange(len(pairs)) - np.repeat(np.cumsum(wide_a * wide_b) - wide_a * wide_b, wide_a * wide_b)
         a, b = below[a][pairs] + step // wide_b[pairs], below[b][pairs] + step % wide_b[pairs]
@@ -202,7 +206,8 @@ def near_duplicates(
     distinct = cut_lineage(marked.groupBy("bits").agg(F.min("doc_id").alias("least_id")))
     hung = components(near_pairs(distinct.select("bits"), max_bits))
     named = distinct.join(hung, F.col("bits") == F.col("node"), "left").withColumn("component", F.coalesce("component", "bits"))
-    least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    # Stored, so that Spark can split the fingerprints of a very large group.
+    least = cut_lineage(named.groupBy("component").agg(F.min("least_id").alias("component_id")))
     groups = cut_lineage(named.join(least, "component").select("bits", "component_id"))
     return marked.join(groups, "bits").select("doc_id", "bits", "component_id")
 

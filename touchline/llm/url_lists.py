@@ -46,11 +46,11 @@ def validity(entries: DataFrame) -> DataFrame:
     or NULL to take the pattern off.  Of several entries for a pattern and
     day, block wins over allow and both over removal.  Months bound the
     intervals that share a join key, however often a pattern changes.  Case
-    counts in folders, not in hosts.
+    counts in folders, not in hosts, and ``www.`` before a host is left out.
     """
     rank = F.when(F.col("verdict") == "block", 2).when(F.col("verdict") == "allow", 1).otherwise(0)
     site = F.substring_index("pattern", "/", 1)
-    pattern = F.concat(F.lower(site), F.substr("pattern", F.length(site) + 1))
+    pattern = F.concat(F.regexp_replace(F.lower(site), r"^www\.", ""), F.substr("pattern", F.length(site) + 1))
     days = (
         entries.filter("pattern is not null and listed_on is not null")
         .groupBy(pattern.alias("pattern"), F.col("listed_on").cast("date").alias("since"))
@@ -72,18 +72,20 @@ def judge(captures: DataFrame, entries: DataFrame, url: str = "url", fetched: st
 
     The longest pattern in force on the day of the fetch decides.  Captures
     without a URL, host or date match nothing and aren't blocked.  Every row
-    stays, repeated ones too.
+    stays, repeated ones too.  Input columns named ``listed_as`` or ``blocked``
+    are replaced.
     """
     intervals = cut_lineage(validity(entries))
     depth = intervals.agg(F.max(F.size(F.split("pattern", "/"))) - 1).first()[0] or 0
     place = F.struct(host(F.col(url)).alias("host"), folders(F.col(url), depth).alias("folders"), F.to_date(fetched).alias("day"))
-    rows = captures.select(frames.as_row(captures), place.alias("place"))
+    rows = captures.select(frames.as_row(captures.drop("listed_as", "blocked")), place.alias("place"))
     # A site fetched often in a day is looked up once.
     visits = rows.select("place.*").filter("host is not null and day is not null").distinct()
     last = F.lit(visits.agg(F.max("day")).first()[0]).cast("date")
     asked = visits.withColumn("pattern", F.explode(patterns(F.col("host"), F.col("folders")))).withColumn("month", F.trunc("day", "month"))
     active = (F.col("day") >= F.col("since")) & (F.col("until").isNull() | (F.col("day") < F.col("until")))
-    verdicts = (
+    # Stored, so that Spark can split the rows of a place fetched very often.
+    verdicts = cut_lineage(
         asked.join(by_month(intervals, last), ["pattern", "month"])
         .filter(active)
         .groupBy(F.struct("host", "folders", "day").alias("place"))

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from helpers import assert_same_bag, duck
-from touchline.operators import audits, calendar, gold, ingest, reports, silver, similarity, valuation
+from touchline.operators import audits, calendar, form, gold, ingest, partners, reports, silver, similarity, valuation
 from touchline.plans import jobs
 from touchline.sources import landing
 
@@ -50,6 +50,8 @@ CASES = {
     "audit_metrics": (jobs.audit_metrics, reports.AUDIT_METRICS_SQL),
     "audit_reconciliation": (jobs.audit_reconciliation, reports.AUDIT_RECONCILIATION_SQL),
     "radar_profile": (jobs.radar_profile, reports.RADAR_PROFILE_SQL),
+    "player_form": (jobs.player_form, form.PLAYER_FORM_SQL),
+    "teammate_pairs": (jobs.teammate_pairs, partners.TEAMMATE_PAIRS_SQL),
     "similar_players": (jobs.similar_players, similarity.SIMILAR_PLAYERS_SQL),
     "top_finishers": (jobs.top_finishers, reports.TOP_FINISHERS_SQL),
     "player_stints_first_form": (jobs.player_stints_first_form, reports.PLAYER_STINTS_FIRST_FORM_SQL),

@@ -56,33 +56,49 @@ def unrounded_gain() -> Column:
     return metres("pass_end_coordinates.x", PITCH_LENGTH_M) - metres("player_coordinates.x", PITCH_LENGTH_M)
 
 
-def adjusted_value(o: Column, d: Column, has_end: Column, gain: Column, weights=None) -> Column:
-    """The adjusted threat of one action; the first matching rule wins."""
+def value_rules(o: Column, d: Column, has_end: Column, gain: Column, weights=None) -> dict[str, tuple[Column, Column, Column]]:
+    """The rules of the adjusted model by name: condition, threat that is
+    weighted, and signed weight.  The first rule that matches values an action;
+    without one it is worth 0."""
     w = {k: F.lit(v).cast("decimal(4,2)") for k, v in (weights or WEIGHTS).items()}
+    one = F.lit(1).cast("decimal(4,2)")
     cat, typ = F.col("event_category"), F.col("event_action_type")
     won = F.coalesce(F.col("outcome"), F.lit(False))
     long_ball = F.coalesce(F.col("is_long_ball"), F.lit(False))
     far = F.coalesce(gain > LONG_FAILED_GAIN_M, F.lit(False))
     very_far = F.coalesce(gain > LONG_BONUS_GAIN_M, F.lit(False))
     failed = ~won | ~has_end
-    zero = F.lit(0).cast(ADJUSTED)
-    v = (
-        F.when((cat == "passes") & failed & (long_ball | far), -o * w["failed_long_pass"])
-        .when((cat == "passes") & failed, -o)
-        .when((cat == "passes") & (d <= 0), d)
-        .when((cat == "passes") & (typ == "cross"), d * w["cross"])
-        .when((cat == "passes") & long_ball & very_far, d * w["long_pass_bonus"])
-        .when(cat == "passes", d)
-        .when(typ == "ball-carry", d)
-        .when((typ == "dribble") & won, o * w["dribble_won"])
-        .when(typ == "dribble", -o)
-        .when((cat == "defensive") & (typ == "interception"), o * w["interception"])
-        .when((cat == "defensive") & (typ == "ball-recovery"), o * w["recovery"])
-        .when((cat == "defensive") & (typ == "tackle") & won, o * w["tackle"])
-        .when((cat == "defensive") & (typ == "tackle"), -o * w["tackle"])
-        .otherwise(zero)
-    )
-    return v.cast(ADJUSTED)
+    passed, defensive = cat == "passes", cat == "defensive"
+    return {
+        "pass_lost_long": (passed & failed & (long_ball | far), o, -w["failed_long_pass"]),
+        "pass_lost": (passed & failed, o, -one),
+        "pass_back": (passed & (d <= 0), d, one),
+        "cross": (passed & (typ == "cross"), d, w["cross"]),
+        "pass_long": (passed & long_ball & very_far, d, w["long_pass_bonus"]),
+        "pass": (passed, d, one),
+        "carry": (typ == "ball-carry", d, one),
+        "dribble_won": ((typ == "dribble") & won, o, w["dribble_won"]),
+        "dribble_lost": (typ == "dribble", o, -one),
+        "interception": (defensive & (typ == "interception"), o, w["interception"]),
+        "ball_recovery": (defensive & (typ == "ball-recovery"), o, w["recovery"]),
+        "tackle_won": (defensive & (typ == "tackle") & won, o, w["tackle"]),
+        "tackle_lost": (defensive & (typ == "tackle"), o, -w["tackle"]),
+    }
+
+
+def first_match(rules: dict[str, tuple[Column, Column]]) -> Column:
+    """The value of the first rule whose condition holds; NULL if none does."""
+    found = F.when(F.lit(False), F.lit(None))
+    for condition, value in rules.values():
+        found = found.when(condition, value)
+    return found
+
+
+def adjusted_value(o: Column, d: Column, has_end: Column, gain: Column, weights=None) -> Column:
+    """The adjusted threat of one action; the first matching rule wins."""
+    rules = value_rules(o, d, has_end, gain, weights)
+    value = first_match({name: (condition, base * weight) for name, (condition, base, weight) in rules.items()})
+    return F.coalesce(value, F.lit(0)).cast(ADJUSTED)
 
 
 def with_adjusted(actions_silver: DataFrame, weights=None) -> DataFrame:

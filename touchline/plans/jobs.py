@@ -15,7 +15,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.operators import audits, calendar, gold, ingest, reports, silver, similarity, threat_fit, valuation
+from touchline.operators import (
+    audits,
+    calendar,
+    form,
+    gold,
+    ingest,
+    partners,
+    possession,
+    reports,
+    silver,
+    similarity,
+    strength,
+    threat_fit,
+    valuation,
+    weight_fit,
+)
 from touchline.sources import landing as landing_src
 from touchline.operators.ranking import approx_percent_ranks
 from touchline.plans import pipeline
@@ -246,6 +261,34 @@ def fit_threat_grid(spark, root):
     return threat_fit.fit_threat_grid(t.match_actions, t.shot_events)
 
 
+def fit_action_weights(spark, root):
+    """The weights are fitted to stored silver actions, which are read twice."""
+    c = _chain(spark, root)
+    actions = c.store.replace(c.actions, "silver_actions")
+    return weight_fit.fit_action_weights(c.store.replace(gold.player_match(c.lineups, actions, c.shots), "player_match_gold"), actions)
+
+
+# ---------------------------------------------------------- form and strength
+
+def player_form(spark, root):
+    c = _chain(spark, root)
+    return form.player_form(c.player_match, c.calendar)
+
+
+def team_strength(spark, root):
+    c = _chain(spark, root)
+    return strength.team_strength(c.player_match, c.calendar)
+
+
+def teammate_pairs(spark, root):
+    c = _chain(spark, root)
+    return partners.teammate_pairs(c.t.match_lineups, c.shots)
+
+
+def possession_chains(spark, root):
+    return possession.possession_chains(Tables(configure(spark), root).landing_responses)
+
+
 # ---------------------------------------------------------------- reports
 
 def top_threat_per_90(spark, root):

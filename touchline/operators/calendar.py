@@ -106,6 +106,25 @@ def calendar_refetches(fixtures: DataFrame) -> DataFrame:
     )
 
 
+STATE = ["round", "status", "start_timestamp"]
+
+
+def state_periods(sightings: DataFrame) -> DataFrame:
+    """Unbroken runs of equal states per match, from one ``fetched_at`` to the next run's.
+
+    A sighting has a match, the time it was fetched at, ``response_id`` (NULL if
+    it comes from the stored calendar) and the state.  Of several at one time,
+    landed ones go before stored ones, then the highest ``response_id``, then an
+    ended match.  Repeats don't matter.
+    """
+    order = [F.col("response_id").isNotNull(), F.col("response_id"), F.coalesce(F.col("status") == "Ended", F.lit(False))]
+    seen = latest_per_key(sightings, ["match_id", "fetched_at"], order, STATE)
+    by_time = Window.partitionBy("match_id").orderBy("fetched_at")
+    state = F.struct(*STATE)
+    starts = seen.withColumn("before", F.lag(state).over(by_time)).filter("before IS NULL OR NOT before <=> struct(round, status, start_timestamp)")
+    return starts.select("match_id", F.col("fetched_at").alias("valid_from"), F.lead("fetched_at").over(by_time).alias("valid_to"), *STATE)
+
+
 # DuckDB statement of the latest calendar row per match, over a view named
 # ``fixtures``; used by tests to check ``latest_calendar``.
 LATEST_CALENDAR_CTE = """

@@ -90,14 +90,18 @@ def response_state() -> F.Column:
     )
 
 
+def keyed_responses(responses: DataFrame) -> DataFrame:
+    """Actions and shots responses with their whole work key; others are left out."""
+    known = F.col("match_id").isNotNull() & ((F.col("kind") == "shots") | F.col("player_id").isNotNull())
+    kept = responses.filter(F.col("kind").isin("actions", "shots"))
+    return kept.select(*_work_key(), "response_id", "fetched_at", "state").filter(known)
+
+
 def latest_responses(responses: DataFrame) -> DataFrame:
     """Per actions or shots work key, its latest response's ``state`` and time,
     and the number of responses.  Copies of a response count once."""
-    known = F.col("match_id").isNotNull() & ((F.col("kind") == "shots") | F.col("player_id").isNotNull())
     return (
-        responses.filter(F.col("kind").isin("actions", "shots"))
-        .select(*_work_key(), "response_id", "fetched_at", "state")
-        .filter(known)
+        keyed_responses(responses)
         .groupBy("kind", "match_id", "player_id")
         .agg(
             F.max(F.struct("fetched_at", "response_id", "state")).alias("latest"),

@@ -323,9 +323,10 @@ def action_value_summary(valued: DataFrame) -> DataFrame:
         & F.col("xt_delta_adjusted").isNotNull()
     )
     ranked = value_counts_ranked(keyed.select(*group, F.col("xt_delta_adjusted").alias("v")), group, "v")
-    v = exact("v", ADJUSTED)
-    # decimal(12,0) keeps v * v * c within 38 digits, so no scale is lost.
-    c = F.col("c").cast("decimal(12,0)")
+    # Values are below 1, so that v * v * c keeps all its digits within the 38
+    # that decimals have, for every count a long number can hold but the largest.
+    v = exact("v", DecimalType(9, 7))
+    c = F.col("c").cast("decimal(18,0)")
     moments = ranked.groupBy(*group).agg(
         F.sum("c").alias("n"),
         F.sum(v * c).alias("_s1"),

@@ -21,6 +21,7 @@ from touchline.operators import (
     form,
     gold,
     ingest,
+    outlook,
     partners,
     possession,
     reports,
@@ -285,6 +286,16 @@ def teammate_pairs(spark, root):
     return partners.teammate_pairs(c.t.match_lineups, c.shots)
 
 
+def match_briefings(spark, root):
+    c = _chain(spark, root)
+    return outlook.match_briefings(c.calendar, c.player_match, c.season)
+
+
+def season_forecast(spark, root):
+    c = _chain(spark, root)
+    return outlook.season_forecast(reports.league_table(c.team_match, c.calendar), c.calendar, c.team_match)
+
+
 def possession_chains(spark, root):
     return possession.possession_chains(Tables(configure(spark), root).landing_responses)
 
@@ -352,6 +363,13 @@ def similar_players(spark, root):
     return similarity.similar_players(_chain(spark, root).scouting)
 
 
+def gold_in_reading_order(spark, root):
+    """Write the gold tables sorted for readers; returns how many rows each has."""
+    c = _chain(spark, root)
+    tables = {"team_match_gold": c.team_match, "player_season_gold": c.season, "scouting_percentiles_gold": c.scouting}
+    return pipeline.table_counts(spark, {n: c.store.replace(gold.ordered(df, n), f"{n}_in_order") for n, df in tables.items()})
+
+
 def publish_team_reports(spark, root):
     """Every team's match log, squad sheet and scouting sheet are written, a
     team's lines together and in order; returns the index of their lines."""

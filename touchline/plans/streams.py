@@ -139,6 +139,12 @@ class StreamState:
         return {"fixtures": self.store.current("fixtures"), **rows}
 
 
+def _read_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landed responses below a folder, one file per micro-batch."""
+    source = spark.readStream.schema(LANDING_RESPONSES).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+    return source.parquet(source_dir)
+
+
 def _run_stream(state: StreamState, source_dir: str, after_batch=None) -> None:
     """Take in what the source folder holds, calling ``after_batch`` with the id
     of each micro-batch once it has landed."""
@@ -149,10 +155,7 @@ def _run_stream(state: StreamState, source_dir: str, after_batch=None) -> None:
             after_batch(batch_id)
 
     query = (
-        state.spark.readStream.schema(LANDING_RESPONSES)
-        .option("maxFilesPerTrigger", 1)
-        .option("recursiveFileLookup", "true")
-        .parquet(source_dir)
+        _read_stream(state.spark, source_dir)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{state.work}/checkpoint")
         .trigger(availableNow=True)
@@ -170,6 +173,62 @@ def ingest_landing_stream(spark: SparkSession, stored_root: str, source_dir: str
     return state.publish()
 
 
+SIGHTINGS = "match_id bigint, fetched_at timestamp, response_id bigint, round int, status string, start_timestamp bigint"
+PERIODS = "match_id bigint, valid_from timestamp, valid_to timestamp, round int, status string, start_timestamp bigint"
+
+
+def calendar_history(spark: SparkSession, stored_root: str, source_dir: str, work: str) -> DataFrame:
+    """Keep the states that each match went through while calendar pages stream in.
+
+    A micro-batch adds what it saw and rewrites the periods of the buckets it
+    touches, so pages that come late correct earlier periods.  A batch that is
+    done again adds the same sightings once more, which changes nothing.
+    """
+    store = TableStore(spark, work)
+    sightings, periods = StructType.fromDDL(SIGHTINGS), StructType.fromDDL(PERIODS)
+    columns = sightings.fieldNames()
+    if not store.has_matches("periods"):
+        stored = Tables(spark, stored_root).fixtures.withColumn("response_id", F.lit(None).cast("bigint")).select(*columns)
+        store.write_matches(stored, "sightings", replacing=None)
+        store.write_matches(calendar.state_periods(stored), "periods", replacing=None)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        events = landing.calendar_events(batch.filter("kind = 'calendar' AND http_status = 200"))
+        store.write_matches(events.filter("match_id IS NOT NULL").select(*columns), "sightings")
+        touched = store.buckets_of(events.filter("match_id IS NOT NULL"))
+        if touched:
+            store.write_matches(calendar.state_periods(store.read_matches("sightings", sightings, touched)), "periods", replacing=touched)
+
+    _read_stream(spark, source_dir).writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/checkpoint").trigger(
+        availableNow=True
+    ).start().awaitTermination()
+    return store.read_matches("periods", periods)
+
+
+def stream_ledger(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
+    """Keep the state of every actions and shots work key while responses stream in.
+
+    Spark's state store holds each key's latest response, so a micro-batch reads
+    none that came before, and emits the keys that it changes.  Late and repeated
+    responses lose against the one that is held.
+    """
+    store = TableStore(spark, work)
+    keys = ["kind", "match_id", "player_id"]
+    responses = _read_stream(spark, source_dir).withColumn("state", ingest.response_state())
+    latest = ingest.keyed_responses(responses).groupBy(*keys).agg(F.max(F.struct("fetched_at", "response_id", "state")).alias("latest"))
+
+    def handle(changed: DataFrame, batch_id: int) -> None:
+        store.append(changed.select(*keys, "latest.*"), "ledger_changes")
+
+    latest.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", f"{store.root}/checkpoint").trigger(
+        availableNow=True
+    ).start().awaitTermination()
+    schema = "kind string, match_id bigint, player_id bigint, fetched_at timestamp, response_id bigint, state string"
+    changes = store.appended("ledger_changes", schema)
+    # What a key was last changed to has the latest response of all its changes.
+    return latest_per_key(changes, keys, [F.col("fetched_at"), F.col("response_id")], ["state"]).select(*ingest.LEDGER_COLUMNS)
+
+
 def silver_from(tables: dict) -> tuple[DataFrame, DataFrame, DataFrame]:
     cal = calendar.latest_calendar(tables["fixtures"])
     lineups = silver.silver_lineups(tables["lineups"], cal)

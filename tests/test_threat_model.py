@@ -135,3 +135,22 @@ def test_progressive_threshold_uses_rounded_gain(spark):
     sa = _silver(spark, rows).withColumn("player_id", F.lit(10).cast("bigint"))
     tot = gold.action_totals(sa).first()
     assert tot["progressive_passes"] == 1
+
+
+def test_revised_value_counts_equal_a_rebuild(spark, tmp_path):
+    from touchline.operators import ranking, valuation
+    from touchline.plans import pipeline
+    from touchline.plans.store import TableStore
+
+    schema = "match_id int, event_category string, event_action_type string, xt_delta_adjusted double"
+    rows = [(m, "passes", None if i == 9 else "pass", (i * m % 7) / 100) for m in range(1, 30) for i in range(20)]
+    table = spark.createDataFrame(rows, schema)
+    after = spark.createDataFrame([(7, "passes", "cross", 0.5), (7, "passes", "pass", -0.25), (7, "passes", "pass", None)], schema)
+    store = TableStore(spark, str(tmp_path))
+    store.replace(ranking.value_counts(valuation.value_rows(table), valuation.VALUE_GROUP), "value_counts")
+    found = pipeline.refresh_value_summary(table.filter("match_id = 7"), after, store)
+    rebuilt = valuation.action_value_summary(table.filter("match_id <> 7").union(after))
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, rebuilt.collect()))
+    # Taking all rows back leaves nothing to summarise.
+    again = pipeline.refresh_value_summary(table.filter("match_id <> 7").union(after), table.limit(0), store)
+    assert again.count() == 0

@@ -24,13 +24,32 @@ from touchline.functions.lineage import cut_lineage
 RANK_BUCKETS = 256
 
 
+def value_counts(values: DataFrame, cohort: list[str], value: str = "v") -> DataFrame:
+    """How many rows ``c`` hold each distinct ``(cohort, value)``."""
+    return values.groupBy(*cohort, value).agg(F.count("*").alias("c"))
+
+
+def revise_counts(counts: DataFrame, before: DataFrame, after: DataFrame, cohort: list[str], value: str = "v") -> DataFrame:
+    """``counts`` after the rows ``before`` were replaced by the rows ``after``.
+
+    All other rows are only in the counts, so they aren't read again.
+    """
+    gone = value_counts(before, cohort, value).withColumn("c", -F.col("c"))
+    changed = counts.unionByName(gone).unionByName(value_counts(after, cohort, value))
+    return changed.groupBy(*cohort, value).agg(F.sum("c").alias("c")).filter("c <> 0")
+
+
 def value_counts_ranked(values: DataFrame, cohort: list[str], value: str = "v", buckets: int = RANK_BUCKETS) -> DataFrame:
+    """The ranks of ``rank_counts`` for rows that aren't counted yet."""
+    # Cut points and ranks both read the counts; written once, they spare the
+    # values a second pass.
+    return rank_counts(cut_lineage(value_counts(values, cohort, value)), cohort, value, buckets)
+
+
+def rank_counts(counts: DataFrame, cohort: list[str], value: str = "v", buckets: int = RANK_BUCKETS) -> DataFrame:
     """For each distinct ``(cohort, value)``: ``c`` rows holding it, ``lt`` rows of
     the cohort with a smaller value (NULL sorts last, so it is larger than every
     value) and ``n`` rows in the cohort."""
-    # Cut points and ranks both read the counts; written once, they spare the
-    # values a second pass.
-    counts = cut_lineage(values.groupBy(*cohort, value).agg(F.count("*").alias("c")))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = counts.groupBy(*cohort).agg(
         F.percentile_approx(value, probs, 10 * buckets).alias("_cuts"), F.sum("c").alias("n")

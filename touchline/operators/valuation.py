@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from touchline.functions.columns import COUNT, XG, count_if, exact, per_90, round_double, safe_div
+from touchline.functions.lineage import cut_lineage
 from touchline.functions.threat import PITCH_LENGTH_M, metres
 from touchline.operators.gold import (
     ACTION_COUNT_METRICS,
@@ -21,6 +22,7 @@ from touchline.operators.gold import (
     attach_to_spine,
     shot_totals,
 )
+from touchline.operators.ranking import exact_quantiles, rank_counts, value_counts
 
 ADJUSTED = DecimalType(12, 7)
 
@@ -307,22 +309,27 @@ def player_match_adjusted(lineups_silver: DataFrame, actions_silver: DataFrame,
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
+VALUE_GROUP = ["event_category", "event_action_type"]
+
+
+def value_rows(valued: DataFrame) -> DataFrame:
+    """The adjusted values ``v`` that the summary counts, with their group."""
+    return valued.select(*VALUE_GROUP, F.col("xt_delta_adjusted").alias("v")).dropna()
+
+
 def action_value_summary(valued: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation, minimum, exact quartiles and
     maximum of adjusted values per category and type.
 
     The actions are read once and collapsed to ``(group, value, count)``;
-    every statistic comes from that table, the moments as exact decimal sums.
+    every statistic comes from that table.
     """
-    from touchline.operators.ranking import exact_quantiles, value_counts_ranked
+    return summarise_counts(cut_lineage(value_counts(value_rows(valued), VALUE_GROUP)))
 
-    group = ["event_category", "event_action_type"]
-    keyed = valued.filter(
-        F.col("event_category").isNotNull()
-        & F.col("event_action_type").isNotNull()
-        & F.col("xt_delta_adjusted").isNotNull()
-    )
-    ranked = value_counts_ranked(keyed.select(*group, F.col("xt_delta_adjusted").alias("v")), group, "v")
+
+def summarise_counts(counts: DataFrame) -> DataFrame:
+    """The value summary from stored value counts, the moments as exact decimal sums."""
+    group, ranked = VALUE_GROUP, rank_counts(counts, VALUE_GROUP)
     # Values are below 1, so that v * v * c keeps all its digits within the 38
     # that decimals have, for every count a long number can hold but the largest.
     v = exact("v", DecimalType(9, 7))
@@ -338,7 +345,7 @@ def action_value_summary(valued: DataFrame) -> DataFrame:
     s1, s2 = F.col("_s1").cast("double"), F.col("_s2").cast("double")
     var = F.when(F.col("n") > 1, F.greatest((s2 - s1 * s1 / n) / (n - F.lit(1.0)), F.lit(0.0)))
     stats = moments.select(*group, "n", (s1 / n).alias("mean"), F.sqrt(var).alias("std"), "min", "max")
-    q = exact_quantiles(keyed, group, "xt_delta_adjusted", QUARTILES, ranked=ranked)
+    q = exact_quantiles(counts, group, "v", QUARTILES, ranked=ranked)
     return stats.join(q, group, "left").select(*group, "n", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from touchline.operators import calendar, gold, ingest, repair, silver
+from touchline.operators import calendar, gold, ingest, ranking, repair, silver, valuation
 from touchline.operators.ingest import LEDGER_COLUMNS
 from touchline.plans.store import TableStore
 from touchline.sources.tables import SCHEMAS, Tables
@@ -302,6 +302,17 @@ def refresh_silver_actions(stored: DataFrame, actions, lineups, fixtures, store:
     return store.replace(kept.unionByName(fresh.select(*stored.columns)), "silver_actions")
 
 
+def refresh_value_summary(before: DataFrame, after: DataFrame, store: TableStore) -> DataFrame:
+    """Bring the summary of action values up to date after some matches changed.
+
+    The store holds how often each value occurs.  ``before`` and ``after`` are the
+    valued actions of the changed matches; no other match is read.
+    """
+    rows = [valuation.value_rows(df) for df in (before, after)]
+    counts = ranking.revise_counts(store.current("value_counts"), *rows, valuation.VALUE_GROUP)
+    return valuation.summarise_counts(store.replace(counts, "value_counts"))
+
+
 def match_inputs(lineups_silver: DataFrame, actions_silver: DataFrame, shots_silver: DataFrame) -> DataFrame:
     """Per match and silver table, the number of rows and the sum of their
     hashes: what a player-match table was built from."""

@@ -357,6 +357,13 @@ def latest_non_null(value: str) -> Column:
     return F.max_by(v, F.when(v.isNotNull(), F.struct("round", "match_id", v)))
 
 
+def season_sum(source: str, kind: str) -> Column:
+    """Sum of a player-match metric: whole numbers as they are, threat and xG as exact decimals."""
+    if kind == "n":
+        return F.sum(source).cast("bigint")
+    return F.sum(exact(F.col(source), THREAT if kind == "xt" else XG))
+
+
 def season_aggregates() -> list[Column]:
     minutes = F.col("minutes_played")
     aggs = [
@@ -367,10 +374,8 @@ def season_aggregates() -> list[Column]:
         round_double(F.avg(minutes), 1).alias("avg_minutes_per_match"),
     ]
     for out, src, kind in SEASON_SUMS:
-        if kind == "n":
-            aggs.append(F.sum(src).cast("bigint").alias(out))
-        else:
-            aggs.append(F.round(F.sum(exact(F.col(src), THREAT if kind == "xt" else XG)), 4).alias(out))
+        total = season_sum(src, kind)
+        aggs.append((total if kind == "n" else F.round(total, 4)).alias(out))
     return aggs
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from touchline.operators import calendar, gold, ingest, ranking, repair, silver, valuation
+from touchline.operators import calendar, gold, ingest, ranking, repair, season_sums, silver, valuation
 from touchline.operators.ingest import LEDGER_COLUMNS
 from touchline.plans.store import TableStore
 from touchline.sources.tables import SCHEMAS, Tables
@@ -313,6 +313,18 @@ def refresh_value_summary(before: DataFrame, after: DataFrame, store: TableStore
     return valuation.summarise_counts(store.replace(counts, "value_counts"))
 
 
+def refresh_scouting(sums: DataFrame, before: DataFrame, after: DataFrame, store: TableStore) -> DataFrame:
+    """Bring the scouting percentiles up to date after some matches changed.
+
+    ``sums`` are the stored season sums; ``before`` and ``after`` are the
+    player-match rows of the changed matches.  No other match is read: players are
+    ranked anew from one row per player and position.  The new sums are stored as
+    ``season_sums``.  A run that failed is done again with the same ``sums``.
+    """
+    current = store.replace(season_sums.revise_season_sums(sums, before, after), "season_sums")
+    return gold.scouting_percentiles(season_sums.season_from_sums(current))
+
+
 def match_inputs(lineups_silver: DataFrame, actions_silver: DataFrame, shots_silver: DataFrame) -> DataFrame:
     """Per match and silver table, the number of rows and the sum of their
     hashes: what a player-match table was built from."""

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from helpers import assert_same_bag, duck
-from touchline.operators import audits, calendar, form, gold, ingest, partners, reports, silver, similarity, valuation
+from touchline.operators import audits, calendar, form, gold, ingest, outlook, partners, possession, reports, silver, similarity, valuation
 from touchline.plans import jobs
 from touchline.sources import landing
 
@@ -53,6 +53,9 @@ CASES = {
     "player_form": (jobs.player_form, form.PLAYER_FORM_SQL),
     "teammate_pairs": (jobs.teammate_pairs, partners.TEAMMATE_PAIRS_SQL),
     "similar_players": (jobs.similar_players, similarity.SIMILAR_PLAYERS_SQL),
+    "possession_chains": (jobs.possession_chains, possession.POSSESSION_CHAINS_SQL),
+    "match_briefings": (jobs.match_briefings, outlook.MATCH_BRIEFINGS_SQL),
+    "league_table": (jobs.league_table, reports.LEAGUE_TABLE_SQL),
     "top_finishers": (jobs.top_finishers, reports.TOP_FINISHERS_SQL),
     "player_stints_first_form": (jobs.player_stints_first_form, reports.PLAYER_STINTS_FIRST_FORM_SQL),
     "pending_actions": (jobs.pending_actions, ingest.PENDING_ACTIONS_SQL),

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import XG, exact
-from touchline.operators.calendar import COMPETITION
+from touchline.operators.calendar import COMPETITION, LATEST_CALENDAR_SQL
+from touchline.operators.gold import PLAYER_MATCH_GOLD_SQL, PLAYER_SEASON_GOLD_SQL
 
 TEAM = [*COMPETITION, "team_name"]
 #: How often each season is played out; a chance is then off by 0.007 at most in 95 of 100 cases.
@@ -133,3 +134,41 @@ def season_forecast(league_table: DataFrame, calendar: DataFrame, team_match: Da
     games = left.select("match_id", *[F.col(c).alias(c) for c in COMPETITION], "home_team", "away_team")
     schema = "tournament_id int, season_id int, team_name string, played long, remaining long, points long, expected_points double, p_first double, p_last double"
     return teams.groupBy(*COMPETITION).cogroup(games.groupBy(*COMPETITION)).applyInArrow(play_out, schema)
+
+
+# DuckDB statement over the stored tables.
+MATCH_BRIEFINGS_SQL = f"""WITH cal AS (
+    FROM ({LATEST_CALENDAR_SQL}) WHERE home_team IS NOT NULL AND away_team IS NOT NULL AND start_timestamp IS NOT NULL
+),
+side AS (
+    SELECT match_id, team_side, sum(goals_total) AS goals, CAST(sum(CAST(xg_total AS DECIMAL(12,8))) AS DOUBLE) AS xg
+    FROM ({PLAYER_MATCH_GOLD_SQL}) GROUP BY match_id, team_side
+),
+view AS (
+    SELECT *, 'home' AS team_side, home_team AS team_name, away_team AS opponent_name FROM cal
+    UNION ALL SELECT *, 'away', away_team, home_team FROM cal
+),
+ahead AS (
+    FROM view WHERE status = 'Not started'
+    QUALIFY row_number() OVER (PARTITION BY tournament_id, season_id, team_name ORDER BY start_timestamp, match_id) = 1
+),
+recent AS (
+    SELECT v.tournament_id, v.season_id, v.team_name, v.start_timestamp, v.match_id, own.xg AS xg, other.xg AS xg_against,
+        CASE WHEN own.goals > other.goals THEN 'W' WHEN own.goals = other.goals THEN 'D' ELSE 'L' END AS result
+    FROM view v JOIN side own ON own.match_id = v.match_id AND own.team_side = v.team_side
+    JOIN side other ON other.match_id = v.match_id AND other.team_side <> v.team_side AND other.team_side IN ('home', 'away')
+    QUALIFY row_number() OVER (PARTITION BY v.tournament_id, v.season_id, v.team_name ORDER BY v.start_timestamp DESC, v.match_id DESC) <= 5
+),
+form AS (
+    SELECT tournament_id, season_id, team_name, string_agg(result, '' ORDER BY start_timestamp DESC, match_id DESC) AS last_results,
+        avg(xg) AS xg_for, avg(xg_against) AS xg_against
+    FROM recent GROUP BY tournament_id, season_id, team_name
+),
+threat AS (
+    SELECT team_name, list(player_id ORDER BY xt_p90 DESC, player_id)[:3] AS top_players FROM ({PLAYER_SEASON_GOLD_SQL})
+    WHERE position = 'TOTAL' AND total_minutes >= 180 GROUP BY team_name
+)
+SELECT a.tournament_id, a.season_id, a.team_name, a.match_id, a.start_timestamp, a.opponent_name,
+    coalesce(last_results, '') AS last_results, xg_for, xg_against, coalesce(top_players, []) AS top_players
+FROM ahead a LEFT JOIN form f ON (f.tournament_id, f.season_id, f.team_name) = (a.tournament_id, a.season_id, a.opponent_name)
+LEFT JOIN threat t ON t.team_name = a.opponent_name"""

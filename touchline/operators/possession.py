@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import exact
 from touchline.operators.calendar import latest_per_key
-from touchline.operators.silver import with_geometry, with_threat
-from touchline.sources.landing import action_rows, body_object, successful
+from touchline.operators.silver import GRID_SQL, with_geometry, with_threat, zone_sql
+from touchline.sources.landing import PARSE_ACTION_PAYLOADS_SQL, action_rows, body_object, successful
 
 ON_THE_BALL = ["passes", "ball-carries", "dribbles"]
 
@@ -41,3 +41,28 @@ def possession_chains(landing: DataFrame) -> DataFrame:
         F.sum("n").alias("actions"),
         F.sum("gain").cast("double").alias("xt_gained"),
     ).select("match_id", "chain_no", "team_side", "start_seconds", "end_seconds", "actions", "xt_gained")
+
+
+# DuckDB statement over the landed responses.
+_AT = {p: f"{GRID_SQL}[{zone_sql(f'{p}.y', 8)} + 1][{zone_sql(f'{p}.x', 12)} + 1]" for p in ("player_coordinates", "pass_end_coordinates")}
+POSSESSION_CHAINS_SQL = f"""WITH latest AS (
+    SELECT response_id, CASE WHEN json_valid(body) THEN body->>'$.playerSide' END AS team_side FROM landing_responses
+    WHERE kind = 'actions' AND http_status = 200 AND match_id IS NOT NULL AND player_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY match_id, player_id ORDER BY fetched_at DESC, response_id DESC) = 1
+),
+play AS (
+    SELECT match_id, time_seconds, team_side, event_category, event_action_type, outcome,
+        {_AT["pass_end_coordinates"]} - coalesce({_AT["player_coordinates"]}, 0) AS gain
+    FROM ({PARSE_ACTION_PAYLOADS_SQL}) JOIN latest USING (response_id)
+    WHERE team_side IN ('home', 'away') AND event_category IN ('passes', 'ball-carries', 'dribbles') AND time_seconds IS NOT NULL
+),
+cut AS (
+    SELECT *, lag(team_side) OVER (PARTITION BY match_id ORDER BY time_seconds, team_side DESC) IS DISTINCT FROM team_side AS changed FROM play
+),
+numbered AS (
+    SELECT *, sum(changed::INT) OVER (PARTITION BY match_id ORDER BY time_seconds, team_side DESC) AS chain_no FROM cut
+)
+SELECT match_id, CAST(chain_no AS BIGINT) AS chain_no, team_side, min(time_seconds) AS start_seconds, max(time_seconds) AS end_seconds,
+    count(*) AS actions, CAST(coalesce(sum(greatest(gain, 0)) FILTER (
+        WHERE gain IS NOT NULL AND (event_category = 'passes' AND outcome OR event_action_type = 'ball-carry')), 0) AS DOUBLE) AS xt_gained
+FROM numbered GROUP BY match_id, chain_no, team_side"""

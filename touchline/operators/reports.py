@@ -494,3 +494,24 @@ AUDIT_RECONCILIATION_SQL = REPORT_SQL["audit_reconciliation"]
 RADAR_PROFILE_SQL = REPORT_SQL["radar_profile"]
 TOP_FINISHERS_SQL = REPORT_SQL["top_finishers"]
 PLAYER_STINTS_FIRST_FORM_SQL = REPORT_SQL["player_stints_first_form"]
+
+
+def _league_table_sql() -> str:
+    from touchline.operators.calendar import LATEST_CALENDAR_SQL
+    from touchline.operators.gold import TEAM_MATCH_GOLD_SQL
+
+    count = lambda result: f"count(*) FILTER (WHERE match_result = '{result}')"
+    goals = lambda c: f"CAST(coalesce(sum({c}), 0) AS BIGINT)"
+    xg = lambda c: f"coalesce(CAST(round(sum(CAST({c} AS DECIMAL(12,8))), 4) AS DOUBLE), 0) AS {c}"
+    return f"""WITH team AS (
+    SELECT c.tournament_id, c.season_id, t.team_name, count(*) AS played, {count("W")} AS won, {count("D")} AS drawn, {count("L")} AS lost,
+        {goals("goals_for")} AS goals_for, {goals("goals_against")} AS goals_against, {xg("xg_for")}, {xg("xg_against")}
+    FROM ({TEAM_MATCH_GOLD_SQL}) t JOIN ({LATEST_CALENDAR_SQL}) c ON t.match_id = c.match_id
+    GROUP BY c.tournament_id, c.season_id, t.team_name
+)
+SELECT *, goals_for - goals_against AS goal_diff, 3 * won + drawn AS points,
+    rank() OVER (PARTITION BY tournament_id, season_id ORDER BY 3 * won + drawn DESC, goals_for - goals_against DESC, goals_for DESC) AS rank
+FROM team"""
+
+
+LEAGUE_TABLE_SQL = _league_table_sql()

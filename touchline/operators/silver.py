@@ -206,7 +206,7 @@ def silver_actions(actions: DataFrame, lineups_silver: DataFrame, calendar: Data
 
 # DuckDB statements of the three silver tables over views named after the
 # stored tables; tests compare the Spark builders with them.
-_GRID_SQL = "[" + ", ".join(
+GRID_SQL = "[" + ", ".join(
     "[" + ", ".join(f"{v}::DECIMAL(9,5)" for v in row) + "]" for row in XT_GRID
 ) + "]"
 
@@ -235,7 +235,7 @@ def _r3(expr: str) -> str:
     return f"CAST(round(CAST({expr} AS DECIMAL(38, 12)), 3) AS DOUBLE)"
 
 
-def _zone(expr: str, n: int) -> str:
+def zone_sql(expr: str, n: int) -> str:
     return f"CASE WHEN {expr} IS NOT NULL THEN least(greatest(CAST(floor({expr} / 100.0 * {n}) AS INT), 0), {n - 1}) END"
 
 
@@ -246,18 +246,18 @@ sa_enriched AS (
            a.is_assist, a.is_long_ball, a.player_coordinates, a.pass_end_coordinates,
            a.player_coordinates.x / 100.0 * 105.0 AS mox, a.player_coordinates.y / 100.0 * 68.0 AS moy,
            a.pass_end_coordinates.x / 100.0 * 105.0 AS mex, a.pass_end_coordinates.y / 100.0 * 68.0 AS mey,
-           {_zone("a.player_coordinates.x", 12)} AS zone_x_origin,
-           {_zone("a.player_coordinates.y", 8)} AS zone_y_origin,
-           {_zone("a.pass_end_coordinates.x", 12)} AS zone_x_end,
-           {_zone("a.pass_end_coordinates.y", 8)} AS zone_y_end
+           {zone_sql("a.player_coordinates.x", 12)} AS zone_x_origin,
+           {zone_sql("a.player_coordinates.y", 8)} AS zone_y_origin,
+           {zone_sql("a.pass_end_coordinates.x", 12)} AS zone_x_end,
+           {zone_sql("a.pass_end_coordinates.y", 8)} AS zone_y_end
     FROM match_actions a
     LEFT JOIN latest_calendar c ON a.match_id = c.match_id
     LEFT JOIN silver_lineups l ON a.match_id = l.match_id AND a.player_id = l.player_id
 ),
 sa_valued AS (
     SELECT *,
-           coalesce({_GRID_SQL}[zone_y_origin + 1][zone_x_origin + 1], 0::DECIMAL(9,5)) AS xo,
-           {_GRID_SQL}[zone_y_end + 1][zone_x_end + 1] AS xe
+           coalesce({GRID_SQL}[zone_y_origin + 1][zone_x_origin + 1], 0::DECIMAL(9,5)) AS xo,
+           {GRID_SQL}[zone_y_end + 1][zone_x_end + 1] AS xe
     FROM sa_enriched
 ),
 silver_actions AS (

@@ -316,3 +316,19 @@ SELECT kind, match_id, player_id, state FROM files
 UNION ALL
 SELECT kind, match_id, player_id, state FROM landed l WHERE NOT EXISTS (
     SELECT 1 FROM files f WHERE f.kind = l.kind AND f.match_id = l.match_id AND f.player_id IS NOT DISTINCT FROM l.player_id)"""
+
+# DuckDB statement of the history that all calendar pages leave, in whatever order they came.
+CALENDAR_HISTORY_SQL = f"""WITH sighting AS (
+    SELECT match_id, fetched_at, NULL AS response_id, round, status, start_timestamp FROM fixtures
+    UNION ALL SELECT match_id, fetched_at, response_id, round, status, start_timestamp FROM ({landing.PARSE_CALENDAR_PAGES_SQL}) WHERE match_id IS NOT NULL
+),
+seen AS (
+    SELECT match_id, fetched_at, round, status, start_timestamp, struct_pack(round, status, start_timestamp) AS state FROM sighting
+    QUALIFY row_number() OVER (PARTITION BY match_id, fetched_at ORDER BY response_id DESC NULLS LAST, coalesce(status = 'Ended', false) DESC) = 1
+),
+cut AS (
+    FROM seen QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY fetched_at) = 1
+        OR lag(state) OVER (PARTITION BY match_id ORDER BY fetched_at) IS DISTINCT FROM state
+)
+SELECT match_id, fetched_at AS valid_from, lead(fetched_at) OVER (PARTITION BY match_id ORDER BY fetched_at) AS valid_to, round, status, start_timestamp
+FROM cut"""

@@ -21,6 +21,7 @@ from touchline.operators import (
     form,
     gold,
     ingest,
+    keepers,
     outlook,
     partners,
     possession,
@@ -286,6 +287,11 @@ def teammate_pairs(spark, root):
     return partners.teammate_pairs(c.t.match_lineups, c.shots)
 
 
+def goalkeeper_profile(spark, root):
+    c = _chain(spark, root)
+    return keepers.goalkeeper_profile(c.t.match_lineups, c.shots)
+
+
 def match_briefings(spark, root):
     c = _chain(spark, root)
     return outlook.match_briefings(c.calendar, c.player_match, c.season)

@@ -6,7 +6,7 @@ import os
 import pytest
 
 from helpers import assert_same_bag, duck
-from touchline.operators import audits, calendar, form, gold, ingest, keepers, outlook, partners, possession, reports, silver, similarity, valuation
+from touchline.operators import audits, calendar, form, game_states, gold, ingest, keepers, outlook, partners, possession, reports, silver, similarity, valuation
 from touchline.plans import jobs
 from touchline.sources import landing
 
@@ -53,6 +53,7 @@ CASES = {
     "player_form": (jobs.player_form, form.PLAYER_FORM_SQL),
     "teammate_pairs": (jobs.teammate_pairs, partners.TEAMMATE_PAIRS_SQL),
     "similar_players": (jobs.similar_players, similarity.SIMILAR_PLAYERS_SQL),
+    "game_states": (jobs.game_states, game_states.GAME_STATES_SQL),
     "goalkeeper_profile": (jobs.goalkeeper_profile, keepers.GOALKEEPER_PROFILE_SQL),
     "possession_chains": (jobs.possession_chains, possession.POSSESSION_CHAINS_SQL),
     "match_briefings": (jobs.match_briefings, outlook.MATCH_BRIEFINGS_SQL),

@@ -19,6 +19,7 @@ from touchline.operators import (
     audits,
     calendar,
     form,
+    game_states as states,
     gold,
     ingest,
     keepers,
@@ -292,6 +293,11 @@ def goalkeeper_profile(spark, root):
     return keepers.goalkeeper_profile(c.t.match_lineups, c.shots)
 
 
+def game_states(spark, root):
+    c = _chain(spark, root)
+    return states.game_states(c.t.match_lineups, c.shots, c.calendar)
+
+
 def match_briefings(spark, root):
     c = _chain(spark, root)
     return outlook.match_briefings(c.calendar, c.player_match, c.season)

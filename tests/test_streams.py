@@ -81,3 +81,11 @@ def test_streamed_player_match_equals_a_rebuild_after_a_stop(spark, root, batch_
     expected = gold.player_match(*streams.silver_from(batch_tables))
     assert _bag(streamed.select(*expected.columns)) == _bag(expected)
     assert _bag(streamed) != _bag(streams.PlayerMatchRevisions(streams.StreamState(spark, root, work)).base)
+
+
+def test_a_micro_batch_takes_as_many_files_as_told(spark, root):
+    src, work = scratch_path(spark, "stream-src"), scratch_path(spark, "stream-work")
+    landing = Tables(spark, root).landing_responses.limit(40)
+    landing.repartition(5).write.parquet(src)
+    streams.stream_ledger(spark, src, work, batch_files=5)
+    assert len(spark.read.text(f"{work}/checkpoint/commits/*").select("_metadata.file_name").distinct().collect()) == 1

@@ -139,13 +139,17 @@ class StreamState:
         return {"fixtures": self.store.current("fixtures"), **rows}
 
 
-def _read_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed responses below a folder, one file per micro-batch."""
-    source = spark.readStream.schema(LANDING_RESPONSES).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true")
+def _read_stream(spark: SparkSession, source_dir: str, batch_files: int) -> DataFrame:
+    """Landed responses below a folder, ``batch_files`` files per micro-batch.
+
+    Every micro-batch has fixed costs.  Where responses land in many files, one
+    micro-batch should take as many of them as keep the cluster busy.
+    """
+    source = spark.readStream.schema(LANDING_RESPONSES).option("maxFilesPerTrigger", batch_files).option("recursiveFileLookup", "true")
     return source.parquet(source_dir)
 
 
-def _run_stream(state: StreamState, source_dir: str, after_batch=None) -> None:
+def _run_stream(state: StreamState, source_dir: str, batch_files: int, after_batch=None) -> None:
     """Take in what the source folder holds, calling ``after_batch`` with the id
     of each micro-batch once it has landed."""
 
@@ -155,7 +159,7 @@ def _run_stream(state: StreamState, source_dir: str, after_batch=None) -> None:
             after_batch(batch_id)
 
     query = (
-        _read_stream(state.spark, source_dir)
+        _read_stream(state.spark, source_dir, batch_files)
         .writeStream.foreachBatch(handle)
         .option("checkpointLocation", f"{state.work}/checkpoint")
         .trigger(availableNow=True)
@@ -164,12 +168,12 @@ def _run_stream(state: StreamState, source_dir: str, after_batch=None) -> None:
     query.awaitTermination()
 
 
-def ingest_landing_stream(spark: SparkSession, stored_root: str, source_dir: str, work: str) -> DataFrame:
+def ingest_landing_stream(spark: SparkSession, stored_root: str, source_dir: str, work: str, batch_files: int = 1) -> DataFrame:
     """Stream the landed responses under ``source_dir`` into the tables; returns
     the final ledger.  Rerunning with the same ``work`` folder resumes from its
     checkpoint."""
     state = StreamState(spark, stored_root, work)
-    _run_stream(state, source_dir)
+    _run_stream(state, source_dir, batch_files)
     return state.publish()
 
 
@@ -177,7 +181,7 @@ SIGHTINGS = "match_id bigint, fetched_at timestamp, response_id bigint, round in
 PERIODS = "match_id bigint, valid_from timestamp, valid_to timestamp, round int, status string, start_timestamp bigint"
 
 
-def calendar_history(spark: SparkSession, stored_root: str, source_dir: str, work: str) -> DataFrame:
+def calendar_history(spark: SparkSession, stored_root: str, source_dir: str, work: str, batch_files: int = 1) -> DataFrame:
     """Keep the states that each match went through while calendar pages stream in.
 
     A micro-batch adds what it saw and rewrites the periods of the buckets it
@@ -199,13 +203,13 @@ def calendar_history(spark: SparkSession, stored_root: str, source_dir: str, wor
         if touched:
             store.write_matches(calendar.state_periods(store.read_matches("sightings", sightings, touched)), "periods", replacing=touched)
 
-    _read_stream(spark, source_dir).writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/checkpoint").trigger(
+    _read_stream(spark, source_dir, batch_files).writeStream.foreachBatch(handle).option("checkpointLocation", f"{store.root}/checkpoint").trigger(
         availableNow=True
     ).start().awaitTermination()
     return store.read_matches("periods", periods)
 
 
-def stream_ledger(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
+def stream_ledger(spark: SparkSession, source_dir: str, work: str, batch_files: int = 1) -> DataFrame:
     """Keep the state of every actions and shots work key while responses stream in.
 
     Spark's state store holds each key's latest response, so a micro-batch reads
@@ -214,7 +218,7 @@ def stream_ledger(spark: SparkSession, source_dir: str, work: str) -> DataFrame:
     """
     store = TableStore(spark, work)
     keys = ["kind", "match_id", "player_id"]
-    responses = _read_stream(spark, source_dir).withColumn("state", ingest.response_state())
+    responses = _read_stream(spark, source_dir, batch_files).withColumn("state", ingest.response_state())
     latest = ingest.keyed_responses(responses).groupBy(*keys).agg(F.max(F.struct("fetched_at", "response_id", "state")).alias("latest"))
 
     def handle(changed: DataFrame, batch_id: int) -> None:
@@ -302,10 +306,10 @@ class PlayerMatchRevisions:
         return self.base.join(latest, "match_id", "left_anti").select(*self.base.columns).unionByName(revised)
 
 
-def stream_player_match(spark: SparkSession, stored_root: str, source_dir: str, work: str) -> DataFrame:
+def stream_player_match(spark: SparkSession, stored_root: str, source_dir: str, work: str, batch_files: int = 1) -> DataFrame:
     """Keep player-match current while landed responses stream in."""
     revisions = PlayerMatchRevisions(StreamState(spark, stored_root, work))
-    _run_stream(revisions.state, source_dir, revisions.revise)
+    _run_stream(revisions.state, source_dir, batch_files, revisions.revise)
     return revisions.current()
 
 

@@ -15,10 +15,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import XG, exact
+from touchline.functions.lineage import cut_lineage
 from touchline.operators.valuation import WEIGHTS, first_match, value_rules, with_adjusted
 
 RIDGE = 0.01
 
+#: Columns of silver actions that player-match tables and the fit read.
+ACTION_COLUMNS = [
+    *["match_id", "player_id", "team_side", "event_category", "event_action_type", "outcome", "keypass", "is_assist", "is_long_ball"],
+    *["player_coordinates", "pass_end_coordinates", "progression_x_m", "xt_origin", "xt_end", "xt_delta", "xt_turnover_risk"],
+]
+
 
 def fit_action_weights(player_match: DataFrame, actions_silver: DataFrame, ridge: float = RIDGE) -> DataFrame:
     """One row per rule of the adjusted model: actions, weight by hand and fitted weight.
@@ -32,8 +39,9 @@ def fit_action_weights(player_match: DataFrame, actions_silver: DataFrame, ridge
     case = ["match_id", "team_side"]
     found = first_match({t: (condition, F.struct(F.lit(t).alias("term"), base.cast("decimal(9,5)").alias("base"))) for t, (condition, base, _) in rules.items()})
     valued = with_adjusted(actions_silver).select(*case, found.alias("v")).filter("v IS NOT NULL").select(*case, "v.*")
-    sums = valued.groupBy(*case, "term").agg(F.count("*").alias("n"), F.sum("base").cast("double").alias("x"))
-    per_team = sums.groupBy(*case).agg(*[F.sum(F.when(F.col("term") == t, F.col(c))).alias(f"{c}_{t}") for t in terms for c in ("x", "n")])
+    # A few rows per team and match; the actions are valued once for both uses.
+    sums = cut_lineage(valued.groupBy(*case, "term").agg(F.count("*").alias("n"), F.sum("base").cast("double").alias("x")))
+    per_team = sums.groupBy(*case).agg(*[F.sum(F.when(F.col("term") == t, F.col("x"))).alias(f"x_{t}") for t in terms])
     goals = player_match.groupBy(*case).agg(F.sum(exact("xg_total", XG)).cast("double").alias("x_goals"))
     cases = goals.join(per_team, case, "left").fillna(0.0)
     columns = [*[f"x_{t}" for t in terms], "x_goals"]

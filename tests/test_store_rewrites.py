@@ -3,6 +3,20 @@
 from pyspark.sql import functions as F
 
 from touchline.plans import pipeline
+from touchline.plans.store import COMMITS, TableStore
+from touchline.sources.tables import MATCH_ACTIONS, MATCH_LINEUPS, SHOT_EVENTS
+
+
+def test_a_first_repair_writes_each_table_once(spark, tmp_path):
+    lineups = [(m, 1, "home", p, f"P{p}", "M", True, 90) for m in (1, 2) for p in (1, 2)]
+    root = str(tmp_path / "stored")
+    spark.createDataFrame(lineups + lineups[:2], MATCH_LINEUPS).write.parquet(f"{root}/match_lineups.parquet")
+    for name, schema in (("match_actions", MATCH_ACTIONS), ("shot_events", SHOT_EVENTS)):
+        spark.createDataFrame([], schema).write.parquet(f"{root}/{name}.parquet")
+    store = TableStore(spark, str(tmp_path / "store"), buckets=4)
+    assert [r.match_id for r in pipeline.repair_replays(spark, root, store).collect()] == [1]
+    assert sorted(map(tuple, store.read_matches("match_lineups", MATCH_LINEUPS).collect())) == sorted(lineups)
+    assert store.appended("match_lineups/commits", COMMITS).select("version").distinct().count() == 1
 
 
 def test_sums_of_hashes_are_exact(spark):

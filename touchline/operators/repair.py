@@ -20,6 +20,9 @@ APPEND_KEYS = {
     "shot_events": ["match_id"],
 }
 
+#: Rows that one task counts when it looks for replays.
+ROWS_PER_TASK = 250_000
+
 
 def replayed_groups(table: DataFrame, keys: list[str]) -> DataFrame:
     """Groups whose rows were all stored ``copies`` > 1 times.
@@ -28,7 +31,10 @@ def replayed_groups(table: DataFrame, keys: list[str]) -> DataFrame:
     row of the group.  A single action that equals another one is no replay,
     as the other rows of its group then occur once.
     """
-    rows = table.groupBy(*table.columns).agg(F.count("*").alias("_n"))
+    # Nearly all rows are distinct, so counting them holds them in memory.  Groups are
+    # dealt out first, to as many tasks as keep each one's share small.
+    tasks = table.count() // ROWS_PER_TASK + 1
+    rows = table.repartition(tasks, *keys).groupBy(*table.columns).agg(F.count("*").alias("_n"))
     groups = rows.groupBy(*keys).agg(
         F.collect_set("_n").alias("_counts"), F.min("_n").alias("_least"), F.sum("_n").alias("rows_before")
     )

@@ -282,3 +282,24 @@ def test_ledger_shuffles_no_bodies(spark):
     # What an aggregate outputs before its exchange is all that is shuffled.
     plan = ledger._jdf.queryExecution().optimizedPlan().toString()
     assert "body" not in plan.split("Project")[0]
+
+
+def _parses(df):
+    return df._jdf.queryExecution().analyzed().toString().count("from_json(")
+
+
+def test_classifying_a_response_parses_its_body_once(spark):
+    bodies = ['{"passes": [ {} ]}', '{"passes": [ \n ], "meta": [1]}', '{"passes": [ ] }', "{}", "[1]", None]
+    rows = [{"kind": k, "match_id": 1, "player_id": 1, "body": b} for k in ("actions", "shots") for b in (*bodies, '{"shotmap": [1]}')]
+    states = _landing(spark, rows).select("response_id", ingest.response_state().alias("state"))
+    assert _parses(states) == 1
+    got = [r["state"] for r in states.orderBy("response_id").collect()]
+    assert got[:7] == ["loaded", "loaded", "empty", "empty", "retry", "retry", "loaded"]
+    assert got[7:] == ["empty", "empty", "empty", "empty", "retry", "retry", "loaded"]
+
+
+def test_a_calendar_page_is_parsed_once(spark):
+    page = {"kind": "calendar", "round": 1, "body": {"events": [{"id": 7}, {"id": 8}]}}
+    events = landing.calendar_events(_landing(spark, [page, {**page, "body": '{"events": [{"id": 9}]} {}'}]))
+    assert _parses(events) == 1
+    assert sorted(r["match_id"] for r in events.collect()) == [7, 8]

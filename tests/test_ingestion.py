@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 
 from touchline.operators import ingest
-from touchline.plans import pipeline
+from touchline.plans import pipeline, streams
 from touchline.plans.session import scratch_path
 from touchline.plans.store import TableStore
 from touchline.sources import landing
@@ -303,3 +303,13 @@ def test_a_calendar_page_is_parsed_once(spark):
     events = landing.calendar_events(_landing(spark, [page, {**page, "body": '{"events": [{"id": 9}]} {}'}]))
     assert _parses(events) == 1
     assert sorted(r["match_id"] for r in events.collect()) == [7, 8]
+
+
+def test_stored_file_names_are_parsed_once_a_run(spark, tmp_path):
+    files = [(f"bronze/actions/match_1_player_{p}.parquet", 1, T0) for p in (1, 2)]
+    root = str(tmp_path / "stored")
+    spark.createDataFrame(files, LANDED_FILES).write.parquet(f"{root}/landed_files.parquet")
+    store = TableStore(spark, str(tmp_path / "store"))
+    for ledger in (pipeline.Ingestion(spark, root, store, _landing(spark, [{}])).ledger_before, streams.StreamState(spark, root, store.root).stored_ledger):
+        assert ledger.count() == 2
+        assert all(store.root in f for f in ledger.inputFiles())

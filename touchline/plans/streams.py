@@ -114,7 +114,8 @@ class StreamState:
 
     @cached_property
     def stored_ledger(self) -> DataFrame:
-        return ingest.ledger_from_files(self.t.landed_files)
+        """The ledger of the stored file listing, whose names are parsed once."""
+        return self.store.replace(ingest.ledger_from_files(self.t.landed_files), "stored_ledger")
 
     def ledger(self) -> DataFrame:
         """Keys loaded or empty in the stored file listing keep that state; every

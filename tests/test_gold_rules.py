@@ -2,10 +2,12 @@
 stored test tables."""
 
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from touchline.functions.columns import XG, exact_sum
 from touchline.operators import gold, ranking, reports
 from touchline.plans import jobs
 
@@ -242,3 +244,11 @@ def test_profile_counts_each_match_once(spark):
     )
     row = valuation.xt_profile(actions, lineups).first()
     assert (row["matches_called"], row["starter"], row["total_minutes"], row["xt_pass_p90"]) == (1, 2, 120, 0.375)
+
+
+def test_sums_of_short_decimals_are_exact(spark):
+    df = spark.createDataFrame([("a", v) for v in (0.1, 0.2, -1.00005, None)] + [("b", None)], "g string, v double")
+    got = {r["g"]: (r["t"], r["x"]) for r in df.groupBy("g").agg(exact_sum("v").alias("t"), exact_sum("v", XG).alias("x")).collect()}
+    assert got == {"a": (Decimal("-0.70005"), Decimal("-0.70005")), "b": (None, None)}
+    plan = gold.action_totals(jobs.silver_actions(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")))._jdf.queryExecution().analyzed().toString()
+    assert "cast(xt_delta" not in plan

@@ -6,6 +6,8 @@ they stay inside whole-stage code generation.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -53,6 +55,17 @@ def exact(c: str | Column, dtype: DecimalType = THREAT) -> Column:
     return col(c).cast(dtype)
 
 
+def exact_sum(c: str | Column, dtype: DecimalType = THREAT) -> Column:
+    """Exact decimal sum of doubles that have no more decimals than ``dtype``.
+
+    The values are added up as whole numbers of the last decimal place: a cast to
+    decimal goes through the text of every double, which takes several times as long.
+    """
+    units = F.floor(col(c) * F.lit(float(10**dtype.scale)) + F.lit(0.5))
+    place = F.lit(Decimal(1).scaleb(-dtype.scale))
+    return (F.sum(units).cast("decimal(19,0)") * place).cast(DecimalType(dtype.precision + 10, dtype.scale))
+
+
 def safe_div(num: str | Column, den: str | Column) -> Column:
     """Floating division that is NULL when the divisor is 0 or NULL."""
     n, d = col(num).cast("double"), col(den).cast("double")

@@ -17,6 +17,7 @@ from touchline.functions.columns import (
     XG,
     count_if,
     exact,
+    exact_sum,
     per_90,
     round_decimal,
     round_double,
@@ -92,8 +93,8 @@ def action_count_exprs(cat: Column, typ: Column, outcome_true: Column, progressi
     }
 
 
-def _dsum(c: Column, dtype=THREAT) -> Column:
-    return F.round(F.sum(exact(c, dtype)), 4)
+def _xg_sum(c: Column) -> Column:
+    return F.round(F.sum(exact(c, XG)), 4)
 
 
 def action_totals(actions_silver: DataFrame) -> DataFrame:
@@ -104,10 +105,10 @@ def action_totals(actions_silver: DataFrame) -> DataFrame:
     d = F.col("xt_delta")
     zero = F.lit(0.0)
     aggs = {
-        "xt_total": _dsum(d),
-        "xt_passes": _dsum(F.when(cat == "passes", d).otherwise(zero)),
-        "xt_carries": _dsum(F.when(typ == "ball-carry", d).otherwise(zero)),
-        "xt_turnover_risk": _dsum(F.col("xt_turnover_risk")),
+        "xt_total": F.round(exact_sum(d), 4),
+        "xt_passes": F.round(exact_sum(F.when(cat == "passes", d).otherwise(zero)), 4),
+        "xt_carries": F.round(exact_sum(F.when(typ == "ball-carry", d).otherwise(zero)), 4),
+        "xt_turnover_risk": F.round(exact_sum("xt_turnover_risk"), 4),
         **action_count_exprs(cat, typ, outcome_true, F.col("progression_x_m")),
     }
     return actions_silver.groupBy("match_id", "player_id").agg(*[e.alias(n) for n, e in aggs.items()])
@@ -121,8 +122,8 @@ def shot_totals(shots_silver: DataFrame, sav_excludes_blocked: bool = True) -> D
     return shots_silver.groupBy("match_id", "player_id").agg(
         F.count("*").alias("shots_total"),
         count_if(st == "goal").alias("goals_total"),
-        _dsum(F.col("xg"), XG).alias("xg_total"),
-        _dsum(F.col("xgot"), XG).alias("xgot_total"),
+        _xg_sum(F.col("xg")).alias("xg_total"),
+        _xg_sum(F.col("xgot")).alias("xgot_total"),
         F.round(F.sum(F.when(counted, sav).otherwise(F.lit(0).cast(XG))), 4).alias("sav_total"),
     )
 
@@ -229,7 +230,7 @@ def team_totals(player_match_df: DataFrame, sums=TEAM_SUMS) -> DataFrame:
     aggs = []
     for out, src in sums:
         if out in TEAM_DECIMAL:
-            aggs.append(F.round(F.sum(exact(F.col(src), THREAT if out.startswith("xt") else XG)), 4).alias(out))
+            aggs.append(F.round(exact_sum(src, THREAT if out.startswith("xt") else XG), 4).alias(out))
         else:
             aggs.append(F.sum(src).cast("bigint").alias(out))
     return player_match_df.groupBy(*keys).agg(*aggs)
@@ -361,7 +362,7 @@ def season_sum(source: str, kind: str) -> Column:
     """Sum of a player-match metric: whole numbers as they are, threat and xG as exact decimals."""
     if kind == "n":
         return F.sum(source).cast("bigint")
-    return F.sum(exact(F.col(source), THREAT if kind == "xt" else XG))
+    return exact_sum(source, THREAT if kind == "xt" else XG)
 
 
 def season_aggregates() -> list[Column]:
